@@ -31,11 +31,11 @@ standing_data AS (
   FROM meter_class m LEFT JOIN current_locations c ON m.meter_id = c.meter_id)"""
 
 
-def _within(table: str, label: str, prefix: str) -> str:
+def _within(table: str, label: str, prefix: str, source: str = "current_locations") -> str:
     p = prefix
     return f"""
 {p}_pts AS (
-  SELECT DISTINCT lon, lat FROM current_locations
+  SELECT DISTINCT lon, lat FROM {source}
   WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)),
 {p}_rings AS (SELECT feature_id, {label} AS area, unnest(rings) AS ring FROM {table} WHERE rings IS NOT NULL),
 {p}_idx AS (SELECT feature_id, area, ring, unnest(range(1, len(ring) + 1)) AS i FROM {p}_rings WHERE len(ring) >= 2),
@@ -145,3 +145,313 @@ LGA_CONSUMPTION_REPORT = f"WITH {_LATEST}, {_LGA}, {_KWH} {_consumption('lga', '
 POSTCODE_CONSUMPTION_REPORT = f"WITH {_LATEST}, {_POA}, {_KWH} {_consumption('poa', 'poa_code')}"
 LGA_SOLAR_REPORT = f"WITH {_LATEST}, {_LGA}, {_EXPORT} {_solar('lga', 'lga_name')}"
 POSTCODE_SOLAR_REPORT = f"WITH {_LATEST}, {_POA}, {_EXPORT} {_solar('poa', 'poa_code')}"
+
+
+_BILLABLE = "category_id = '100' AND units = 'KWH' AND reversal_id IS NULL"
+_NOT_FEED_IN = "time_block IS NOT NULL AND time_block NOT IN ('PFI', 'GOP', 'GPK')"
+_TARIFF = (
+    "CASE WHEN regexp_matches(tariff_block, '^[a-zA-Z0-9]') "
+    "THEN regexp_extract(tariff_block, '^[a-zA-Z0-9]+') END"
+)
+_FINITE = "lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)"
+_MONTH_OF_READ = "CAST(date_trunc('month', read_at) AS DATE)"
+_IN_READ_MONTHS = (
+    "read_at >= TIMESTAMP '2022-07-01 00:00:00' AND read_at < TIMESTAMP '2023-07-01 00:00:00'"
+)
+
+IN_WINDOW_LINES = (
+    "SELECT * FROM billing_lines WHERE end_date BETWEEN DATE '2022-07-01' AND DATE '2023-06-30'"
+)
+BILLABLE_LINES = f"SELECT * FROM billing_lines WHERE {_BILLABLE}"
+CONSUMPTION_LINES = f"""SELECT * FROM billing_lines
+WHERE end_date BETWEEN DATE '2022-07-01' AND DATE '2023-06-30' AND {_BILLABLE} AND {_NOT_FEED_IN}"""
+TARIFF_CODE = f"""SELECT DISTINCT tariff_block, {_TARIFF} AS tariff
+FROM billing_lines WHERE tariff_block IS NOT NULL"""
+
+
+def _pooled(report_sql: str, label: str, measure: str, extra: str) -> str:
+    return f"""
+rep AS ({report_sql}),
+pooled AS (
+  SELECT the_month, CASE WHEN nmi_count < 10 OR {label} = 'Other' THEN 'Other' ELSE {label} END AS {label},
+         {extra} {measure}, nmi_count FROM rep)
+SELECT the_month, {label}, {extra} CAST(sum({measure}) AS DECIMAL(38,3)) AS {measure},
+       CAST(sum(nmi_count) AS BIGINT) AS nmi_count, ({label} = 'Other' AND sum(nmi_count) < 10) AS small
+FROM pooled GROUP BY the_month, {extra} {label}"""
+
+
+LGA_CONSUMPTION_POOLED = f"WITH {_LATEST}, {_LGA}, {_KWH}, " + _pooled(
+    _consumption("lga", "lga_name"), "lga_name", "kwh", "customer_class,"
+)
+POSTCODE_CONSUMPTION_POOLED = f"WITH {_LATEST}, {_POA}, {_KWH}, " + _pooled(
+    _consumption("poa", "poa_code"), "poa_code", "kwh", "customer_class,"
+)
+LGA_SOLAR_POOLED = f"WITH {_LATEST}, {_LGA}, {_EXPORT}, " + _pooled(
+    _solar("lga", "lga_name"), "lga_name", "solar_kwh_export", ""
+)
+POSTCODE_SOLAR_POOLED = f"WITH {_LATEST}, {_POA}, {_EXPORT}, " + _pooled(
+    _solar("poa", "poa_code"), "poa_code", "solar_kwh_export", ""
+)
+
+
+def _net(prefix: str, within: str, label: str) -> str:
+    return f"""WITH {_LATEST}, {within}, {_KWH}, {_EXPORT},
+cons AS ({_consumption(prefix, label)}),
+sol AS ({_solar(prefix, label)}),
+c AS (SELECT the_month, {label}, sum(kwh) AS ck FROM cons GROUP BY ALL)
+SELECT coalesce(c.the_month, s.the_month) AS the_month, coalesce(c.{label}, s.{label}) AS {label},
+       CAST(coalesce(c.ck, 0) AS DECIMAL(38,3)) AS consumption_kwh,
+       CAST(coalesce(s.solar_kwh_export, 0) AS DECIMAL(38,3)) AS export_kwh,
+       CAST(coalesce(c.ck, 0) - coalesce(s.solar_kwh_export, 0) AS DECIMAL(38,3)) AS net_kwh
+FROM c FULL JOIN sol s ON c.the_month = s.the_month AND c.{label} = s.{label}"""
+
+
+LGA_NET_ENERGY = _net("lga", _LGA, "lga_name")
+POSTCODE_NET_ENERGY = _net("poa", _POA, "poa_code")
+
+
+def _penetration(prefix: str, within: str, label: str) -> str:
+    return f"""WITH {_LATEST}, {within}, {_EXPORT},
+billed AS (SELECT DISTINCT meter_id, area FROM {prefix}_map WHERE area IS NOT NULL),
+per_area AS (SELECT area, count(*) AS billed_meters FROM billed GROUP BY area),
+x AS (SELECT e.the_month, b.area, count(DISTINCT b.meter_id) AS n
+      FROM billed b JOIN meter_month_export e ON e.meter_id = b.meter_id GROUP BY ALL)
+SELECT c.month_start AS the_month, p.area AS {label}, CAST(p.billed_meters AS BIGINT) AS billed_meters,
+       CAST(coalesce(x.n, 0) AS BIGINT) AS exporting_meters,
+       CAST(coalesce(x.n, 0) AS DOUBLE) / p.billed_meters AS share
+FROM calendar c CROSS JOIN per_area p
+LEFT JOIN x ON x.the_month = c.month_start AND x.area = p.area"""
+
+
+LGA_SOLAR_PENETRATION = _penetration("lga", _LGA, "lga_name")
+POSTCODE_SOLAR_PENETRATION = _penetration("poa", _POA, "poa_code")
+
+CLASS_MIX_BY_LGA = f"""WITH {_LATEST}, {_LGA}
+SELECT area AS lga_name, customer_class, CAST(count(DISTINCT meter_id) AS BIGINT) AS meters
+FROM lga_map WHERE area IS NOT NULL AND customer_class IS NOT NULL GROUP BY ALL"""
+
+METER_DENSITY_BY_LGA = f"""WITH {_LATEST}, {_LGA},
+a AS (SELECT lga_name, sum(area_sqkm) AS area_sqkm FROM lga_boundaries WHERE lga_name IS NOT NULL GROUP BY 1),
+m AS (SELECT area, count(DISTINCT meter_id) AS n FROM lga_map WHERE area IS NOT NULL GROUP BY 1)
+SELECT a.lga_name, CAST(coalesce(m.n, 0) AS BIGINT) AS meters, a.area_sqkm,
+       CASE WHEN a.area_sqkm IS NULL OR a.area_sqkm = 0 THEN NULL
+            ELSE CAST(coalesce(m.n, 0) AS DOUBLE) / a.area_sqkm END AS density
+FROM a LEFT JOIN m ON m.area = a.lga_name"""
+
+UNASSIGNED_METERS = f"""WITH {_LATEST}, {_LGA},
+f AS (
+  SELECT l.meter_id,
+    NOT EXISTS (SELECT 1 FROM meter_class c WHERE c.meter_id = l.meter_id AND c.customer_class IS NOT NULL) AS no_class,
+    NOT EXISTS (SELECT 1 FROM current_locations x WHERE x.meter_id = l.meter_id AND {_FINITE.replace("lat", "x.lat").replace("lon", "x.lon")}) AS no_location,
+    EXISTS (SELECT 1 FROM current_locations x WHERE x.meter_id = l.meter_id AND {_FINITE.replace("lat", "x.lat").replace("lon", "x.lon")})
+      AND NOT EXISTS (SELECT 1 FROM lga_map m WHERE m.meter_id = l.meter_id AND m.area IS NOT NULL) AS no_area
+  FROM latest_tariff l)
+SELECT * FROM f WHERE no_class OR no_location OR no_area"""
+
+UNMAPPED_TARIFFS = f"""WITH {_LATEST}
+SELECT l.tariff, CAST(count(DISTINCT l.meter_id) AS BIGINT) AS meters FROM latest_tariff l
+WHERE NOT EXISTS (SELECT 1 FROM meter_class c WHERE c.meter_id = l.meter_id AND c.customer_class IS NOT NULL)
+GROUP BY l.tariff"""
+
+LGA_POSTCODE_CONCORDANCE = f"""WITH {_LATEST}, {_LGA}, {_POA}
+SELECT a.area AS lga_name, b.area AS poa_code, CAST(count(DISTINCT a.meter_id) AS BIGINT) AS meters
+FROM lga_map a JOIN poa_map b ON a.meter_id = b.meter_id
+WHERE a.area IS NOT NULL AND b.area IS NOT NULL GROUP BY ALL"""
+
+NEW_SOLAR_CONNECTIONS = f"""WITH {_LATEST}, {_LGA},
+cal2 AS (
+  SELECT CAST(m AS DATE) AS ms, CAST(last_day(m) AS DATE) AS me
+  FROM (SELECT unnest(generate_series(DATE '2000-01-01', DATE '2023-06-01', INTERVAL 1 MONTH)) AS m)),
+el AS (
+  SELECT s.meter_id, min(c.ms) AS first_month FROM meter_status s JOIN cal2 c
+    ON s.valid_from <= c.me AND s.valid_to >= c.ms
+  WHERE s.supply_connected = 'TRUE' AND s.solar_installed = 'Yes' GROUP BY s.meter_id)
+SELECT e.first_month AS the_month, m.area AS lga_name, CAST(count(DISTINCT e.meter_id) AS BIGINT) AS meters
+FROM el e JOIN lga_map m ON m.meter_id = e.meter_id
+WHERE m.area IS NOT NULL AND e.first_month BETWEEN DATE '2022-07-01' AND DATE '2023-06-01'
+GROUP BY ALL"""
+
+TOP_EXPORTING_METERS = f"""WITH {_LATEST}, {_LGA}, {_EXPORT},
+c AS (SELECT DISTINCT e.the_month, m.area, e.meter_id, e.solar_kwh_export
+      FROM meter_month_export e JOIN lga_map m ON m.meter_id = e.meter_id WHERE m.area IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY the_month, area ORDER BY solar_kwh_export DESC, meter_id) AS rn FROM c)
+SELECT the_month, area AS lga_name, CAST(rn AS INTEGER) AS rank_no, meter_id, solar_kwh_export FROM r WHERE rn <= 10"""
+
+LGA_EXPORT_TIME_PROFILE = f"""WITH {_LATEST}, {_LGA}, {_EXPORT},
+er AS (SELECT r.* FROM export_readings r
+       WHERE ({_MONTH_OF_READ.replace("read_at", "r.read_at")}, r.meter_id) IN (SELECT the_month, meter_id FROM solar_eligible)),
+d AS (SELECT DISTINCT meter_id, area FROM lga_map WHERE area IS NOT NULL)
+SELECT {_MONTH_OF_READ.replace("read_at", "r.read_at")} AS the_month, d.area AS lga_name, strftime(r.read_at, '%H:%M') AS slot,
+       CAST(sum(r.export_wh) / 1000.0 AS DECIMAL(38,3)) AS export_kwh, CAST(count(DISTINCT r.meter_id) AS BIGINT) AS meters
+FROM er r JOIN d ON d.meter_id = r.meter_id GROUP BY ALL"""
+
+CONSUMPTION_BY_TARIFF = f"""SELECT CAST(date_trunc('month', end_date) AS DATE) AS the_month, {_TARIFF} AS tariff,
+       CAST(sum(volume) AS DECIMAL(28,3)) AS kwh, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(DISTINCT meter_id) AS BIGINT) AS meters
+FROM billing_lines
+WHERE end_date BETWEEN DATE '2022-07-01' AND DATE '2023-06-30' AND {_BILLABLE} AND {_NOT_FEED_IN}
+GROUP BY ALL"""
+
+# Data-quality checks -------------------------------------------------------
+
+DUPLICATE_CURRENT_LOCATIONS = f"""WITH {_LATEST}
+SELECT meter_id, CAST(count(*) AS BIGINT) AS locations FROM current_locations
+GROUP BY meter_id HAVING count(*) >= 2"""
+
+DUPLICATE_TARIFF_CODES = """SELECT tariff, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(DISTINCT customer_class) AS BIGINT) AS classes
+FROM tariff_classes GROUP BY tariff HAVING count(*) >= 2"""
+
+UNPAIRED_REVERSALS = """SELECT * FROM (
+  SELECT a.line_id, a.reversal_id,
+         CASE WHEN a.reversal_id = a.line_id THEN 'self'
+              WHEN b.line_id IS NULL THEN 'missing'
+              WHEN b.reversal_id IS DISTINCT FROM a.line_id THEN 'not_mutual' END AS reason
+  FROM billing_lines a LEFT JOIN billing_lines b ON b.line_id = a.reversal_id
+  WHERE a.reversal_id IS NOT NULL)
+WHERE reason IS NOT NULL"""
+
+DUPLICATE_BILLING_LOADS = """SELECT line_id, kept_line_id FROM (
+  SELECT line_id, min(line_id) OVER (PARTITION BY invoice_id, meter_id, start_date, end_date, volume, units,
+         category_id, time_block, tariff_block, reversal_id, created_at) AS kept_line_id
+  FROM billing_lines)
+WHERE line_id <> kept_line_id"""
+
+UNDECLARED_SOLAR_EXPORTERS = f"""WITH {_EXPORT}
+SELECT {_MONTH_OF_READ} AS the_month, meter_id,
+       CAST(sum(export_wh) / 1000.0 AS DECIMAL(38,3)) AS export_kwh, CAST(count(*) AS BIGINT) AS readings
+FROM export_readings r
+WHERE NOT EXISTS (SELECT 1 FROM solar_eligible e
+                  WHERE e.meter_id = r.meter_id AND e.the_month = {_MONTH_OF_READ.replace("read_at", "r.read_at")})
+GROUP BY 1, 2"""
+
+OVERLAPPING_STATUS_RANGES = """WITH r AS (
+  SELECT row_number() OVER () AS rid, meter_id, valid_from AS s, coalesce(valid_to, DATE '9999-12-31') AS e
+  FROM meter_status WHERE valid_from IS NOT NULL),
+n AS (SELECT meter_id, count(*) AS n_rows FROM r GROUP BY meter_id),
+p AS (SELECT a.meter_id, count(*) AS overlaps FROM r a JOIN r b
+        ON a.meter_id = b.meter_id AND a.rid < b.rid AND a.s <= b.e AND b.s <= a.e
+      GROUP BY a.meter_id)
+SELECT n.meter_id, CAST(n.n_rows AS BIGINT) AS n_rows, CAST(p.overlaps AS BIGINT) AS overlaps
+FROM n JOIN p ON n.meter_id = p.meter_id"""
+
+STATUS_TIMELINE = """WITH r AS (
+  SELECT meter_id, supply_connected, solar_installed, valid_from,
+         coalesce(valid_to, DATE '9999-12-31') AS valid_to
+  FROM meter_status WHERE valid_from IS NOT NULL),
+o AS (
+  SELECT *, max(valid_to) OVER (PARTITION BY meter_id, supply_connected, solar_installed
+                                ORDER BY valid_from, valid_to
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+  FROM r),
+g AS (
+  SELECT *, sum(CASE WHEN prev_end IS NULL OR valid_from > prev_end + 1 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY meter_id, supply_connected, solar_installed
+                  ORDER BY valid_from, valid_to ROWS UNBOUNDED PRECEDING) AS island
+  FROM o)
+SELECT meter_id, supply_connected, solar_installed, min(valid_from) AS valid_from, max(valid_to) AS valid_to
+FROM g GROUP BY meter_id, supply_connected, solar_installed, island"""
+
+
+def _validation(layer: str, table: str) -> str:
+    return f"""SELECT '{layer}' AS layer, feature_id, rings IS NULL AS null_shape,
+  CAST(coalesce(len(rings), 0) AS BIGINT) AS rings,
+  CAST(coalesce((SELECT sum(len(r)) FROM unnest(rings) u(r)), 0) AS BIGINT) AS vertices,
+  CAST(coalesce((SELECT count(*) FROM unnest(rings) u(r) WHERE len(r) > 0 AND r[1] IS DISTINCT FROM r[len(r)]), 0) AS BIGINT) AS open_rings,
+  CAST(coalesce((SELECT count(*) FROM unnest(rings) u(r) WHERE r IS NULL OR len(r) < 4), 0) AS BIGINT) AS short_rings,
+  CAST(coalesce((SELECT count(*) FROM unnest(rings) u(r), unnest(r) v(p)
+                 WHERE p IS NULL OR p.x IS NULL OR p.y IS NULL OR isnan(p.x) OR isnan(p.y)), 0) AS BIGINT) AS null_vertices
+FROM {table}"""
+
+
+BOUNDARY_VALIDATION = (
+    _validation("lga", "lga_boundaries") + "\nUNION ALL\n" + _validation("postcode", "postcode_boundaries")
+)
+
+LOCATION_AS_OF = """SELECT DISTINCT meter_id, substation_id, lat, lon FROM meter_locations
+WHERE effective_from <= DATE '2023-06-30' AND expires_on >= DATE '2023-06-30'"""
+
+SHARED_POINTS = f"""WITH {_LATEST}
+SELECT lon, lat, CAST(count(DISTINCT meter_id) AS BIGINT) AS meters
+FROM current_locations WHERE {_FINITE} GROUP BY lon, lat"""
+
+METER_LOCATION_MOVES = f"""WITH {_LATEST},
+all_locs AS (SELECT * FROM meter_locations WHERE {_FINITE}),
+{_within("lga_boundaries", "lga_name", "mv", "all_locs")}
+SELECT l.meter_id, CAST(count(DISTINCT (l.effective_from, l.lat, l.lon)) AS BIGINT) AS versions,
+       CAST(count(DISTINCT w.area) AS BIGINT) AS lgas
+FROM all_locs l JOIN mv_within w ON l.lon = w.lon AND l.lat = w.lat
+GROUP BY l.meter_id HAVING count(DISTINCT w.area) >= 2"""
+
+SUBSTATION_LGA_SPREAD = f"""WITH {_LATEST},
+cur_rows AS (SELECT * FROM meter_locations WHERE expires_on = DATE '9999-12-31' AND current_flag = 'Y'),
+{_within("lga_boundaries", "lga_name", "ss", "cur_rows")}
+SELECT c.substation_id, CAST(count(DISTINCT c.meter_id) AS BIGINT) AS meters,
+       CAST(count(DISTINCT w.area) AS BIGINT) AS lgas
+FROM cur_rows c LEFT JOIN ss_within w ON c.lon = w.lon AND c.lat = w.lat
+GROUP BY c.substation_id HAVING count(DISTINCT w.area) >= 2"""
+
+CONFLICTING_READINGS = """SELECT meter_id, element, read_at,
+       CAST(count(DISTINCT (export_wh, import_wh)) AS BIGINT) AS versions,
+       CAST(count(*) AS BIGINT) AS deliveries, min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+FROM interval_readings GROUP BY meter_id, element, read_at
+HAVING count(DISTINCT (export_wh, import_wh)) >= 2"""
+
+TARIFF_HISTORY = f"""WITH c AS (
+  SELECT meter_id, CAST(date_trunc('month', end_date) AS DATE) AS the_month, end_date, {_TARIFF} AS tariff
+  FROM billing_lines WHERE end_date BETWEEN DATE '2022-07-01' AND DATE '2023-06-30' AND {_BILLABLE}),
+n AS (SELECT meter_id, the_month, max(end_date) AS d FROM c GROUP BY ALL),
+t AS (SELECT n.meter_id, n.the_month, max(c.tariff) AS tariff FROM n JOIN c
+        ON c.meter_id = n.meter_id AND c.the_month = n.the_month AND c.end_date = n.d GROUP BY ALL)
+SELECT meter_id, the_month, tariff,
+       CASE WHEN lag(the_month) OVER w IS NULL THEN NULL
+            ELSE lag(tariff) OVER w IS DISTINCT FROM tariff END AS changed
+FROM t WINDOW w AS (PARTITION BY meter_id ORDER BY the_month)"""
+
+BILLING_NET_RECONCILIATION = f"""SELECT CAST(date_trunc('month', end_date) AS DATE) AS the_month, meter_id,
+       CAST(sum(volume) AS DECIMAL(28,3)) AS net_kwh,
+       CAST(sum(volume) FILTER (WHERE reversal_id IS NULL) AS DECIMAL(28,3)) AS billable_kwh,
+       CAST(count(*) FILTER (WHERE reversal_id IS NOT NULL) AS BIGINT) AS reversed_lines
+FROM billing_lines
+WHERE end_date BETWEEN DATE '2022-07-01' AND DATE '2023-06-30'
+  AND category_id = '100' AND units = 'KWH' AND {_NOT_FEED_IN}
+GROUP BY 1, 2"""
+
+LATE_BILLING_LINES = """SELECT CAST(date_trunc('month', end_date) AS DATE) AS the_month, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE CAST(timezone('UTC', created_at) AS DATE) - end_date > 30) AS BIGINT) AS late_lines,
+       CAST(max(CAST(timezone('UTC', created_at) AS DATE) - end_date) AS INTEGER) AS max_delay_days
+FROM billing_lines WHERE end_date IS NOT NULL GROUP BY 1"""
+
+FEED_IN_RECONCILIATION = f"""WITH {_EXPORT},
+b AS (SELECT CAST(date_trunc('month', end_date) AS DATE) AS the_month, meter_id, sum(volume) AS billed
+      FROM billing_lines
+      WHERE end_date BETWEEN DATE '2022-07-01' AND DATE '2023-06-30' AND {_BILLABLE}
+        AND time_block IN ('PFI', 'GOP', 'GPK')
+      GROUP BY 1, 2),
+m AS (SELECT {_MONTH_OF_READ} AS the_month, meter_id, sum(export_wh) AS wh FROM export_readings GROUP BY 1, 2)
+SELECT coalesce(b.the_month, m.the_month) AS the_month, coalesce(b.meter_id, m.meter_id) AS meter_id,
+       CAST(coalesce(b.billed, 0) AS DECIMAL(38,3)) AS billed_kwh,
+       CAST(coalesce(m.wh, 0) / 1000.0 AS DECIMAL(38,3)) AS metered_kwh
+FROM b FULL JOIN m ON b.the_month = m.the_month AND b.meter_id = m.meter_id"""
+
+METER_MONTH_ENERGY_BALANCE = f"""SELECT {_MONTH_OF_READ} AS the_month, meter_id,
+       CAST(coalesce(sum(import_wh) FILTER (WHERE import_wh >= 0), 0) / 1000.0 AS DECIMAL(38,3)) AS import_kwh,
+       CAST(coalesce(sum(export_wh) FILTER (WHERE export_wh >= 0), 0) / 1000.0 AS DECIMAL(38,3)) AS export_kwh,
+       CAST(count(*) FILTER (WHERE import_wh IS NULL OR export_wh IS NULL OR import_wh < 0 OR export_wh < 0) AS BIGINT)
+         AS bad_values
+FROM interval_readings WHERE {_IN_READ_MONTHS} GROUP BY 1, 2"""
+
+METER_DAILY_EXPORT = """SELECT meter_id, CAST(read_at AS DATE) AS read_date, CAST(sum(export_wh) AS BIGINT) AS export_wh,
+       CAST(count(*) AS BIGINT) AS readings
+FROM interval_readings WHERE export_wh > 0 GROUP BY 1, 2"""
+
+READING_QUALITY_SUMMARY = f"""SELECT {_MONTH_OF_READ} AS the_month, quality, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(DISTINCT meter_id) AS BIGINT) AS meters,
+       CAST(count(*) FILTER (WHERE export_wh IS NULL) AS BIGINT) AS null_exports,
+       CAST(coalesce(sum(export_wh), 0) AS BIGINT) AS export_wh
+FROM interval_readings GROUP BY 1, 2"""
+
+READINGS_COMPLETENESS = """SELECT meter_id, element, CAST(read_at AS DATE) AS read_date,
+       CAST(count(DISTINCT read_at) AS BIGINT) AS intervals, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) - count(DISTINCT read_at) AS BIGINT) AS repeats
+FROM interval_readings GROUP BY 1, 2, 3"""
