@@ -259,5 +259,5 @@ def monthly_slices(lines: DataFrame, window: Window, month_col: str | None = Non
             s = lines.filter(F.col(month_col) == F.lit(m))
         else:
             s = lines.filter(F.col("end_date").between(F.lit(m), F.last_day(F.lit(m))))
-        slices.append(s.withColumn("the_month", F.lit(m)))
+        slices.append(s.withColumn("the_month", F.lit(m).cast("date")))
     return reduce(lambda a, b: a.unionByName(b), slices)
