@@ -9,7 +9,6 @@ from wattmap.operators.billing import latest_tariff, meter_class
 from wattmap.operators.locations import current_locations
 from wattmap.operators.spatial import DEFAULT_BAND, points_within
 from wattmap.periods import Window
-from wattmap.session import broadcast_if_small
 
 
 def standing_data(
@@ -27,20 +26,17 @@ def standing_data(
 
 
 def meter_area_map(
-    standing: DataFrame,
-    features: DataFrame,
-    label: str,
-    band: float = DEFAULT_BAND,
-    broadcast_rows: int = 2_000_000,
+    standing: DataFrame, features: DataFrame, label: str, band: float = DEFAULT_BAND
 ) -> DataFrame:
     """(meter_id, customer_class, ``label``) per standing row and containing feature.
 
     Spatial work runs once per distinct coordinate, not per meter: many meters
-    share a substation's point. The per-point result is broadcast when its
-    size allows; otherwise the join shuffles and AQE splits a hot point.
+    share a substation's point. The per-point result grows with the number of
+    distinct points, so no broadcast is forced: AQE broadcasts it when the
+    measured shuffle output is small, and otherwise keeps the shuffle join and
+    splits a skewed partition (one point holding many meters).
     """
     placed = points_within(standing.select("lon", "lat"), features, label, band)
-    placed = broadcast_if_small(placed, broadcast_rows)
     return standing.join(
         placed, (standing["lon"] == placed["lon"]) & (standing["lat"] == placed["lat"]), "left"
     ).select("meter_id", "customer_class", F.col(label))

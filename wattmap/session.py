@@ -42,10 +42,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame is
-    returned as it is and the join shuffles (AQE may still broadcast it once the
-    real size is known).
+    Meant for fixed-size reference data (lookups, boundary edges). The frame is
+    cached so that the check and the join share one computation; the check
+    reads at most ``max_rows + 1`` rows. Beyond the bound the frame is returned
+    as it is and the join shuffles (AQE may still broadcast it once the real
+    size is known).
     """
+    df = df.cache()
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
