@@ -59,18 +59,33 @@ def _means(assigned: DataFrame) -> dict[int, list[float]]:
     return out
 
 
+def _seed_centres(profiles: DataFrame, k: int, seed: int) -> list[list[float]]:
+    """Initial centres: k-means|| when profiles are varied enough, else seeded picks.
+
+    Spark ML's k-means needs more distinct points than centres; with few
+    distinct profiles the first k distinct profiles by a seeded hash are used.
+    """
+    distinct = profiles.select("profile").distinct()
+    if distinct.limit(2 * k).count() >= 2 * k:
+        from pyspark.ml.clustering import KMeans
+        from pyspark.ml.functions import array_to_vector
+
+        vec = profiles.select(array_to_vector("profile").alias("features"))
+        model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features").fit(vec)
+        centres = [list(map(float, c)) for c in model.clusterCenters()]
+    else:
+        picks = distinct.orderBy(F.xxhash64(F.lit(seed), F.col("profile"))).limit(k).collect()
+        centres = [list(map(float, r["profile"])) for r in picks]
+    while len(centres) < k:
+        centres.append(list(centres[-1]))
+    return centres
+
+
 def kmeans_fixed_point(
     profiles: DataFrame, k: int, seed: int = 7, max_steps: int = 200, tol: float = 1e-12
 ) -> DataFrame:
     """(meter_id, cluster) at a k-means fixed point with k non-empty clusters."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    vec = profiles.select("meter_id", "profile", array_to_vector("profile").alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features").fit(vec)
-    centres = [list(map(float, c)) for c in model.clusterCenters()]
-    while len(centres) < k:
-        centres.append(list(centres[0]))
+    centres = _seed_centres(profiles, k, seed)
     for _ in range(max_steps):
         assigned = assign(profiles, centres)
         means = _means(assigned)

@@ -66,10 +66,10 @@ def first_solar_month(status: DataFrame, since: dt.date, until_month: dt.date) -
 
 def in_reading_months(readings: DataFrame, window: Window) -> DataFrame:
     """Readings from 00:00 of ``from``'s month to before 00:00 after ``to``'s month."""
-    return readings.filter(
-        (F.col("read_at") >= F.lit(window.reading_start))
-        & (F.col("read_at") < F.lit(window.reading_end))
-    )
+    # Local wall-time bounds, parsed from text so the session time zone plays no part.
+    start = F.lit(window.reading_start.isoformat(sep=" ")).cast("timestamp_ntz")
+    end = F.lit(window.reading_end.isoformat(sep=" ")).cast("timestamp_ntz")
+    return readings.filter((F.col("read_at") >= start) & (F.col("read_at") < end))
 
 
 def export_readings(readings: DataFrame, window: Window) -> DataFrame:
