@@ -28,9 +28,35 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, *key_parts) -> str:
-    """A stable folder for one job and parameter set, so reruns find their state."""
-    digest = hashlib.sha1("|".join(map(str, key_parts)).encode()).hexdigest()[:16]
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Names, sizes and modification times of the files below ``data_dir``.
+
+    Part of a job's state key, so state kept for one set of inputs is not
+    resumed against different inputs.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return "missing"
+    it = fs.listFiles(path, True)
+    entries = []
+    while it.hasNext():
+        st = it.next()
+        entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()
+
+
+def job_dir(spark: SparkSession, job: str, data_dir: str, *params) -> str:
+    """A stable folder for one job, input set, parameter set and library version.
+
+    Reruns with the same inputs and parameters find their state (restart and
+    skip finished work); other inputs or another library version start fresh.
+    """
+    from wattmap import __version__
+
+    key = [__version__, data_dir, input_fingerprint(spark, data_dir), *map(str, params)]
+    digest = hashlib.sha1("|".join(key).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/wattmap/{job}/{digest}"
 
 
