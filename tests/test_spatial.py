@@ -115,3 +115,17 @@ def test_matches_brute_force_for_any_band_and_direction(spark, rings, pts, band,
     got = placed(points_within(points(spark, pts), feats, band=band))
     expected = {(x, y): ({7} if brute_inside(x, y, rings) else set()) for x, y in pts}
     assert got == expected
+
+
+def test_shuffle_path_equals_broadcast_path(spark):
+    from tests.conftest import data_dir
+    from wattmap.operators.locations import current_locations
+    from wattmap.plans.layers import LGA, features as layer_features
+
+    folder = data_dir("odd")
+    pts = current_locations(spark.read.parquet(f"{folder}/meter_locations.parquet"))
+    feats = layer_features(spark.read.parquet(f"{folder}/lga_boundaries.parquet"), LGA)
+    a = points_within(pts, feats, "lga_name")
+    b = points_within(pts, feats, "lga_name", broadcast_bytes=0)
+    assert "BroadcastHashJoin" not in b._jdf.queryExecution().executedPlan().toString().split("AdaptiveSparkPlan")[0]
+    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)

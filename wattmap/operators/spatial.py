@@ -24,23 +24,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmap.functions import finite_point
-from wattmap.session import broadcast_if_small
 
 DEFAULT_BAND = 0.02  # degrees of latitude per band
+# Largest estimated size of the band-edge table that is broadcast; beyond it
+# the points and edges are shuffled on their band instead.
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
+_BYTES_PER_EDGE = 40
+_BYTES_PER_BAND_ROW = 96
 
 
 def feature_edges(features: DataFrame) -> DataFrame:
-    """One row per ring edge: feature_id, x1, y1, x2, y2.
+    """One row per ring edge: feature_id, area, x1, y1, x2, y2.
 
     Each ring is closed implicitly (last vertex back to the first); for a ring
     that is already closed that extra edge has zero length and changes nothing.
     Edges with a missing or NaN end are dropped.
     """
     rings = features.filter(F.col("rings").isNotNull()).select(
-        "feature_id", F.explode("rings").alias("ring")
+        "feature_id", "area", F.explode("rings").alias("ring")
     )
     edges = rings.filter(F.size("ring") >= 2).select(
         "feature_id",
+        "area",
         F.explode(
             F.expr(
                 "transform(ring, (v, i) -> named_struct("
@@ -48,18 +53,18 @@ def feature_edges(features: DataFrame) -> DataFrame:
                 "'x2', ring[(i + 1) % size(ring)].x, 'y2', ring[(i + 1) % size(ring)].y))"
             )
         ).alias("e"),
-    ).select("feature_id", "e.*")
+    ).select("feature_id", "area", "e.*")
     usable = finite_point("x1", "y1") & finite_point("x2", "y2")
     return edges.filter(usable)
 
 
 def band_edges(features: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
-    """Edges grouped per (feature_id, band) with the band's longitude range."""
+    """Edges grouped per (feature_id, area, band) with the band's longitude range."""
     e = feature_edges(features)
     lo = F.floor(F.least("y1", "y2") / F.lit(band))
     hi = F.floor(F.greatest("y1", "y2") / F.lit(band))
     e = e.withColumn("band", F.explode(F.sequence(lo, hi)))
-    return e.groupBy("feature_id", "band").agg(
+    return e.groupBy("feature_id", "area", "band").agg(
         F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),
         F.min(F.least("x1", "x2")).alias("xmin"),
         F.max(F.greatest("x1", "x2")).alias("xmax"),
@@ -89,7 +94,7 @@ def points_within(
     features: DataFrame,
     area_col: str = "area",
     band: float = DEFAULT_BAND,
-    broadcast_rows: int = 500_000,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Features strictly containing each distinct usable point.
 
@@ -103,11 +108,16 @@ def points_within(
         .distinct()
         .withColumn("band", F.floor(F.col("lat") / F.lit(band)))
     )
-    labels = features.select("feature_id", F.col("area").alias("_area"))
-    edges = broadcast_if_small(
-        band_edges(features, band).join(F.broadcast(labels), "feature_id"),
-        broadcast_rows,
-    )
+    # The boundary layer is fixed-size reference data. Its band-edge table is
+    # cached, measured (rows and edges), and broadcast only when the estimate
+    # fits the budget, so the points are never shuffled for the spatial test.
+    edges = band_edges(features, band).withColumnRenamed("area", "_area").cache()
+    size = edges.agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.size("edges")), F.lit(0)).alias("edges")
+    ).first()
+    estimate = size["rows"] * _BYTES_PER_BAND_ROW + size["edges"] * _BYTES_PER_EDGE
+    if estimate <= broadcast_bytes:
+        edges = F.broadcast(edges)
     cand = pts.join(
         edges,
         (pts["band"] == edges["band"])
