@@ -66,7 +66,7 @@ def test_clusters_are_a_kmeans_fixed_point(spark):
 
     t, w = Tables(spark, SF), Window.of()
     prof = {r[0]: np.array(r[1]) for r in daily_profiles(
-        solar.eligible_readings(t.interval_readings, t.meter_status, w)).collect()}
+        solar.eligible_time_of_day_export(t.interval_readings, t.meter_status, w)).collect()}
     labels = {r[0]: r[1] for r in analytics.export_profile_clusters(spark, SF).collect()}
     assert set(labels) == set(prof)
     k = min(8, len(prof))

@@ -16,10 +16,19 @@ from pyspark.sql import functions as F
 SLOTS = 48  # half-hours per day
 
 
-def daily_profiles(readings: DataFrame) -> DataFrame:
-    """(meter_id, profile array<double>[48]) for meters with positive export."""
-    slot = F.hour("read_at") * 2 + (F.minute("read_at") >= 30).cast("int")
-    per_slot = readings.groupBy("meter_id", slot.alias("slot")).agg(F.sum("export_wh").alias("wh"))
+def daily_profiles(time_of_day_export: DataFrame) -> DataFrame:
+    """(meter_id, profile array<double>[48]) for meters with positive export.
+
+    Input: exported Wh per meter and time of day (``slot`` as 'HH:mm', any
+    further keys such as the month are summed over). Times are floored to
+    the half-hour.
+    """
+    hh = F.substring("slot", 1, 2).cast("int")
+    mm = F.substring("slot", 4, 2).cast("int")
+    half_hour = hh * 2 + (mm >= 30).cast("int")
+    per_slot = time_of_day_export.groupBy("meter_id", half_hour.alias("slot")).agg(
+        F.sum("export_wh").alias("wh")
+    )
     per_meter = per_slot.groupBy("meter_id").agg(
         F.map_from_entries(F.collect_list(F.struct("slot", "wh"))).alias("_m"),
         F.sum("wh").alias("_total"),

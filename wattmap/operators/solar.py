@@ -100,22 +100,49 @@ def export_wh_by_meter_month(readings: DataFrame, window: Window) -> DataFrame:
 def meter_month_export(readings: DataFrame, status: DataFrame, window: Window) -> DataFrame:
     """Exported kWh per eligible (the_month, meter_id).
 
-    Readings are summed per meter and month before the semi join with the
-    eligible pairs; eligibility depends only on those two keys, so the result
-    is the same and the join sees one row per meter-month instead of every
-    reading.
+    Readings are summed per meter and month before they meet the eligible
+    pairs; eligibility depends only on those two keys, so the result is the
+    same and the join sees one row per meter-month instead of every reading.
+    The eligible pairs are distinct, so an inner join keeps each meter-month
+    once. It is written as an inner join on purpose: the optimizer moves a
+    semi join below the aggregate, which would shuffle every reading (and the
+    hot site's readings into one task) whenever the pairs are too many to
+    broadcast.
     """
     sums = export_wh_by_meter_month(readings, window)
     elig = solar_eligible(status, window)
-    return sums.join(elig, ["the_month", "meter_id"], "left_semi").select(
+    return sums.join(elig, ["the_month", "meter_id"]).select(
         "the_month", "meter_id", wh_to_kwh("export_wh").alias("solar_kwh_export")
     )
 
 
 def undeclared_solar_exporters(readings: DataFrame, status: DataFrame, window: Window) -> DataFrame:
-    """Meter-months with exporting readings but no solar eligibility."""
+    """Meter-months with exporting readings but no solar eligibility.
+
+    A left join with a null test keeps the aggregate below the join (see
+    ``meter_month_export``).
+    """
     sums = export_wh_by_meter_month(readings, window)
-    elig = solar_eligible(status, window)
-    return sums.join(elig, ["the_month", "meter_id"], "left_anti").select(
-        "the_month", "meter_id", wh_to_kwh("export_wh").alias("export_kwh"), "readings"
+    elig = solar_eligible(status, window).withColumn("_eligible", F.lit(True))
+    return (
+        sums.join(elig, ["the_month", "meter_id"], "left")
+        .filter(F.col("_eligible").isNull())
+        .select("the_month", "meter_id", wh_to_kwh("export_wh").alias("export_kwh"), "readings")
+    )
+
+
+def eligible_time_of_day_export(readings: DataFrame, status: DataFrame, window: Window) -> DataFrame:
+    """Eligible exported Wh per (the_month, meter_id, slot), slot being 'HH:mm'.
+
+    Summed per meter, month and time of day before meeting the eligible pairs.
+    """
+    sums = (
+        export_readings(readings, window)
+        .groupBy(
+            month_start("read_at").alias("the_month"),
+            "meter_id",
+            F.date_format("read_at", "HH:mm").alias("slot"),
+        )
+        .agg(F.sum("export_wh").alias("export_wh"))
     )
+    return sums.join(solar_eligible(status, window), ["the_month", "meter_id"])

@@ -70,7 +70,7 @@ def export_profile_clusters(spark, data_dir, from_date=None, to_date=None, k=8,
     """Cluster solar meters by the half-hourly shape of their eligible export."""
     t, w = Tables(spark, data_dir), Window.of(from_date, to_date)
     prof = profiles.daily_profiles(
-        solar.eligible_readings(t.interval_readings, t.meter_status, w)
+        solar.eligible_time_of_day_export(t.interval_readings, t.meter_status, w)
     ).cache()
     n = prof.count()
     if n == 0:

@@ -340,12 +340,7 @@ def top_exporting_meters(spark, data_dir, from_date=None, to_date=None, k=10) ->
 def lga_export_time_profile(spark, data_dir, from_date=None, to_date=None) -> DataFrame:
     """Exported kWh and exporting meters per LGA, month and time of day."""
     t, w = _setup(spark, data_dir, from_date, to_date)
-    er = solar.eligible_readings(t.interval_readings, t.meter_status, w)
-    per_meter = er.groupBy(
-        F.trunc(F.to_date("read_at"), "MM").alias("the_month"),
-        "meter_id",
-        F.date_format("read_at", "HH:mm").alias("slot"),
-    ).agg(F.sum("export_wh").alias("export_wh"))
+    per_meter = solar.eligible_time_of_day_export(t.interval_readings, t.meter_status, w)
     areas = reports.distinct_meter_areas(meter_areas(t, w, LGA), LGA.label)
     return (
         per_meter.join(areas, "meter_id")

@@ -162,7 +162,7 @@ def lga_solar_report_stream(
         sums = _upsert_batches(spark, log, ["the_month", "meter_id"], ["export_wh"])
         if sums is None:
             return None
-        mme = sums.join(eligible, ["the_month", "meter_id"], "left_semi").select(
+        mme = sums.join(eligible, ["the_month", "meter_id"]).select(
             "the_month", "meter_id", wh_to_kwh("export_wh").alias("solar_kwh_export")
         )
         return reports.area_solar(mme, meter_areas, label)
