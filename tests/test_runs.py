@@ -73,11 +73,31 @@ def test_backfill_equals_reports_and_skips_done_months(spark, scratch):
     assert bag(again.collect()) == bag(expected.collect())
 
 
-def test_backfill_restart_finishes_missing_months(spark, scratch):
-    runs.monthly_backfill_reports(spark, ODD, "2022-07-01", "2022-09-30", out_dir=scratch)
-    # a stop after three months: the next run covers the year and adds the rest
-    full = runs.monthly_backfill_reports(spark, ODD, "2022-07-01", "2022-09-30", out_dir=scratch)
-    assert full.select("the_month").distinct().count() == 3
+def test_backfill_restart_after_a_stop_finishes_only_missing_months(spark, scratch, monkeypatch):
+    real = runs._month_window
+    calls = []
+
+    def stop_after_four(w, m):
+        calls.append(m)
+        if len(calls) > 4:
+            raise RuntimeError("stopped")  # simulated crash in the fifth month
+        return real(w, m)
+
+    monkeypatch.setattr(runs, "_month_window", stop_after_four)
+    try:
+        runs.monthly_backfill_reports(spark, ODD, out_dir=scratch)
+    except RuntimeError:
+        pass
+    log = CommitLog(spark, scratch)
+    first = {k: v for k, v in log.commits().items() if k.startswith("month-")}
+    assert len(first) == 4
+    monkeypatch.setattr(runs, "_month_window", real)
+    full = runs.monthly_backfill_reports(spark, ODD, out_dir=scratch)
+    after = log.commits()
+    assert all(after[k] == v for k, v in first.items())
+    assert len([k for k in after if k.startswith("month-")]) == 12
+    expected = runs.lga_report_run(spark, ODD, out_dir=f"{scratch}/run")
+    assert bag(full.collect()) == bag(expected.collect())
 
 
 def test_incremental_kwh_equals_batch_and_is_restartable(spark, scratch):
