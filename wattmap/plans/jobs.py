@@ -20,6 +20,7 @@ from wattmap.plans import reports
 from wattmap.plans.layers import LGA, POSTCODE, Layer, features
 from wattmap.plans.standing import meter_area_map as _meter_area_map
 from wattmap.plans.standing import standing_data as _standing_data
+from wattmap.session import broadcast_if_small
 from wattmap.sources.tables import Tables
 
 
@@ -357,3 +358,48 @@ def consumption_by_tariff(spark, data_dir, from_date=None, to_date=None) -> Data
     t, w = _setup(spark, data_dir, from_date, to_date)
     return billing.consumption_by_tariff(t.billing_lines, w)
 
+
+
+def substation_solar_export(spark, data_dir, from_date=None, to_date=None) -> DataFrame:
+    """Monthly solar export and exporting meters per substation, for network planning.
+
+    Each meter_month_export row is paired with every distinct substation of
+    the meter's current location rows; a meter listed under two substations
+    counts in both.
+    """
+    t, w = _setup(spark, data_dir, from_date, to_date)
+    mme = solar.meter_month_export(t.interval_readings, t.meter_status, w)
+    subs = locations.current_rows(t.meter_locations).select("meter_id", "substation_id").distinct()
+    return (
+        mme.join(subs, "meter_id")
+        .groupBy("the_month", "substation_id")
+        .agg(
+            F.sum("solar_kwh_export").cast("decimal(38,3)").alias("solar_kwh_export"),
+            F.count(F.lit(1)).alias("meters"),
+        )
+    )
+
+
+def consumption_by_monthly_class(spark, data_dir, from_date=None, to_date=None) -> DataFrame:
+    """Monthly kWh per customer class, with the class of the tariff in force that month.
+
+    The area reports apply one latest tariff to the whole window; this view
+    shows how much consumption moves between classes when tariffs change
+    during the year. Each meter-month of consumption takes that month's
+    tariff (as in the tariff history) and every class listed for it; pairs
+    without a class are dropped and ``nmi_count`` counts pairs.
+    """
+    t, w = _setup(spark, data_dir, from_date, to_date)
+    kwh = billing.meter_month_kwh(t.billing_lines, w)
+    monthly = billing.tariff_history(t.billing_lines, w).select("meter_id", "the_month", "tariff")
+    lookup = broadcast_if_small(
+        t.tariff_classes.select(F.col("tariff").alias("_code"), "customer_class")
+    )
+    classes = monthly.join(lookup, monthly["tariff"].eqNullSafe(lookup["_code"])).filter(
+        F.col("customer_class").isNotNull()
+    )
+    pairs = kwh.join(classes.select("meter_id", "the_month", "customer_class"), ["meter_id", "the_month"])
+    return pairs.groupBy("the_month", "customer_class").agg(
+        F.coalesce(F.sum("kwh").cast("decimal(38,3)"), F.lit(0).cast("decimal(38,3)")).alias("kwh"),
+        F.count(F.lit(1)).alias("nmi_count"),
+    )

@@ -455,3 +455,24 @@ READINGS_COMPLETENESS = """SELECT meter_id, element, CAST(read_at AS DATE) AS re
        CAST(count(DISTINCT read_at) AS BIGINT) AS intervals, CAST(count(*) AS BIGINT) AS n_rows,
        CAST(count(*) - count(DISTINCT read_at) AS BIGINT) AS repeats
 FROM interval_readings GROUP BY 1, 2, 3"""
+
+SUBSTATION_SOLAR_EXPORT = f"""WITH {_EXPORT},
+subs AS (SELECT DISTINCT meter_id, substation_id FROM meter_locations
+         WHERE expires_on = DATE '9999-12-31' AND current_flag = 'Y')
+SELECT e.the_month, s.substation_id, CAST(sum(e.solar_kwh_export) AS DECIMAL(38,3)) AS solar_kwh_export,
+       CAST(count(*) AS BIGINT) AS meters
+FROM meter_month_export e JOIN subs s ON s.meter_id = e.meter_id GROUP BY ALL"""
+
+CONSUMPTION_BY_MONTHLY_CLASS = f"""WITH {_KWH},
+c AS (
+  SELECT meter_id, CAST(date_trunc('month', end_date) AS DATE) AS the_month, end_date, {_TARIFF} AS tariff
+  FROM billing_lines WHERE end_date BETWEEN DATE '2022-07-01' AND DATE '2023-06-30' AND {_BILLABLE}),
+n AS (SELECT meter_id, the_month, max(end_date) AS d FROM c GROUP BY ALL),
+t AS (SELECT n.meter_id, n.the_month, max(c.tariff) AS tariff FROM n JOIN c
+        ON c.meter_id = n.meter_id AND c.the_month = n.the_month AND c.end_date = n.d GROUP BY ALL)
+SELECT k.the_month, l.customer_class, CAST(coalesce(sum(k.kwh), 0) AS DECIMAL(38,3)) AS kwh,
+       CAST(count(*) AS BIGINT) AS nmi_count
+FROM meter_month_kwh k JOIN t ON t.meter_id = k.meter_id AND t.the_month = k.the_month
+JOIN tariff_classes l ON l.tariff IS NOT DISTINCT FROM t.tariff
+WHERE l.customer_class IS NOT NULL
+GROUP BY ALL"""

@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DecimalType,
     LongType,
@@ -50,8 +51,6 @@ def _report_schema(layer: Layer, kind: str, pooled: bool) -> StructType:
         fields += [StructField("solar_kwh_export", DecimalType(38, 3))]
     fields.append(StructField("nmi_count", LongType()))
     if pooled:
-        from pyspark.sql.types import BooleanType
-
         fields.append(StructField("small", BooleanType()))
     return StructType(fields)
 
@@ -235,7 +234,6 @@ def incremental_meter_month_kwh(spark, data_dir, from_date=None, to_date=None, o
     done = {k[len("batch-"):] for k in log.commits() if k.startswith("batch-")}
     done_dates = [dt.date.fromisoformat(d) for d in done]
     pending = lines.filter(~F.col("_batch").isin(done_dates)) if done_dates else lines
-    received = lines.filter(F.col("_batch") <= F.lit(dt.date.max))
     # The touched months and new batch dates are bounded by the calendar, not by the data.
     touched = [
         r[0]
@@ -247,7 +245,7 @@ def incremental_meter_month_kwh(spark, data_dir, from_date=None, to_date=None, o
     new_batches = [r[0] for r in pending.select("_batch").distinct().collect()]
     for m in touched:
         mw = _month_window(w, m)
-        month_rows = billing.meter_month_kwh(received.drop("_batch"), mw).filter(
+        month_rows = billing.meter_month_kwh(lines.drop("_batch"), mw).filter(
             F.col("the_month") == F.lit(m)
         )
         log.write(month_rows, f"month-{m.isoformat()}")
@@ -287,8 +285,8 @@ def readings_upsert(spark, data_dir, out_dir=None) -> DataFrame:
     pending = readings.filter(~F.col("_batch").isin(done)) if done else readings
     pending = pending.drop("_batch").withColumn("read_date", F.to_date("read_at"))
     days = [r[0] for r in pending.select("read_date").distinct().collect()]
-    batches = [r[0] for r in readings.filter(~F.col("_batch").isin(done) if done else F.lit(True))
-               .select("_batch").distinct().collect()]
+    arrived = readings.filter(~F.col("_batch").isin(done)) if done else readings
+    batches = [r[0] for r in arrived.select("_batch").distinct().collect()]
     if days:
         current = _current_table(spark, log, commits)
         if current is not None:
@@ -297,8 +295,7 @@ def readings_upsert(spark, data_dir, out_dir=None) -> DataFrame:
         else:
             merged_in = pending.drop("read_date")
         merged = _newest_version(merged_in).withColumn("read_date", F.to_date("read_at"))
-        version = log.write(merged, [f"day-{d.isoformat()}" for d in days])
-        del version
+        log.write(merged, [f"day-{d.isoformat()}" for d in days])
     log.commit([f"batch-{b.isoformat()}" for b in batches], log._new_version())
     table = _current_table(spark, log, log.commits())
     return table.drop("read_date").select(*schemas.INTERVAL_READINGS.fieldNames())
