@@ -145,3 +145,17 @@ def test_ingest_locations_rejects_unusable_points(spark, scratch):
     out = ingest.ingest_meter_locations(spark, ODD, out_dir=scratch)
     bad = out.filter("lat IS NULL OR lon IS NULL OR isnan(lat) OR isnan(lon) OR (lat = 0 AND lon = 0)")
     assert bad.count() == 0
+
+
+def test_monthly_scan_returns_every_line_of_the_months_once(spark, scratch):
+    from wattmap.sources.monthly import monthly_scan_billing
+
+    scan = monthly_scan_billing(spark, ODD, out_dir=scratch)
+    raw = spark.read.parquet(f"{ODD}/billing_lines.parquet").filter(
+        "end_date BETWEEN DATE '2022-07-01' AND DATE '2023-06-30'"
+    )
+    assert bag(scan.select("line_id", "meter_id", "end_date").collect()) == bag(
+        raw.select("line_id", "meter_id", "end_date").collect()
+    )
+    per_partition = scan.groupBy(F.spark_partition_id()).agg(F.countDistinct("the_month").alias("m"))
+    assert per_partition.agg(F.max("m")).first()[0] == 1
