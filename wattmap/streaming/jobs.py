@@ -8,7 +8,8 @@ resumes from its checkpoint without loss or double counting.
 
 Aggregates use update mode: the rows a micro-batch changes are committed per
 batch id (``wattmap.sinks.commits``), and the current table is the newest
-committed row per key. A re-executed batch commits the same rows again, so
+committed row per key; every few batches it is compacted into a snapshot so
+reads stay bounded. A re-executed batch commits the same rows again, so
 replays are harmless. Groups are keyed by the reading's own month, so a late
 row updates the month it belongs to; there is no watermark on that key, and
 state stays bounded by meters x months.
@@ -40,26 +41,50 @@ def _run(stream: DataFrame, out_dir: str, on_batch, mode: str = "update") -> Non
     q.awaitTermination()
 
 
-def _upsert_batches(spark: SparkSession, log: CommitLog, keys: list[str], value_cols: list[str]):
-    """Current table: for each key, the row of the highest committed batch id."""
+COMPACT_EVERY = 10  # micro-batches between snapshots of the current table
+
+
+def _current(spark: SparkSession, log: CommitLog, keys: list[str], value_cols: list[str]):
+    """Current table: newest row per key over the latest snapshot and later batches.
+
+    Snapshots bound the work: a read touches one snapshot and at most
+    ``COMPACT_EVERY`` batch deltas, however long the stream has run.
+    """
     commits = log.commits()
-    paths = [log.data_path(v) for k, v in commits.items() if k.startswith("batch-")]
+    snaps = sorted(int(k[len("snapshot-"):]) for k in commits if k.startswith("snapshot-"))
+    last = snaps[-1] if snaps else -1
+    paths = [
+        log.data_path(v)
+        for k, v in commits.items()
+        if k.startswith("batch-") and int(k[len("batch-"):]) > last
+    ]
+    if last >= 0:
+        paths.append(log.data_path(commits[f"snapshot-{last:012d}"]))
     if not paths:
         return None
     rows = spark.read.parquet(*paths)
     newest = F.max_by(F.struct(*value_cols), F.col("_batch_id")).alias("_v")
-    return rows.groupBy(*keys).agg(newest).select(*keys, *[f"_v.{c}" for c in value_cols])
+    return rows.groupBy(*keys).agg(newest, F.max("_batch_id").alias("_batch_id")).select(
+        *keys, *[f"_v.{c}" for c in value_cols], "_batch_id"
+    )
+
+
+def _commit_batch(spark, log: CommitLog, df: DataFrame, batch_id: int, keys, value_cols) -> None:
+    """Commit a micro-batch's changed rows; every ``COMPACT_EVERY`` batches, a snapshot."""
+    log.write(df.withColumn("_batch_id", F.lit(batch_id)), f"batch-{batch_id:012d}")
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        log.write(_current(spark, log, keys, value_cols), f"snapshot-{batch_id:012d}")
 
 
 def _aggregate_to_table(spark, stream_agg: DataFrame, out_dir: str, keys, value_cols, schema):
     log = CommitLog(spark, out_dir)
 
     def on_batch(df: DataFrame, batch_id: int):
-        log.write(df.withColumn("_batch_id", F.lit(batch_id)), f"batch-{batch_id:012d}")
+        _commit_batch(spark, log, df, batch_id, keys, value_cols)
 
     _run(stream_agg, out_dir, on_batch)
-    table = _upsert_batches(spark, log, keys, value_cols)
-    return table if table is not None else spark.createDataFrame([], schema)
+    table = _current(spark, log, keys, value_cols)
+    return table.drop("_batch_id") if table is not None else spark.createDataFrame([], schema)
 
 
 def meter_month_export_stream(spark: SparkSession, readings: DataFrame, out_dir: str) -> DataFrame:
@@ -158,8 +183,10 @@ def lga_solar_report_stream(
         .agg(F.sum("export_wh").alias("export_wh"))
     )
 
+    keys, values = ["the_month", "meter_id"], ["export_wh"]
+
     def report_now() -> DataFrame | None:
-        sums = _upsert_batches(spark, log, ["the_month", "meter_id"], ["export_wh"])
+        sums = _current(spark, log, keys, values)
         if sums is None:
             return None
         mme = sums.join(eligible, ["the_month", "meter_id"]).select(
@@ -168,7 +195,7 @@ def lga_solar_report_stream(
         return reports.area_solar(mme, meter_areas, label)
 
     def on_batch(df: DataFrame, batch_id: int):
-        log.write(df.withColumn("_batch_id", F.lit(batch_id)), f"batch-{batch_id:012d}")
+        _commit_batch(spark, log, df, batch_id, keys, values)
         rep = report_now()
         if rep is not None:
             log.write(rep, "report")
