@@ -6,8 +6,9 @@ import duckdb
 import pytest
 
 from tests.conftest import bag, data_dir
-from wattmap.plans import checks, jobs
+from wattmap.plans import checks, jobs, runs
 from wattmap.plans import reference_sql as R
+from wattmap.sources import ingest, monthly
 
 TABLES = [
     "billing_lines",
@@ -19,7 +20,23 @@ TABLES = [
     "postcode_boundaries",
 ]
 
-NAMES = sorted(n for n in dir(R) if n.isupper() and not n.startswith("_"))
+# Statements checked against jobs whose names differ from the statement's.
+OTHER_JOBS = {
+    "INGEST_BILLING_LINES": ingest.ingest_billing_lines,
+    "INGEST_INTERVAL_READINGS": ingest.ingest_interval_readings,
+    "INGEST_METER_STATUS": ingest.ingest_meter_status,
+    "INGEST_METER_LOCATIONS": ingest.ingest_meter_locations,
+    "INGEST_TARIFF_CLASSES": ingest.ingest_tariff_classes,
+    "MONTHLY_SCAN_BILLING": monthly.monthly_scan_billing,
+    "NEWEST_READING_VERSIONS": runs.readings_upsert,
+    "LGA_REPORT_ROWS": runs.lga_report_run,
+    "POSTCODE_REPORT_ROWS": runs.postcode_report_run,
+    "ALL_REPORT_ROWS": runs.all_reports_run,
+}
+# Stream results; compared in test_streaming.py.
+STREAMS = {"EXPORT_BY_METER_MONTH_ALL_METERS", "LATE_READINGS_BY_MONTH", "DISTINCT_READINGS"}
+
+NAMES = sorted(n for n in dir(R) if n.isupper() and not n.startswith("_") and n not in STREAMS)
 
 
 def _duck(folder: str):
@@ -39,7 +56,7 @@ def dataset(request):
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql(spark, dataset, name):
     folder, con = dataset
-    job = getattr(jobs, name.lower(), None) or getattr(checks, name.lower())
+    job = OTHER_JOBS.get(name) or getattr(jobs, name.lower(), None) or getattr(checks, name.lower())
     got = job(spark, folder)
     expected = con.execute(getattr(R, name)).fetchall()
     assert bag(got.collect()) == bag(expected)

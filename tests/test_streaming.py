@@ -10,6 +10,7 @@ from wattmap import schemas
 from wattmap.operators import solar
 from wattmap.periods import Window
 from wattmap.plans import jobs
+from wattmap.plans import reference_sql as R
 from wattmap.plans.layers import LGA
 from wattmap.sources.tables import Tables, read_table
 from wattmap.streaming import jobs as streaming
@@ -17,6 +18,13 @@ from wattmap.streaming import jobs as streaming
 ODD = data_dir("odd")
 
 
+def _duck(sql: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW interval_readings AS SELECT * FROM read_parquet('{ODD}/interval_readings.parquet')")
+    return con.execute(sql).fetchall()
+
+
 def land(spark, table, time_col, folder, months=None):
     """Write ``table`` into ``folder`` as one file per arrival month, oldest first."""
     df = read_table(spark, ODD, table)
@@ -44,27 +52,14 @@ def test_export_stream_counts_every_row(spark, scratch):
     landing, state = f"{scratch}/in", f"{scratch}/state"
     land(spark, "interval_readings", "loaded_at", landing)
     got = streaming.meter_month_export_stream(spark, stream(spark, "interval_readings", landing), state)
-    con = duckdb.connect()
-    expected = con.execute(f"""
-        SELECT CAST(date_trunc('month', read_at) AS DATE), meter_id,
-               CAST(sum(export_wh) / 1000.0 AS DECIMAL(38,3)), count(*)
-        FROM read_parquet('{ODD}/interval_readings.parquet') WHERE export_wh > 0 GROUP BY 1, 2""").fetchall()
-    assert bag(got.collect()) == bag(expected)
+    assert bag(got.collect()) == bag(_duck(R.EXPORT_BY_METER_MONTH_ALL_METERS))
 
 
 def test_late_readings_stream(spark, scratch):
     landing, state = f"{scratch}/in", f"{scratch}/state"
     land(spark, "interval_readings", "loaded_at", landing)
     got = streaming.late_readings_stream(spark, stream(spark, "interval_readings", landing), state)
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    expected = con.execute(f"""
-        WITH r AS (SELECT read_at, epoch_us(loaded_at) - epoch_us(CAST(read_at AS TIMESTAMP)) AS d
-                   FROM read_parquet('{ODD}/interval_readings.parquet'))
-        SELECT CAST(date_trunc('month', read_at) AS DATE), count(*),
-               count(*) FILTER (WHERE d > 7 * 86400000000), max(trunc(d / 3600000000.0))::BIGINT
-        FROM r GROUP BY 1""").fetchall()
-    assert bag(got.collect()) == bag(expected)
+    assert bag(got.collect()) == bag(_duck(R.LATE_READINGS_BY_MONTH))
 
 
 def test_distinct_stream_drops_exact_repeats_only(spark, scratch):
@@ -73,8 +68,7 @@ def test_distinct_stream_drops_exact_repeats_only(spark, scratch):
     streaming.distinct_readings_stream(spark, stream(spark, "interval_readings", landing), state)
     land(spark, "interval_readings", "loaded_at", landing, slice(4, n))
     got = streaming.distinct_readings_stream(spark, stream(spark, "interval_readings", landing), state)
-    expected = read_table(spark, ODD, "interval_readings").distinct()
-    assert bag(got.collect()) == bag(expected.collect())
+    assert bag(got.collect()) == bag(_duck(R.DISTINCT_READINGS))
 
 
 def test_lga_solar_stream_equals_report(spark, scratch):

@@ -476,3 +476,63 @@ FROM meter_month_kwh k JOIN t ON t.meter_id = k.meter_id AND t.the_month = k.the
 JOIN tariff_classes l ON l.tariff IS NOT DISTINCT FROM t.tariff
 WHERE l.customer_class IS NOT NULL
 GROUP BY ALL"""
+
+# Landed tables, restartable jobs and streams -------------------------------
+
+INGEST_BILLING_LINES = """SELECT *, CAST(date_trunc('month', end_date) AS DATE) AS the_month FROM billing_lines
+WHERE line_id IS NOT NULL AND meter_id IS NOT NULL AND end_date IS NOT NULL
+  AND (start_date IS NULL OR start_date <= end_date)"""
+
+INGEST_INTERVAL_READINGS = """SELECT *, CAST(read_at AS DATE) AS read_date FROM interval_readings
+WHERE meter_id IS NOT NULL AND element IS NOT NULL AND read_at IS NOT NULL
+  AND (export_wh IS NULL OR export_wh >= 0) AND (import_wh IS NULL OR import_wh >= 0)"""
+
+INGEST_METER_STATUS = """SELECT * FROM meter_status
+WHERE meter_id IS NOT NULL AND valid_from IS NOT NULL AND (valid_to IS NULL OR valid_to >= valid_from)"""
+
+INGEST_METER_LOCATIONS = """SELECT * FROM meter_locations
+WHERE lat IS NOT NULL AND lon IS NOT NULL AND isfinite(lat) AND isfinite(lon)
+  AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND NOT (lat = 0 AND lon = 0)"""
+
+INGEST_TARIFF_CLASSES = "SELECT tariff, customer_class FROM tariff_classes"
+
+MONTHLY_SCAN_BILLING = """SELECT CAST(date_trunc('month', end_date) AS DATE) AS the_month, line_id, meter_id, end_date,
+       volume, units, category_id, time_block, tariff_block, reversal_id
+FROM billing_lines WHERE end_date BETWEEN DATE '2022-07-01' AND DATE '2023-06-30'"""
+
+NEWEST_READING_VERSIONS = """SELECT meter_id, element, read_at, export_wh, import_wh, quality, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY meter_id, element, read_at
+      ORDER BY loaded_at DESC, export_wh DESC NULLS LAST, import_wh DESC NULLS LAST, quality DESC NULLS LAST) AS rn
+  FROM interval_readings)
+WHERE rn = 1"""
+
+EXPORT_BY_METER_MONTH_ALL_METERS = f"""SELECT {_MONTH_OF_READ} AS the_month, meter_id,
+       CAST(sum(export_wh) / 1000.0 AS DECIMAL(38,3)) AS export_kwh, CAST(count(*) AS BIGINT) AS readings
+FROM interval_readings WHERE export_wh > 0 GROUP BY 1, 2"""
+
+LATE_READINGS_BY_MONTH = f"""WITH r AS (
+  SELECT read_at, epoch_us(loaded_at) - epoch_us(CAST(read_at AS TIMESTAMP)) AS d FROM interval_readings)
+SELECT {_MONTH_OF_READ} AS the_month, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE d > 7 * 86400000000) AS BIGINT) AS late_rows,
+       CAST(max(trunc(d / 3600000000.0)) AS BIGINT) AS max_delay_hours
+FROM r GROUP BY 1"""
+
+DISTINCT_READINGS = "SELECT DISTINCT * FROM interval_readings"
+
+
+def _run_rows(prefix: str, within: str, label: str) -> str:
+    return f"""WITH {_LATEST}, {within}, {_KWH}, {_EXPORT},
+cons AS ({_consumption(prefix, label)}),
+sol AS ({_solar(prefix, label)})
+SELECT 'consumption' AS report, the_month, {label}, customer_class, kwh AS energy_kwh, nmi_count FROM cons
+UNION ALL
+SELECT 'solar' AS report, the_month, {label}, CAST(NULL AS VARCHAR) AS customer_class,
+       solar_kwh_export AS energy_kwh, nmi_count FROM sol"""
+
+
+LGA_REPORT_ROWS = _run_rows("lga", _LGA, "lga_name")
+POSTCODE_REPORT_ROWS = _run_rows("poa", _POA, "poa_code")
+ALL_REPORT_ROWS = f"""WITH lga_rows AS ({LGA_REPORT_ROWS}), poa_rows AS ({POSTCODE_REPORT_ROWS})
+SELECT 'lga' AS layer, report, the_month, lga_name AS area, customer_class, energy_kwh, nmi_count FROM lga_rows
+UNION ALL
+SELECT 'postcode' AS layer, report, the_month, poa_code AS area, customer_class, energy_kwh, nmi_count FROM poa_rows"""
