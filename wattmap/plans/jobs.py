@@ -391,15 +391,62 @@ def consumption_by_monthly_class(spark, data_dir, from_date=None, to_date=None)
     """
     t, w = _setup(spark, data_dir, from_date, to_date)
     kwh = billing.meter_month_kwh(t.billing_lines, w)
+    pairs = kwh.join(_monthly_classes(t, w), ["meter_id", "the_month"])
+    return pairs.groupBy("the_month", "customer_class").agg(
+        F.coalesce(F.sum("kwh").cast("decimal(38,3)"), F.lit(0).cast("decimal(38,3)")).alias("kwh"),
+        F.count(F.lit(1)).alias("nmi_count"),
+    )
+
+
+def _monthly_classes(t: Tables, w: Window) -> DataFrame:
+    """(meter_id, the_month, customer_class) from the tariff in force each month."""
     monthly = billing.tariff_history(t.billing_lines, w).select("meter_id", "the_month", "tariff")
     lookup = broadcast_if_small(
         t.tariff_classes.select(F.col("tariff").alias("_code"), "customer_class")
     )
-    classes = monthly.join(lookup, monthly["tariff"].eqNullSafe(lookup["_code"])).filter(
-        F.col("customer_class").isNotNull()
+    return (
+        monthly.join(lookup, monthly["tariff"].eqNullSafe(lookup["_code"]))
+        .filter(F.col("customer_class").isNotNull())
+        .select("meter_id", "the_month", "customer_class")
     )
-    pairs = kwh.join(classes.select("meter_id", "the_month", "customer_class"), ["meter_id", "the_month"])
-    return pairs.groupBy("the_month", "customer_class").agg(
-        F.coalesce(F.sum("kwh").cast("decimal(38,3)"), F.lit(0).cast("decimal(38,3)")).alias("kwh"),
-        F.count(F.lit(1)).alias("nmi_count"),
+
+
+def lga_consumption_by_monthly_class(spark, data_dir, from_date=None, to_date=None) -> DataFrame:
+    """LGA consumption report with each month's own tariff deciding the class.
+
+    Each meter-month of consumption is paired with every class listed for
+    that month's tariff and with every LGA containing one of the meter's
+    current locations (one pair per location and feature, as in the report);
+    ``nmi_count`` counts pairs. Compare with ``lga_consumption_report``, which
+    applies the meter's latest tariff to every month.
+    """
+    t, w = _setup(spark, data_dir, from_date, to_date)
+    current = locations.current_locations(t.meter_locations)
+    placed = points_within(current, features(t.lga_boundaries, LGA), LGA.label)
+    areas = current.join(placed, ["lon", "lat"]).filter(F.col(LGA.label).isNotNull()).select(
+        "meter_id", LGA.label
+    )
+    kwh = billing.meter_month_kwh(t.billing_lines, w)
+    return (
+        kwh.join(_monthly_classes(t, w), ["meter_id", "the_month"])
+        .join(areas, "meter_id")
+        .groupBy("the_month", LGA.label, "customer_class")
+        .agg(
+            F.coalesce(F.sum("kwh").cast("decimal(38,3)"), F.lit(0).cast("decimal(38,3)")).alias("kwh"),
+            F.count(F.lit(1)).alias("nmi_count"),
+        )
+    )
+
+
+def lga_solar_export_share(spark, data_dir, from_date=None, to_date=None) -> DataFrame:
+    """Exported kWh as a share of billed consumption per LGA and month.
+
+    Built on ``lga_net_energy``; the share is null when the area billed no
+    consumption that month.
+    """
+    net = lga_net_energy(spark, data_dir, from_date, to_date)
+    share = F.when(
+        F.col("consumption_kwh") != 0,
+        F.col("export_kwh").cast("double") / F.col("consumption_kwh").cast("double"),
     )
+    return net.select("the_month", LGA.label, "consumption_kwh", "export_kwh", share.alias("export_share"))

@@ -463,13 +463,15 @@ SELECT e.the_month, s.substation_id, CAST(sum(e.solar_kwh_export) AS DECIMAL(38,
        CAST(count(*) AS BIGINT) AS meters
 FROM meter_month_export e JOIN subs s ON s.meter_id = e.meter_id GROUP BY ALL"""
 
-CONSUMPTION_BY_MONTHLY_CLASS = f"""WITH {_KWH},
+_MONTHLY_TARIFF = f"""
 c AS (
   SELECT meter_id, CAST(date_trunc('month', end_date) AS DATE) AS the_month, end_date, {_TARIFF} AS tariff
   FROM billing_lines WHERE end_date BETWEEN DATE '2022-07-01' AND DATE '2023-06-30' AND {_BILLABLE}),
 n AS (SELECT meter_id, the_month, max(end_date) AS d FROM c GROUP BY ALL),
 t AS (SELECT n.meter_id, n.the_month, max(c.tariff) AS tariff FROM n JOIN c
-        ON c.meter_id = n.meter_id AND c.the_month = n.the_month AND c.end_date = n.d GROUP BY ALL)
+        ON c.meter_id = n.meter_id AND c.the_month = n.the_month AND c.end_date = n.d GROUP BY ALL)"""
+
+CONSUMPTION_BY_MONTHLY_CLASS = f"""WITH {_KWH}, {_MONTHLY_TARIFF}
 SELECT k.the_month, l.customer_class, CAST(coalesce(sum(k.kwh), 0) AS DECIMAL(38,3)) AS kwh,
        CAST(count(*) AS BIGINT) AS nmi_count
 FROM meter_month_kwh k JOIN t ON t.meter_id = k.meter_id AND t.the_month = k.the_month
@@ -536,3 +538,19 @@ ALL_REPORT_ROWS = f"""WITH lga_rows AS ({LGA_REPORT_ROWS}), poa_rows AS ({POSTCO
 SELECT 'lga' AS layer, report, the_month, lga_name AS area, customer_class, energy_kwh, nmi_count FROM lga_rows
 UNION ALL
 SELECT 'postcode' AS layer, report, the_month, poa_code AS area, customer_class, energy_kwh, nmi_count FROM poa_rows"""
+
+LGA_CONSUMPTION_BY_MONTHLY_CLASS = f"""WITH {_LATEST}, {_LGA}, {_KWH}, {_MONTHLY_TARIFF},
+areas AS (SELECT c.meter_id, w.area FROM current_locations c JOIN lga_within w ON c.lon = w.lon AND c.lat = w.lat
+          WHERE w.area IS NOT NULL)
+SELECT k.the_month, a.area AS lga_name, l.customer_class, CAST(coalesce(sum(k.kwh), 0) AS DECIMAL(38,3)) AS kwh,
+       CAST(count(*) AS BIGINT) AS nmi_count
+FROM meter_month_kwh k JOIN t ON t.meter_id = k.meter_id AND t.the_month = k.the_month
+JOIN tariff_classes l ON l.tariff IS NOT DISTINCT FROM t.tariff
+JOIN areas a ON a.meter_id = k.meter_id
+WHERE l.customer_class IS NOT NULL
+GROUP BY ALL"""
+
+LGA_SOLAR_EXPORT_SHARE = f"""WITH net AS ({LGA_NET_ENERGY})
+SELECT the_month, lga_name, consumption_kwh, export_kwh,
+       CASE WHEN consumption_kwh <> 0 THEN CAST(export_kwh AS DOUBLE) / CAST(consumption_kwh AS DOUBLE) END AS export_share
+FROM net"""
