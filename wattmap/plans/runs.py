@@ -249,7 +249,7 @@ def incremental_meter_month_kwh(spark, data_dir, from_date=None, to_date=None, o
             F.col("the_month") == F.lit(m)
         )
         log.write(month_rows, f"month-{m.isoformat()}")
-    version = log._new_version()
+    version = log.new_version()
     log.commit([f"batch-{b.isoformat()}" for b in new_batches], version)
     commits = log.commits()
     paths = [log.data_path(v) for k, v in commits.items() if k.startswith("month-")]
@@ -296,7 +296,7 @@ def readings_upsert(spark, data_dir, out_dir=None) -> DataFrame:
             merged_in = pending.drop("read_date")
         merged = _newest_version(merged_in).withColumn("read_date", F.to_date("read_at"))
         log.write(merged, [f"day-{d.isoformat()}" for d in days])
-    log.commit([f"batch-{b.isoformat()}" for b in batches], log._new_version())
+    log.commit([f"batch-{b.isoformat()}" for b in batches], log.new_version())
     table = _current_table(spark, log, log.commits())
     return table.drop("read_date").select(*schemas.INTERVAL_READINGS.fieldNames())
 

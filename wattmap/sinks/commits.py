@@ -34,7 +34,7 @@ class CommitLog:
         self._fs.mkdirs(marker_dir)
 
     @staticmethod
-    def _new_version() -> str:
+    def new_version() -> str:
         return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
     def data_path(self, version: str) -> str:
@@ -59,7 +59,7 @@ class CommitLog:
 
     def write(self, df: DataFrame, keys, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version and commit it for ``keys``; returns the version."""
-        version = self._new_version()
+        version = self.new_version()
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
