@@ -243,19 +243,28 @@ def incremental_meter_month_kwh(spark, data_dir, from_date=None, to_date=None, o
         .collect()
     ]
     new_batches = [r[0] for r in pending.select("_batch").distinct().collect()]
-    for m in touched:
-        mw = _month_window(w, m)
-        month_rows = billing.meter_month_kwh(lines.drop("_batch"), mw).filter(
-            F.col("the_month") == F.lit(m)
+    if touched:
+        # One job recomputes every touched month from all lines received so
+        # far and lands them as one month-partitioned version; each month key
+        # is then committed to it.
+        rows = billing.meter_month_kwh(lines.drop("_batch"), w).filter(F.col("the_month").isin(touched))
+        version = log.new_version()
+        rows.write.mode("errorifexists").partitionBy("the_month").parquet(log.data_path(version))
+        log.commit([f"month-{m.isoformat()}" for m in touched], version)
+    log.commit([f"batch-{b.isoformat()}" for b in new_batches], log.new_version())
+    by_version: dict[str, list[dt.date]] = {}
+    for k, v in log.commits().items():
+        if k.startswith("month-"):
+            by_version.setdefault(v, []).append(dt.date.fromisoformat(k[len("month-"):]))
+    out = None
+    for v, months in by_version.items():
+        part = (
+            spark.read.schema(_MMK_SCHEMA).parquet(log.data_path(v))
+            .filter(F.col("the_month").isin(months))
+            .select("the_month", "meter_id", "kwh")
         )
-        log.write(month_rows, f"month-{m.isoformat()}")
-    version = log.new_version()
-    log.commit([f"batch-{b.isoformat()}" for b in new_batches], version)
-    commits = log.commits()
-    paths = [log.data_path(v) for k, v in commits.items() if k.startswith("month-")]
-    if not paths:
-        return spark.createDataFrame([], _MMK_SCHEMA)
-    return spark.read.schema(_MMK_SCHEMA).parquet(*paths)
+        out = part if out is None else out.unionByName(part)
+    return out if out is not None else spark.createDataFrame([], _MMK_SCHEMA)
 
 
 def _newest_version(rows: DataFrame) -> DataFrame:
