@@ -174,3 +174,32 @@ def test_state_folder_follows_inputs_and_parameters(spark, scratch):
     with open(f"{copy}/extra.parquet", "wb") as f:
         f.write(b"new arrival")  # made-up bytes: any change of the input files must change the key
     assert job_dir(spark, "readings_upsert", copy) != a
+
+
+def test_ingest_reasons_on_hand_built_rows(spark, scratch):
+    from tests.builders import D, T, line, location, reading, status, tables
+
+    t = tables(
+        spark,
+        billing=[line("M1", D(2022, 7, 31), 1, start=D(2022, 7, 1)),
+                 line("M1", D(2022, 7, 31), 1, start=D(2022, 8, 1)),
+                 line(None, D(2022, 7, 31), 1)],
+        readings=[reading("M1", T(2022, 7, 1, 12), -1), reading("M1", T(2022, 7, 1, 12), None, imp=None),
+                  reading("M1", T(2022, 7, 1, 13), 3, imp=-2)],
+        statuses=[status("M1", D(2022, 1, 1), D(2021, 1, 1)), status("M1", D(2022, 1, 1), None)],
+        locations=[location("M1", 0.0, 0.0), location("M2", float("nan"), 1.0), location("M3", -37.5, 200.0),
+                   location("M4", -37.5, 144.5)],
+    )
+    data = f"{scratch}/tables"
+    for name in ("billing_lines", "interval_readings", "meter_status", "meter_locations"):
+        getattr(t, name).write.parquet(f"{data}/{name}.parquet")
+
+    def reasons(job, out):
+        job(spark, data, out_dir=out)
+        return sorted(r["reason"] for r in CommitLog(spark, out).read("quarantine").collect())
+
+    assert reasons(ingest.ingest_billing_lines, f"{scratch}/b") == ["missing_meter_id", "start_after_end"]
+    assert reasons(ingest.ingest_interval_readings, f"{scratch}/r") == ["negative_export", "negative_import"]
+    assert reasons(ingest.ingest_meter_status, f"{scratch}/s") == ["ends_before_start"]
+    assert reasons(ingest.ingest_meter_locations, f"{scratch}/l") == [
+        "longitude_out_of_range", "missing_or_not_finite", "null_island"]
