@@ -138,7 +138,7 @@ def classify(text: Column, profiles: dict[str, np.ndarray]) -> Column:
             score[a : a + 256] = np.where(norm, cosine.max(axis=1), 0)
         return pd.DataFrame({"lang_pred": names[found], "score": score.clip(0, 1)})
 
-    return nearest(text)
+    return nearest.asNondeterministic()(text)  # so that a filter on the result does not compute it again
 
 
 def rejected(lang_pred: Column, score: Column) -> Column:

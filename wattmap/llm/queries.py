@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmap.llm import embeddings, language, lines, simhash, urls
+from wattmap.llm import credentials, embeddings, language, lines, lm, mixing, packing, simhash, toxicity, urls
 from wattmap.sources.tables import table_path
 
 
@@ -56,3 +58,50 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of every whole text and the verdict of line-first cleaning."""
     return lines.clean(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text", "clean_text")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of the known formats, and all spans."""
+    found = _table(spark, data_dir, "documents").select(
+        "doc_id", credentials.findings(F.col("text")).alias("spans")
+    ).checkpoint()
+    limit = credentials.rejection_limit(found)
+    base = F.filter("spans", lambda s: s["surprise"].isNull())
+    counts = [
+        F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        for kind, _ in credentials.FORMATS
+    ]
+    return found.select(
+        "doc_id", *counts, F.sha2(credentials.written(base), 256).alias("base_sha256"),
+        credentials.written(credentials.accepted(F.col("spans"), limit)).alias("spans"),
+    )
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents repeated so that large and small sources are closer in weight, in random order."""
+    return mixing.mix(_table(spark, data_dir, "documents"), temperature=0.5, copy_column="copy")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of all documents in sequences of 2048 tokens, with a checksum of each piece's ids."""
+    pieces = packing.pack(_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"], length=2048)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under word counts and a language model of nine tenths of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", (_fold("doc_id", 10) == 0).alias("held_out"))
+    return lm.score(docs, docs.where("not held_out"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is of low quality and, knowing that, toxic; ``toxic`` flags the likely ones."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic")
+    chain = toxicity.train(docs, labels, ["poor", "toxic"])
+    return docs.select("doc_id", toxicity.probabilities(F.col("text"), chain).alias("p")).select(
+        "doc_id", (F.col("p.toxic") >= 0.5).alias("toxic"), F.col("p.toxic").alias("toxic_score"),
+        F.col("p.poor").alias("poor_score"),
+    )
