@@ -38,7 +38,7 @@ def _units(vectors: pd.Series) -> np.ndarray:
 def _pivots(classes: DataFrame) -> dict[int, np.ndarray]:
     """At most MAX_PIVOTS unit vectors of the data, by their length."""
     k = min(MAX_PIVOTS, 1 + classes.count() // ROWS_PER_PIVOT)
-    picked = classes.select("vector").orderBy(F.xxhash64("node")).limit(k).toPandas()
+    picked = classes.select("vector").orderBy(F.xxhash64("node")).limit(k).toArrow().to_pandas()
     return {n: _units(same) for n, same in picked["vector"].groupby(picked["vector"].map(len))}
 
 

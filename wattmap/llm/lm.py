@@ -181,9 +181,10 @@ def _count_contexts(grams: DataFrame) -> Mixer:
 
     found = grams.mapInPandas(slots, "slot int, zeros long, ones long").groupBy("slot").agg(
         F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones")
-    ).toPandas()
+    ).toArrow()
     model = Mixer()
-    model.zeros[found["slot"]], model.ones[found["slot"]] = found["zeros"], found["ones"]
+    slot = found["slot"].to_numpy()
+    model.zeros[slot], model.ones[slot] = found["zeros"].to_numpy(), found["ones"].to_numpy()
     return model
 
 
@@ -276,7 +277,7 @@ def score(docs: DataFrame, training: DataFrame, text_column: str = "text") -> Da
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # At most FREQUENT_WORDS words can be this frequent, so their table is bounded.
     frequent = words.where(F.col("n") > total // FREQUENT_WORDS)
-    frequent = frequent.toPandas()
+    frequent = frequent.toArrow()
     model = _fit(grams, _count_contexts(grams))
     shared = docs.sparkSession.sparkContext.broadcast((model, frequent["key"].to_numpy(), frequent["n"].to_numpy()))
 

@@ -110,7 +110,7 @@ def train(
         apart = F.pow(F.col(category) - F.col("n") * ones / max(n, 1), 2) / (F.col("n") * (n - F.col("n") + 1.0))
         telling |= {r["word"] for r in seen.orderBy(apart.desc(), "word").limit(WORDS_PER_CATEGORY).collect()}
     chain = Chain(categories, {w: i for i, w in enumerate(sorted(telling))}, [])
-    sample = rows.select("text", *categories, F.pmod(F.xxhash64("id", F.lit(1)), FOLDS).alias("fold")).toPandas()
+    sample = rows.select("text", *categories, F.pmod(F.xxhash64("id", F.lit(1)), FOLDS).alias("fold")).toArrow().to_pandas()
     if not len(sample):
         chain.weights = [np.r_[np.zeros(len(chain.words) + i), -8.0] for i in range(len(categories))]
         return chain
