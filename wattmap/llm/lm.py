@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -262,6 +263,23 @@ class _Known(dict):
         return value
 
 
+@dataclass
+class _Learned:
+    """What scoring needs. A worker process keeps it, and what it remembers, from task to task."""
+
+    mixer: Mixer
+    keys: np.ndarray
+    n: np.ndarray
+
+    @cached_property
+    def bits(self) -> _Scorer:
+        return _Scorer(self.mixer)
+
+    @cached_property
+    def known(self) -> _Known:
+        return _Known(self.keys, self.n)
+
+
 def score(docs: DataFrame, training: DataFrame, text_column: str = "text") -> DataFrame:
     """The other columns of ``docs`` with scores of every whole text, under counts and a model of ``training``.
 
@@ -279,12 +297,11 @@ def score(docs: DataFrame, training: DataFrame, text_column: str = "text") -> Da
     frequent = words.where(F.col("n") > total // FREQUENT_WORDS)
     frequent = frequent.toArrow()
     model = _fit(grams, _count_contexts(grams))
-    shared = docs.sparkSession.sparkContext.broadcast((model, frequent["key"].to_numpy(), frequent["n"].to_numpy()))
+    shared = docs.sparkSession.sparkContext.broadcast(_Learned(model, frequent["key"].to_numpy(), frequent["n"].to_numpy()))
 
     @F.pandas_udf("n_tokens long, n_found long, logs double, score double, rare array<long>")
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model, keys, n = shared.value
-        bits, known = _Scorer(model), _Known(keys, n)
+        bits, known = shared.value.bits, shared.value.known
         for batch in batches:
             rows = []
             for chunk in _in_chunks(batch):
