@@ -134,7 +134,7 @@ def near_vectors(
     """
     rows = vectors.select(
         F.col(id_column).alias("id"),
-        F.col(part_column).cast("string").alias("part"),
+        F.concat(F.size(vector_column), F.lit(" "), F.col(part_column).cast("string")).alias("part"),
         F.col(vector_column).cast("array<double>").alias("vector"),
     )
     usable = F.col("id").isNotNull() & F.col("part").isNotNull() & _usable(F.col("vector"))

@@ -29,7 +29,7 @@ CLAUSE_PENALTY = 8
 SPLIT_PENALTY = 64
 RANKS = "byte_bpe_50k.tiktoken"
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SENTENCE_ENDS, _CLAUSE_ENDS = (b".", b"!", b"?", b"\n"), (b",", b";", b":", b"|", b")")
 _BUFFER_SEQUENCES = 64
 

@@ -1,7 +1,8 @@
 """Toxicity of documents by a chain of linear classifiers.
 
 The categories are predicted one after the other: each model sees which telling
-words a document has and the probabilities of the categories before it. For
+words and beginnings of words a document has (insults are inflected and
+compounded) and the probabilities of the categories before it. For
 training, those probabilities come from models that did not see the document
 (out of fold), so a later model learns how far to trust them.
 """
@@ -9,6 +10,7 @@ training, those probabilities come from models that did not see the document
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,12 +22,18 @@ MAX_TRAINING_ROWS = 12_000
 WORDS_PER_CATEGORY = 256
 MIN_DOCUMENTS = 3
 FOLDS = 5
+BEGINNING = 5
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def distinct_words(text: str | None) -> set[str]:
-    """Lower-cased runs of letters of a whole text."""
-    return set(_WORD.findall((text or "").lower()))
+def marks(text: str | None) -> set[str]:
+    """Distinct lower-cased words of a whole text, and their beginnings.
+
+    A beginning is marked ``abcde-1``, and also ``-2`` and ``-4`` if so many different words share it.
+    """
+    words = set(_WORD.findall((text or "").lower()))
+    shared = Counter(w[:BEGINNING] for w in words if len(w) >= BEGINNING)
+    return words.union(*({f"{b}-{k}" for b, n in shared.items() if n >= k} for k in (1, 2, 4)))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 12) -> np.ndarray:
@@ -58,7 +66,7 @@ class Chain:
     def features(self, texts: pd.Series) -> np.ndarray:
         x = np.zeros((len(texts), len(self.words)))
         for i, text in enumerate(texts):
-            x[i, [self.words[w] for w in self.words.keys() & distinct_words(text)]] = 1
+            x[i, [self.words[w] for w in self.words.keys() & marks(text)]] = 1
         return x
 
     def fit(self, texts: pd.Series, labels: pd.DataFrame, fold: np.ndarray) -> Chain:
@@ -96,7 +104,7 @@ def train(
         .agg(*(F.max(F.col(c).cast("int")).alias(c) for c in categories))
         .orderBy(F.xxhash64("id"), "id").limit(max_rows)
     )
-    words = F.pandas_udf(lambda texts: texts.map(lambda t: sorted(distinct_words(t))), "array<string>")
+    words = F.pandas_udf(lambda texts: texts.map(lambda t: sorted(marks(t))), "array<string>")
     # The picked rows are few by the bound above, so the documents need not be shuffled.
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(picked), "id")
     rows = rows.select("id", "text", words("text").alias("words"), *categories).checkpoint()
