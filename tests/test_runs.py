@@ -161,19 +161,13 @@ def test_monthly_scan_returns_every_line_of_the_months_once(spark, scratch):
     assert per_partition.agg(F.max("m")).first()[0] == 1
 
 
-def test_state_folder_follows_inputs_and_parameters(spark, scratch):
-    import shutil
-
+def test_state_folder_follows_parameters_and_not_files(spark, scratch):
     from wattmap.session import job_dir
 
-    copy = f"{scratch}/tables"
-    shutil.copytree(ODD, copy)
-    a = job_dir(spark, "readings_upsert", copy)
-    assert job_dir(spark, "readings_upsert", copy) == a
-    assert job_dir(spark, "readings_upsert", copy, "2022-07-01") != a
-    with open(f"{copy}/extra.parquet", "wb") as f:
-        f.write(b"new arrival")  # made-up bytes: any change of the input files must change the key
-    assert job_dir(spark, "readings_upsert", copy) != a
+    a = job_dir(spark, "readings_upsert", scratch)
+    spark.range(1).write.parquet(f"{scratch}/new.parquet")
+    assert job_dir(spark, "readings_upsert", scratch) == a
+    assert job_dir(spark, "readings_upsert", scratch, "2022-07-01") != a
 
 
 def test_ingest_reasons_on_hand_built_rows(spark, scratch):

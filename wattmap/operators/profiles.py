@@ -1,8 +1,8 @@
 """Daily export profiles and their clustering.
 
 A profile is a meter's exported energy per half-hour of the day as a share of
-its total. Clusters come from k-means: Spark ML's k-means|| seeds the centres,
-then Lloyd steps run as DataFrame jobs until the assignment is a fixed point
+its total. Clusters come from k-means: Lloyd steps run as DataFrame jobs from
+k picked profiles until the assignment is a fixed point
 (each centre is the mean of its members and each meter sits with its nearest
 centre). Each step is one distributed pass over the profiles; only the k x 48
 centre values travel to the driver.
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SLOTS = 48  # half-hours per day
+# Squared distance below which two profiles are equal but for rounding.
+_SAME = 1e-20
 
 
 def daily_profiles(time_of_day_export: DataFrame) -> DataFrame:
@@ -68,45 +70,45 @@ def _means(assigned: DataFrame) -> dict[int, list[float]]:
     return out
 
 
-def _seed_centres(profiles: DataFrame, k: int, seed: int) -> list[list[float]]:
-    """Initial centres: k-means|| when profiles are varied enough, else seeded picks.
-
-    Spark ML's k-means needs more distinct points than centres; with few
-    distinct profiles the first k distinct profiles by a seeded hash are used.
-    """
-    distinct = profiles.select("profile").distinct()
-    if distinct.limit(2 * k).count() >= 2 * k:
-        from pyspark.ml.clustering import KMeans
-        from pyspark.ml.functions import array_to_vector
-
-        vec = profiles.select(array_to_vector("profile").alias("features"))
-        model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features").fit(vec)
-        centres = [list(map(float, c)) for c in model.clusterCenters()]
-    else:
-        picks = distinct.orderBy(F.xxhash64(F.lit(seed), F.col("profile"))).limit(k).collect()
-        centres = [list(map(float, r["profile"])) for r in picks]
-    while len(centres) < k:
-        centres.append(list(centres[-1]))
-    return centres
-
-
 def kmeans_fixed_point(
-    profiles: DataFrame, k: int, seed: int = 7, max_steps: int = 200, tol: float = 1e-12
+    profiles: DataFrame, k: int, seed: int = 7, max_steps: int = 1000, tol: float = 1e-12
 ) -> DataFrame:
-    """(meter_id, cluster) at a k-means fixed point with k non-empty clusters."""
-    centres = _seed_centres(profiles, k, seed)
+    """(meter_id, cluster) at a k-means fixed point with k non-empty clusters.
+
+    Starts from ``k`` meters picked by a seeded hash; ``k`` is at most the
+    number of meters. An empty cluster restarts at the profile farthest from
+    its centre. Raises if there is no fixed point after ``max_steps``.
+    """
+    picks = profiles.orderBy(F.xxhash64(F.lit(seed), "meter_id"), "meter_id").limit(k).collect()
+    centres = [list(map(float, r["profile"])) for r in picks]
     for _ in range(max_steps):
         assigned = assign(profiles, centres)
         means = _means(assigned)
         empty = [j for j in range(k) if j not in means]
+        far = []
         if empty:
-            # Re-seed each empty cluster with the profile farthest from its centre.
-            far = assigned.orderBy(F.desc("dist"), "meter_id").limit(len(empty)).collect()
-            for j, r in zip(empty, far):
-                means[j] = list(map(float, r["profile"]))
-        new = [means[j] for j in range(k)]
-        shift = max(abs(a - b) for c0, c1 in zip(centres, new) for a, b in zip(c0, c1))
+            apart = assigned.filter(F.col("dist") > _SAME).orderBy(F.desc("dist"), "meter_id")
+            far = apart.limit(len(empty)).collect()
+            means |= {j: list(map(float, r["profile"])) for j, r in zip(empty, far)}
+        new = [means.get(j, centres[j]) for j in range(k)]
+        shift = max((abs(a - b) for c0, c1 in zip(centres, new) for a, b in zip(c0, c1)), default=0)
         centres = new
-        if shift <= tol and not empty:
-            break
-    return assign(profiles, centres).select("meter_id", F.col("cluster").cast("int"))
+        if shift <= tol and not far:
+            return _fill(assigned, empty).select("meter_id", F.col("cluster").cast("int"))
+    raise RuntimeError(f"no fixed point after {max_steps} steps")
+
+
+def _fill(assigned: DataFrame, empty: list[int]) -> DataFrame:
+    """Give each empty cluster one member of another.
+
+    Clusters stay empty only when every profile equals its centre, so a
+    moved member is as near to its new centre as to the old one.
+    """
+    if not empty:
+        return assigned
+    stay = F.broadcast(assigned.groupBy("cluster").agg(F.min("meter_id").alias("meter_id")).select("meter_id"))  # k rows
+    movers = assigned.join(stay, "meter_id", "left_anti").orderBy("meter_id").limit(len(empty)).collect()
+    cluster = F.col("cluster")
+    for j, r in zip(empty, movers):
+        cluster = F.when(F.col("meter_id") == r["meter_id"], j).otherwise(cluster)
+    return assigned.withColumn("cluster", cluster)

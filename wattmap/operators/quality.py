@@ -35,6 +35,16 @@ def overlapping_status_ranges(status: DataFrame) -> DataFrame:
         F.col("valid_from").alias("s"),
         F.coalesce(F.col("valid_to"), F.lit(OPEN_END)).alias("e"),
     )
+    forward, backward = rows.filter("s <= e"), rows.filter("s > e").withColumnsRenamed({"s": "s2", "e": "e2"})
+    # A range that ends before it starts overlaps just the ranges that hold both of its dates.
+    around = (
+        forward.groupBy("meter_id", "s", "e").agg(F.count(F.lit(1)).alias("_n"))
+        .join(backward.groupBy("meter_id", "s2", "e2").agg(F.count(F.lit(1)).alias("_m")), "meter_id")
+        .filter("s <= e2 AND s2 <= e")
+        .groupBy("meter_id").agg(F.sum(F.col("_n") * F.col("_m")).alias("_around"))
+    )
+    n_backward = backward.groupBy("meter_id").agg(F.count(F.lit(1)).alias("_backward"))
+    rows = forward
     starts = rows.groupBy("meter_id", F.col("s").alias("d")).agg(F.count(F.lit(1)).alias("starts"))
     ends = rows.groupBy("meter_id", F.col("e").alias("d")).agg(F.count(F.lit(1)).alias("ends"))
     ev = starts.join(ends, ["meter_id", "d"], "full").fillna(0, ["starts", "ends"])
@@ -43,12 +53,14 @@ def overlapping_status_ranges(status: DataFrame) -> DataFrame:
     )
     ev = ev.withColumn("_ends_before", F.coalesce(before, F.lit(0)))
     per_meter = ev.groupBy("meter_id").agg(
-        F.sum("starts").alias("n_rows"),
+        F.sum("starts").alias("_forward"),
         F.sum(F.col("starts") * F.col("_ends_before")).alias("_disjoint"),
     )
-    overlaps = F.col("n_rows") * (F.col("n_rows") - 1) / 2 - F.col("_disjoint")
+    per_meter = per_meter.join(n_backward, "meter_id", "left").join(around, "meter_id", "left").fillna(0)
+    n_rows = F.col("_forward") + F.col("_backward")
+    overlaps = F.col("_forward") * (F.col("_forward") - 1) / 2 - F.col("_disjoint") + F.col("_around")
     return per_meter.select(
-        "meter_id", F.col("n_rows").cast("bigint"), overlaps.cast("bigint").alias("overlaps")
+        "meter_id", n_rows.cast("bigint").alias("n_rows"), overlaps.cast("bigint").alias("overlaps")
     ).filter(F.col("overlaps") > 0)
 
 

@@ -45,7 +45,8 @@ def solar_eligible(status: DataFrame, window: Window) -> DataFrame:
     lo = F.greatest(F.trunc("valid_from", "MM"), first)
     hi = F.least(F.trunc("valid_to", "MM"), last)
     return (
-        rows.select(F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("the_month"), "meter_id")
+        rows.filter(lo <= hi)  # a range may end before it starts
+        .select(F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("the_month"), "meter_id")
         .distinct()
     )
 
@@ -58,6 +59,7 @@ def first_solar_month(status: DataFrame, since: dt.date, until_month: dt.date) -
     s, u = F.lit(since.replace(day=1)), F.lit(until_month.replace(day=1))
     rows = status.filter(_admits_solar()).filter(
         (F.trunc("valid_to", "MM") >= s) & (F.trunc("valid_from", "MM") <= u)
+        & (F.trunc("valid_from", "MM") <= F.trunc("valid_to", "MM"))
     )
     return rows.groupBy("meter_id").agg(
         F.min(F.greatest(F.trunc("valid_from", "MM"), s)).alias("first_month")
@@ -141,7 +143,8 @@ def eligible_time_of_day_export(readings: DataFrame, status: DataFrame, window:
         .groupBy(
             month_start("read_at").alias("the_month"),
             "meter_id",
-            F.date_format("read_at", "HH:mm").alias("slot"),
+            # Not date_format, which moves times that the session's zone skips in spring.
+            F.format_string("%02d:%02d", F.hour("read_at"), F.minute("read_at")).alias("slot"),
         )
         .agg(F.sum("export_wh").alias("export_wh"))
     )

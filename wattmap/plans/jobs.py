@@ -420,17 +420,28 @@ def lga_consumption_by_monthly_class(spark, data_dir, from_date=None, to_date=No
     ``nmi_count`` counts pairs. Compare with ``lga_consumption_report``, which
     applies the meter's latest tariff to every month.
     """
-    t, w = _setup(spark, data_dir, from_date, to_date)
+    return _consumption_by_monthly_class(spark, data_dir, LGA, from_date, to_date)
+
+
+def postcode_consumption_by_monthly_class(spark, data_dir, from_date=None, to_date=None) -> DataFrame:
+    """Postal area twin of :func:`lga_consumption_by_monthly_class`."""
+    return _consumption_by_monthly_class(spark, data_dir, POSTCODE, from_date, to_date)
+
+
+def _located(t: Tables, layer: Layer) -> DataFrame:
+    """(meter_id, area) per current location and feature that contains it."""
     current = locations.current_locations(t.meter_locations)
-    placed = points_within(current, features(t.lga_boundaries, LGA), LGA.label)
-    areas = current.join(placed, ["lon", "lat"]).filter(F.col(LGA.label).isNotNull()).select(
-        "meter_id", LGA.label
-    )
-    kwh = billing.meter_month_kwh(t.billing_lines, w)
+    placed = points_within(current, features(getattr(t, layer.table), layer), layer.label)
+    return current.join(placed, ["lon", "lat"]).filter(F.col(layer.label).isNotNull()).select("meter_id", layer.label)
+
+
+def _consumption_by_monthly_class(spark, data_dir, layer: Layer, from_date, to_date) -> DataFrame:
+    t, w = _setup(spark, data_dir, from_date, to_date)
     return (
-        kwh.join(_monthly_classes(t, w), ["meter_id", "the_month"])
-        .join(areas, "meter_id")
-        .groupBy("the_month", LGA.label, "customer_class")
+        billing.meter_month_kwh(t.billing_lines, w)
+        .join(_monthly_classes(t, w), ["meter_id", "the_month"])
+        .join(_located(t, layer), "meter_id")
+        .groupBy("the_month", layer.label, "customer_class")
         .agg(
             F.coalesce(F.sum("kwh").cast("decimal(38,3)"), F.lit(0).cast("decimal(38,3)")).alias("kwh"),
             F.count(F.lit(1)).alias("nmi_count"),
@@ -438,6 +449,21 @@ def lga_consumption_by_monthly_class(spark, data_dir, from_date=None, to_date=No
     )
 
 
+def lga_unbilled_exporters(spark, data_dir, from_date=None, to_date=None) -> DataFrame:
+    """Exporting meters located in an LGA but without a billable line in the window.
+
+    The solar report counts only billed meters, so it loses these. One row per
+    month, LGA and meter with the meter's whole export.
+    """
+    t, w = _setup(spark, data_dir, from_date, to_date)
+    billed = billing.latest_tariff(t.billing_lines, w).select("meter_id")
+    export = solar.meter_month_export(t.interval_readings, t.meter_status, w)
+    return (
+        export.join(billed, "meter_id", "left_anti").join(_located(t, LGA).distinct(), "meter_id")
+        .select("the_month", LGA.label, "meter_id", "solar_kwh_export")
+    )
+
+
 def lga_solar_export_share(spark, data_dir, from_date=None, to_date=None) -> DataFrame:
     """Exported kWh as a share of billed consumption per LGA and month.
 

@@ -32,14 +32,14 @@ from pyspark.sql.types import (
 from wattmap import schemas
 from wattmap.functions import month_start
 from wattmap.operators import billing, solar
-from wattmap.operators.billing import utc_date
 from wattmap.periods import Window
 from wattmap.plans import reports
 from wattmap.plans.layers import LGA, POSTCODE, Layer, features
 from wattmap.plans.standing import meter_area_map, standing_data
-from wattmap.session import job_dir, materialize, run_dir
+from wattmap.session import job_dir, materialize, scratch_dir
 from wattmap.sinks.commits import CommitLog
 from wattmap.sinks.csv_report import write_named_csv
+from wattmap.sources.arrivals import arrivals, fingerprint
 from wattmap.sources.tables import Tables
 
 
@@ -108,14 +108,14 @@ def report_run(spark, data_dir, layer: Layer, from_date=None, to_date=None, pool
     w = Window.of(from_date, to_date)  # refuses from >= to before anything is read
     t = Tables(spark, data_dir)
     out_dir = out_dir or job_dir(spark, f"{layer.name}_report_run", data_dir)
-    scratch = run_dir(spark, f"{layer.name}_report_run")
-    standing, kwh, export = _shared_facts(spark, t, w, scratch)
-    areas = materialize(
-        meter_area_map(standing, features(getattr(t, layer.table), layer), layer.label),
-        f"{scratch}/meter_areas",
-    )
-    cons, sol = _layer_reports(kwh, export, areas, layer, pool)
-    return _write_layer(spark, out_dir, layer, w, cons, sol, pool)
+    with scratch_dir(spark, f"{layer.name}_report_run") as scratch:
+        standing, kwh, export = _shared_facts(spark, t, w, scratch)
+        areas = materialize(
+            meter_area_map(standing, features(getattr(t, layer.table), layer), layer.label),
+            f"{scratch}/meter_areas",
+        )
+        cons, sol = _layer_reports(kwh, export, areas, layer, pool)
+        return _write_layer(spark, out_dir, layer, w, cons, sol, pool)
 
 
 def lga_report_run(spark, data_dir, from_date=None, to_date=None, pool=False, out_dir=None):
@@ -133,26 +133,26 @@ def all_reports_run(spark, data_dir, from_date=None, to_date=None, pool=False, o
     w = Window.of(from_date, to_date)
     t = Tables(spark, data_dir)
     out_dir = out_dir or job_dir(spark, "all_reports_run", data_dir)
-    scratch = run_dir(spark, "all_reports_run")
-    standing, kwh, export = _shared_facts(spark, t, w, scratch)
     out = None
-    for layer in (LGA, POSTCODE):
-        areas = materialize(
-            meter_area_map(standing, features(getattr(t, layer.table), layer), layer.label),
-            f"{scratch}/meter_areas_{layer.name}",
-        )
-        cons, sol = _layer_reports(kwh, export, areas, layer, pool)
-        rows = _write_layer(spark, out_dir, layer, w, cons, sol, pool)
-        rows = rows.select(
-            F.lit(layer.name).alias("layer"),
-            "report",
-            "the_month",
-            F.col(layer.label).alias("area"),
-            "customer_class",
-            "energy_kwh",
-            "nmi_count",
-        )
-        out = rows if out is None else out.unionByName(rows)
+    with scratch_dir(spark, "all_reports_run") as scratch:
+        standing, kwh, export = _shared_facts(spark, t, w, scratch)
+        for layer in (LGA, POSTCODE):
+            areas = materialize(
+                meter_area_map(standing, features(getattr(t, layer.table), layer), layer.label),
+                f"{scratch}/meter_areas_{layer.name}",
+            )
+            cons, sol = _layer_reports(kwh, export, areas, layer, pool)
+            rows = _write_layer(spark, out_dir, layer, w, cons, sol, pool)
+            rows = rows.select(
+                F.lit(layer.name).alias("layer"),
+                "report",
+                "the_month",
+                F.col(layer.label).alias("area"),
+                "customer_class",
+                "energy_kwh",
+                "nmi_count",
+            )
+            out = rows if out is None else out.unionByName(rows)
     return out
 
 
@@ -172,7 +172,10 @@ def monthly_backfill_reports(spark, data_dir, from_date=None, to_date=None, pool
     """
     w = Window.of(from_date, to_date)
     t = Tables(spark, data_dir)
-    log = CommitLog(spark, out_dir or job_dir(spark, "monthly_backfill_reports", data_dir, w, pool))
+    inputs = (t.billing_lines, t.tariff_classes, t.meter_locations, t.lga_boundaries, t.meter_status, t.interval_readings)
+    log = CommitLog(
+        spark, out_dir or job_dir(spark, "monthly_backfill_reports", data_dir, w, pool, fingerprint(*inputs))
+    )
     areas = log.read("meter_areas")
     if areas is None:
         standing = standing_data(t.billing_lines, t.tariff_classes, t.meter_locations, w)
@@ -219,52 +222,30 @@ _MMK_SCHEMA = StructType(
 
 
 def incremental_meter_month_kwh(spark, data_dir, from_date=None, to_date=None, out_dir=None):
-    """Keep meter-month consumption current as billing lines arrive in daily batches.
-
-    A batch is the set of lines created on one UTC date. Each run takes the
-    batches not yet recorded, finds the billed months their lines touch and
-    recomputes only those months from all lines received so far; a late line
-    therefore changes its own month. Month results are committed before the
-    batches are recorded, so a restart redoes an unfinished run and reaches
-    the same table.
+    """Keep meter-month consumption current as files of billing lines arrive.
+
+    Each run takes the files not yet recorded, finds the billed months their
+    lines touch and recomputes only those months from all lines received so
+    far; a late line therefore changes its own month. Results and record are
+    committed together, so a restart redoes an unfinished run.
     """
     w = Window.of(from_date, to_date)
-    lines = Tables(spark, data_dir).billing_lines.withColumn("_batch", utc_date("created_at"))
+    lines = Tables(spark, data_dir).billing_lines
     log = CommitLog(spark, out_dir or job_dir(spark, "incremental_meter_month_kwh", data_dir, w))
-    done = {k[len("batch-"):] for k in log.commits() if k.startswith("batch-")}
-    done_dates = [dt.date.fromisoformat(d) for d in done]
-    pending = lines.filter(~F.col("_batch").isin(done_dates)) if done_dates else lines
-    # The touched months and new batch dates are bounded by the calendar, not by the data.
-    touched = [
-        r[0]
-        for r in billing.consumption_lines(pending, w)
-        .select(month_start("end_date"))
-        .distinct()
-        .collect()
-    ]
-    new_batches = [r[0] for r in pending.select("_batch").distinct().collect()]
-    if touched:
-        # One job recomputes every touched month from all lines received so
-        # far and lands them as one month-partitioned version; each month key
-        # is then committed to it.
-        rows = billing.meter_month_kwh(lines.drop("_batch"), w).filter(F.col("the_month").isin(touched))
-        version = log.new_version()
-        rows.write.mode("errorifexists").partitionBy("the_month").parquet(log.data_path(version))
-        log.commit([f"month-{m.isoformat()}" for m in touched], version)
-    log.commit([f"batch-{b.isoformat()}" for b in new_batches], log.new_version())
-    by_version: dict[str, list[dt.date]] = {}
-    for k, v in log.commits().items():
-        if k.startswith("month-"):
-            by_version.setdefault(v, []).append(dt.date.fromisoformat(k[len("month-"):]))
-    out = None
-    for v, months in by_version.items():
-        part = (
-            spark.read.schema(_MMK_SCHEMA).parquet(log.data_path(v))
-            .filter(F.col("the_month").isin(months))
-            .select("the_month", "meter_id", "kwh")
-        )
-        out = part if out is None else out.unionByName(part)
-    return out if out is not None else spark.createDataFrame([], _MMK_SCHEMA)
+    new = arrivals(log, lines)
+    if new.files:
+        # The touched months are bounded by the window, not by the data.
+        touched = w.months() if new.restart else [
+            r[0] for r in billing.consumption_lines(new.rows, w).select(month_start("end_date")).distinct().collect()
+        ]
+        commits = {"files": new.files}
+        if touched:
+            received = lines.where(F.col("end_date").between(F.lit(min(touched)), F.last_day(F.lit(max(touched)))))
+            rows = billing.meter_month_kwh(received, w).where(F.col("the_month").isin(touched))
+            commits |= dict.fromkeys([f"month-{m.isoformat()}" for m in touched], log.store(rows, ["the_month"]))
+        log.commit_all(commits)
+    out = _newest_partitions(log, "month", "the_month", _MMK_SCHEMA)
+    return out.select("the_month", "meter_id", "kwh")
 
 
 def _newest_version(rows: DataFrame) -> DataFrame:
@@ -277,47 +258,43 @@ def _newest_version(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(best).select(*keys, "_v.export_wh", "_v.import_wh", "_v.quality", "_v.loaded_at")
 
 
+# Day under which readings without a time are stored.
+_NO_DAY = dt.date(1900, 1, 1)
+
+
 def readings_upsert(spark, data_dir, out_dir=None) -> DataFrame:
-    """Merge readings by arrival into one current version per meter element and interval.
-
-    Arrival batches are the UTC dates of ``loaded_at``. Each run merges the
-    batches not yet recorded into the read dates they touch: for those days
-    the current rows and the new rows are reduced to the newest version per
-    key and committed as the new version of each day. The merge is a maximum,
-    so merging a batch twice or restarting after a stop leaves the table
-    unchanged.
+    """Merge arriving readings into one current version per meter element and interval.
+
+    Each run merges the files not yet recorded into the read dates they touch:
+    the stored rows of those days and the new rows are reduced to the newest
+    version per key and committed, with the record, as the new version of each
+    day. The merge is a maximum, so merging a file twice changes nothing.
     """
-    readings = Tables(spark, data_dir).interval_readings.withColumn("_batch", utc_date("loaded_at"))
+    readings = Tables(spark, data_dir).interval_readings
     log = CommitLog(spark, out_dir or job_dir(spark, "readings_upsert", data_dir))
-    commits = log.commits()
-    done = [dt.date.fromisoformat(k[len("batch-"):]) for k in commits if k.startswith("batch-")]
-    pending = readings.filter(~F.col("_batch").isin(done)) if done else readings
-    pending = pending.drop("_batch").withColumn("read_date", F.to_date("read_at"))
-    days = [r[0] for r in pending.select("read_date").distinct().collect()]
-    arrived = readings.filter(~F.col("_batch").isin(done)) if done else readings
-    batches = [r[0] for r in arrived.select("_batch").distinct().collect()]
-    if days:
-        current = _current_table(spark, log, commits)
-        if current is not None:
-            current = current.filter(F.col("read_date").isin(days)).drop("read_date")
-            merged_in = current.unionByName(pending.drop("read_date"))
+    schema = StructType([*schemas.INTERVAL_READINGS.fields, StructField("read_date", DateType())])
+    day = F.coalesce(F.to_date("read_at"), F.lit(_NO_DAY))
+    new = arrivals(log, readings)
+    if new.files:
+        days = {r[0] for r in new.rows.select(day).distinct().collect()}
+        rows = new.rows
+        if new.restart:
+            days |= {dt.date.fromisoformat(k[len("day-"):]) for k in log.commits() if k.startswith("day-")}
         else:
-            merged_in = pending.drop("read_date")
-        merged = _newest_version(merged_in).withColumn("read_date", F.to_date("read_at"))
-        log.write(merged, [f"day-{d.isoformat()}" for d in days])
-    log.commit([f"batch-{b.isoformat()}" for b in batches], log.new_version())
-    table = _current_table(spark, log, log.commits())
-    return table.drop("read_date").select(*schemas.INTERVAL_READINGS.fieldNames())
+            stored = _newest_partitions(log, "day", "read_date", schema, days)
+            rows = stored.drop("read_date").unionByName(rows)
+        version = log.store(_newest_version(rows).withColumn("read_date", day).repartition("read_date", "meter_id", "element"), ["read_date"])
+        log.commit_all({"files": new.files} | dict.fromkeys([f"day-{d.isoformat()}" for d in days], version))
+    return _newest_partitions(log, "day", "read_date", schema).select(*schemas.INTERVAL_READINGS.fieldNames())
 
 
-def _current_table(spark, log: CommitLog, commits: dict[str, str]) -> DataFrame | None:
-    """Rows of each read date from that date's newest committed version."""
+def _newest_partitions(log: CommitLog, key: str, column: str, schema: StructType, only: set[dt.date] | None = None) -> DataFrame:
+    """Rows of every date of ``column`` from the version committed last under ``<key>-<date>``."""
     by_version: dict[str, list[dt.date]] = {}
-    for k, v in commits.items():
-        if k.startswith("day-"):
-            by_version.setdefault(v, []).append(dt.date.fromisoformat(k[len("day-"):]))
-    out = None
-    for v, days in by_version.items():
-        part = spark.read.parquet(log.data_path(v)).filter(F.col("read_date").isin(days))
-        out = part if out is None else out.unionByName(part)
+    for k, v in log.commits().items():
+        if k.startswith(f"{key}-") and (only is None or dt.date.fromisoformat(k[len(key) + 1 :]) in only):
+            by_version.setdefault(v, []).append(dt.date.fromisoformat(k[len(key) + 1 :]))
+    out = log.spark.createDataFrame([], schema)
+    for v, dates in by_version.items():
+        out = out.unionByName(log.spark.read.schema(schema).parquet(log.data_path(v)).where(F.col(column).isin(dates)))
     return out

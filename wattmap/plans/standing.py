@@ -19,8 +19,12 @@ def standing_data(
     Neither lookup is unique: a tariff listed twice or two current locations
     give the meter several rows, and the reports count each of them.
     """
-    classes = meter_class(latest_tariff(lines, window), tariff_classes)
-    return classes.join(current_locations(locations), "meter_id", "left").select(
+    return standing_rows(latest_tariff(lines, window), tariff_classes, current_locations(locations))
+
+
+def standing_rows(tariffs: DataFrame, tariff_classes: DataFrame, current: DataFrame) -> DataFrame:
+    """:func:`standing_data` from each meter's latest tariff and the current locations."""
+    return meter_class(tariffs, tariff_classes).join(current, "meter_id", "left").select(
         "meter_id", "tariff", "customer_class", "lat", "lon"
     )
 

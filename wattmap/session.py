@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,35 +30,15 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Names, sizes and modification times of the files below ``data_dir``.
-
-    Part of a job's state key, so state kept for one set of inputs is not
-    resumed against different inputs.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(data_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return "missing"
-    it = fs.listFiles(path, True)
-    entries = []
-    while it.hasNext():
-        st = it.next()
-        entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()
-
-
 def job_dir(spark: SparkSession, job: str, data_dir: str, *params) -> str:
-    """A stable folder for one job, input set, parameter set and library version.
+    """A stable folder for one job, input folder, parameter set and library version.
 
-    Reruns with the same inputs and parameters find their state (restart and
-    skip finished work); other inputs or another library version start fresh.
+    Reruns with the same parameters find their state there, also after new
+    files have arrived.
     """
     from wattmap import __version__
 
-    key = [__version__, data_dir, input_fingerprint(spark, data_dir), *map(str, params)]
-    digest = hashlib.sha1("|".join(key).encode()).hexdigest()[:16]
+    digest = hashlib.sha1("|".join([__version__, data_dir, *map(str, params)]).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/wattmap/{job}/{digest}"
 
 
@@ -65,6 +47,17 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/wattmap/_runs/{job}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_dir(spark: SparkSession, job: str) -> Iterator[str]:
+    """A fresh folder for intermediates, removed when the block ends."""
+    path = run_dir(spark, job)
+    try:
+        yield path
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
 

@@ -1,8 +1,8 @@
-"""Append-only versioned outputs with commit markers.
+"""Append-only versioned outputs with commit manifests.
 
-Every write goes to a fresh version folder; only after it succeeds is an
-empty marker ``_commits/<key>@<version>`` created. Readers take the newest
-committed version of each key, so:
+Every write goes to a fresh version folder; only after it succeeds is a
+manifest ``_commits/<number>`` written that names the current version of every
+key. Readers take the newest manifest, so:
 
 * a rerun replaces a key's contents (the new version wins) without ever
   deleting earlier files;
@@ -10,12 +10,13 @@ committed version of each key, so:
   and the restart writes it again;
 * restart logic asks ``is_committed(key)`` to skip finished work.
 
-Folders and markers go through the Hadoop file system API, so the same code
+Each log has one writer at a time. Folders and manifests go through the Hadoop file system API, so the same code
 works on a local disk, HDFS or an object store.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -42,31 +43,44 @@ class CommitLog:
 
     def commits(self) -> dict[str, str]:
         """Newest committed version per key."""
-        out: dict[str, str] = {}
-        for st in self._fs.listStatus(self._Path(f"{self.root}/_commits")):
-            name = st.getPath().getName()
-            key, _, version = name.rpartition("@")
-            if key and (key not in out or version > out[key]):
-                out[key] = version
-        return out
+        names = [st.getPath().getName() for st in self._fs.listStatus(self._Path(f"{self.root}/_commits"))]
+        names = [n for n in names if not n.startswith("_")]
+        if not names:
+            return {}
+        file = self._fs.open(self._Path(f"{self.root}/_commits/{max(names)}"))
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8"))
+        finally:
+            file.close()
 
     def is_committed(self, key: str) -> bool:
         return key in self.commits()
 
     def commit(self, keys, version: str) -> None:
-        for key in [keys] if isinstance(keys, str) else keys:
-            self._fs.create(self._Path(f"{self.root}/_commits/{key}@{version}")).close()
+        """Make ``version`` the current one of every key, all at once."""
+        self.commit_all(dict.fromkeys([keys] if isinstance(keys, str) else keys, version))
+
+    def commit_all(self, versions: dict[str, str]) -> None:
+        """Like :meth:`commit`, with a version for each key."""
+        name = self.new_version()
+        part = self._Path(f"{self.root}/_commits/_{name}")
+        file = self._fs.create(part)
+        file.write(json.dumps(self.commits() | versions).encode())
+        file.close()
+        self._fs.rename(part, self._Path(f"{self.root}/_commits/{name}"))
 
     def write(self, df: DataFrame, keys, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version and commit it for ``keys``; returns the version."""
-        version = self.new_version()
-        w = df.write.mode("errorifexists")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(self.data_path(version))
+        version = self.store(df, partition_by)
         self.commit(keys, version)
         return version
 
+    def store(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as a new version that nobody reads until it is committed."""
+        version = self.new_version()
+        df.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(self.data_path(version))
+        return version
+
     def read(self, key: str, schema=None) -> DataFrame | None:
         """The newest committed version of ``key``, or None if there is none."""
         version = self.commits().get(key)

@@ -28,7 +28,7 @@ def write_named_csv(df: DataFrame, out_dir: str, file_name: str, order_by: list[
         df.select(*cols)
         .repartition(1)
         .sortWithinPartitions(*order_by)
-        .write.option("header", True)
+        .write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(staging)
     )
     staging_path = Path(staging)

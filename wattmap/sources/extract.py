@@ -1,150 +1,77 @@
-"""Date-parameterised source queries: the four operational extracts.
+"""Land what the reports need from the operational systems, and report from it.
 
-The report needs five extracts from four systems, here named by role:
-
-* billing:  meter-month kWh and each meter's newest tariff lines
-* tariff:   the tariff-to-class lookup
-* location: current meter coordinates
-* metering: exported Wh of solar-eligible meters per month
-
-Each is SQL text with ``:from_date`` and ``:to_date`` parameters. Against
-catalog or Parquet tables they run through ``spark.sql`` with bound
-parameters; against a live database ``jdbc_extract`` pushes the same text to
-it through Spark's JDBC reader, split into one partition per month.
+The inputs live in four systems: billing, the tariff lookup, meter locations
+and metering. A reader gives each table by name, from Parquet files or from a
+database over JDBC; the same operators as in the reports reduce them, so that
+only meter-months and lookups are landed. Filters on dates and codes reach
+either source.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmap.operators import billing, locations, solar
 from wattmap.periods import Window
+from wattmap.plans import reports
+from wattmap.plans.layers import Layer, features
+from wattmap.plans.standing import meter_area_map, standing_rows
 from wattmap.session import job_dir
 from wattmap.sinks.commits import CommitLog
 from wattmap.sources.tables import read_table
 
-# role -> query name -> SQL; tables are referenced as {billing_lines} etc.
-SOURCE_QUERIES: dict[str, dict[str, str]] = {
-    "billing": {
-        "meter_month_kwh": """
-            SELECT trunc(end_date, 'MM') AS the_month, meter_id, sum(volume) AS kwh
-            FROM {billing_lines}
-            WHERE end_date BETWEEN :from_date AND :to_date
-              AND category_id = '100' AND units = 'KWH' AND reversal_id IS NULL
-              AND time_block NOT IN ('PFI', 'GOP', 'GPK')
-            GROUP BY trunc(end_date, 'MM'), meter_id""",
-        "meter_tariff": """
-            SELECT meter_id,
-                   max(struct(end_date, regexp_substr(tariff_block, '^[a-zA-Z0-9]+'))).col2 AS tariff
-            FROM {billing_lines}
-            WHERE end_date BETWEEN :from_date AND :to_date
-              AND category_id = '100' AND units = 'KWH' AND reversal_id IS NULL
-            GROUP BY meter_id""",
-    },
-    "tariff": {
-        "tariff_classes": "SELECT tariff, customer_class FROM {tariff_classes}",
-    },
-    "location": {
-        "current_locations": """
-            SELECT DISTINCT meter_id, lat, lon FROM {meter_locations}
-            WHERE expires_on = DATE '9999-12-31' AND current_flag = 'Y'""",
-    },
-    "metering": {
-        "solar_export": """
-            WITH eligible AS (
-              SELECT DISTINCT meter_id FROM {meter_status}
-              WHERE supply_connected = 'TRUE' AND solar_installed = 'Yes'
-                AND valid_to >= :from_date AND valid_from <= :to_date)
-            SELECT trunc(to_date(read_at), 'MM') AS the_month, meter_id, sum(export_wh) AS export_wh
-            FROM {interval_readings}
-            WHERE read_at >= CAST(:from_date AS TIMESTAMP_NTZ)
-              AND read_at < CAST(date_add(:to_date, 1) AS TIMESTAMP_NTZ)
-              AND export_wh > 0
-              AND meter_id IN (SELECT meter_id FROM eligible)
-            GROUP BY trunc(to_date(read_at), 'MM'), meter_id""",
-    },
-}
-
-TABLES_USED = ["billing_lines", "tariff_classes", "meter_locations", "meter_status", "interval_readings"]
-
-
-def run_source_query(spark: SparkSession, sql: str, tables: dict[str, DataFrame], start, end) -> DataFrame:
-    """Run one source query over DataFrames with the dates bound as parameters."""
-    return spark.sql(sql, args={"from_date": start, "to_date": end}, **tables)
-
-
-def database_source_extract(spark, data_dir, from_date=None, to_date=None, out_dir=None) -> DataFrame:
-    """Run every source query for each reporting month and land the results.
-
-    Queries run one calendar month at a time, as the source systems expect;
-    the months of one query land together as one committed table. Output:
-    one row per landed table with its role, name and row count.
-    """
-    w = Window.of(from_date, to_date)
-    tables = {t: read_table(spark, data_dir, t) for t in TABLES_USED}
-    log = CommitLog(spark, out_dir or job_dir(spark, "database_source_extract", data_dir, w))
-    rows = []
-    for role, qs in SOURCE_QUERIES.items():
-        for name, sql in qs.items():
-            if "the_month" in sql:
-                parts = [
-                    run_source_query(spark, sql, tables, m, _last_day(m)) for m in w.months()
-                ]
-                df = parts[0]
-                for p in parts[1:]:
-                    df = df.unionByName(p)
-            else:
-                df = run_source_query(spark, sql, tables, w.from_date, w.to_date)
-            log.write(df, f"{role}.{name}")
-            landed = log.read(f"{role}.{name}")
-            rows.append(
-                landed.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
-                    F.lit(role).alias("source"), F.lit(name).alias("query"), "rows"
-                )
-            )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+Reader = Callable[[str], DataFrame]
+
 
+def jdbc_reader(spark: SparkSession, urls: dict[str, str], properties: dict[str, str] | None = None) -> Reader:
+    """Read tables from databases; ``urls`` names the database of each table."""
+    return lambda table: spark.read.jdbc(urls[table], table, properties=properties or {})
 
-def _last_day(m: dt.date) -> dt.date:
-    return (m.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
 
+def extracts(read: Reader, window: Window) -> dict[str, DataFrame]:
+    """The reduced inputs of the area reports, by name."""
+    lines = read("billing_lines")
+    return {
+        "meter_month_kwh": billing.meter_month_kwh(lines, window),
+        "latest_tariff": billing.latest_tariff(lines, window),
+        "tariff_classes": read("tariff_classes"),
+        "current_locations": locations.current_locations(read("meter_locations")),
+        "meter_month_export": solar.meter_month_export(read("interval_readings"), read("meter_status"), window),
+    }
 
-def jdbc_extract(
-    spark: SparkSession,
-    url: str,
-    sql: str,
-    window: Window,
-    properties: dict | None = None,
-    monthly: bool = True,
+
+def land_extracts(log: CommitLog, read: Reader, window: Window) -> dict[str, DataFrame]:
+    """Store every extract, commit all of them at once, and read them back."""
+    versions = {name: log.store(rows) for name, rows in extracts(read, window).items()}
+    log.commit_all(versions)
+    return {name: log.read(name) for name in versions}
+
+
+def area_reports(landed: dict[str, DataFrame], boundaries: DataFrame, layer: Layer) -> tuple[DataFrame, DataFrame]:
+    """Consumption and solar report of one layer from landed extracts."""
+    standing = standing_rows(landed["latest_tariff"], landed["tariff_classes"], landed["current_locations"])
+    areas = meter_area_map(standing, features(boundaries, layer), layer.label)
+    return (
+        reports.area_consumption(landed["meter_month_kwh"], areas, layer.label),
+        reports.area_solar(landed["meter_month_export"], areas, layer.label),
+    )
+
+
+def database_source_extract(
+    spark: SparkSession, data_dir: str, from_date=None, to_date=None, out_dir: str | None = None, read: Reader | None = None
 ) -> DataFrame:
-    """Push a source query to a database over JDBC.
+    """Land the extracts of a reporting window; one row per extract with its row count.
 
-    ``sql`` references its tables by their database names and uses
-    ``:from_date`` / ``:to_date``. With ``monthly`` the query runs once per
-    reporting month and each month becomes its own Spark partition, so the
-    database sees the month-sized statements it was tuned for and Spark reads
-    them in parallel.
+    Reads the folder's Parquet tables unless another reader is given.
     """
-    months = window.months() if monthly else [window.from_date]
-
-    def bind(start: dt.date, end: dt.date) -> str:
-        return sql.replace(":from_date", f"DATE '{start.isoformat()}'").replace(
-            ":to_date", f"DATE '{end.isoformat()}'"
-        )
-
-    props = dict(properties or {})
-    parts = []
-    for m in months:
-        start, end = (m, _last_day(m)) if monthly else (window.from_date, window.to_date)
-        parts.append(
-            spark.read.format("jdbc").options(url=url, query=bind(start, end), **props).load()
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    w = Window.of(from_date, to_date)
+    log = CommitLog(spark, out_dir or job_dir(spark, "database_source_extract", data_dir, w))
+    landed = land_extracts(log, read or (lambda table: read_table(spark, data_dir, table)), w)
+    counts = [rows.agg(F.lit(name).alias("extract"), F.count("*").alias("rows")) for name, rows in landed.items()]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
     return out

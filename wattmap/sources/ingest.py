@@ -36,14 +36,20 @@ def land(
     out_dir: str,
     partition_by: list[str] | None = None,
     schema=None,
+    spread_by: list[str] | None = None,
 ) -> DataFrame:
-    """Split ``df`` by ``checks``, commit table and quarantine, return the table."""
+    """Split ``df`` by ``checks``, commit table and quarantine, return the table.
+
+    ``spread_by`` deals the valid rows out in ranges of these columns, so that
+    a partition gets few files and a large one several tasks.
+    """
     tagged = df.withColumn("_reason", _reason(checks))
     valid = tagged.filter(F.col("_reason").isNull()).drop("_reason")
     bad = tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     log = CommitLog(spark, out_dir)
-    log.write(bad, "quarantine")
-    log.write(valid, "table", partition_by)
+    if spread_by:
+        valid = valid.repartitionByRange(*spread_by)
+    log.commit_all({"quarantine": log.store(bad), "table": log.store(valid, partition_by)})
     return log.read("table", schema)
 
 
@@ -62,15 +68,18 @@ def ingest_billing_lines(spark, data_dir, out_dir=None) -> DataFrame:
         (F.col("end_date").isNotNull(), "missing_end_date"),
         (F.col("start_date").isNull() | (F.col("start_date") <= F.col("end_date")), "start_after_end"),
     ]
-    out = land(spark, lines, checks, _out(spark, "ingest_billing_lines", data_dir, out_dir), ["the_month"])
+    out = land(
+        spark, lines, checks, _out(spark, "ingest_billing_lines", data_dir, out_dir), ["the_month"],
+        spread_by=["the_month", "meter_id", "line_id"],
+    )
     return out.select(*schemas.BILLING_LINES.fieldNames(), "the_month")
 
 
 def ingest_interval_readings(spark, data_dir, out_dir=None) -> DataFrame:
     """Land readings partitioned by local read date; keyless or negative readings quarantined.
 
-    Rows are range-partitioned on (read_date, meter_id) before the write, so a
-    busy day is spread over several tasks while each day still gets few files.
+    A busy day, and a single site's day, is spread over several tasks while
+    each day still gets few files.
     """
     r = read_table(spark, data_dir, "interval_readings").withColumn(
         "read_date", F.to_date("read_at")
@@ -82,8 +91,10 @@ def ingest_interval_readings(spark, data_dir, out_dir=None) -> DataFrame:
         (F.col("export_wh").isNull() | (F.col("export_wh") >= 0), "negative_export"),
         (F.col("import_wh").isNull() | (F.col("import_wh") >= 0), "negative_import"),
     ]
-    r = r.repartitionByRange("read_date", "meter_id")
-    out = land(spark, r, checks, _out(spark, "ingest_interval_readings", data_dir, out_dir), ["read_date"])
+    out = land(
+        spark, r, checks, _out(spark, "ingest_interval_readings", data_dir, out_dir), ["read_date"],
+        spread_by=["read_date", "meter_id", "element", "read_at"],
+    )
     return out.select(*schemas.INTERVAL_READINGS.fieldNames(), "read_date")
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from wattmap.functions import month_start, wall_time_epoch_micros, wh_to_kwh
 from wattmap.operators import billing, solar
+from wattmap.operators.billing import utc_date
 from wattmap.periods import Window
 from wattmap.plans import reports
 from wattmap.sinks.commits import CommitLog
@@ -135,28 +136,33 @@ def late_readings_stream(spark: SparkSession, readings: DataFrame, out_dir: str)
     )
 
 
-def distinct_readings_stream(
-    spark: SparkSession, readings: DataFrame, out_dir: str, delay: str = "1 day"
-) -> DataFrame:
+def distinct_readings_stream(spark: SparkSession, readings: DataFrame, out_dir: str) -> DataFrame:
     """Emit each reading once: exact repeats (all seven columns equal) are dropped.
 
-    Repeats of a row share its ``loaded_at``, so a watermark on ``loaded_at``
-    bounds the de-duplication state: once the stream has moved ``delay`` past
-    a load time, no repeat of those rows can still arrive. The Parquet file
-    sink commits each batch exactly once, so a restart emits no row twice.
+    Repeats of a row share its ``loaded_at``, so a micro-batch is compared only
+    with the rows emitted before for the load dates it holds, however late it
+    arrives. Batches are committed by their id: one that runs again after a
+    stop replaces its own rows.
     """
-    cols = readings.columns
-    out = readings.withWatermark("loaded_at", delay).dropDuplicates(cols)
-    q = (
-        out.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{out_dir}/rows")
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return spark.read.schema(readings.schema).parquet(f"{out_dir}/rows").select(*cols)
+    cols, log = readings.columns, CommitLog(spark, out_dir)
+    load_date = F.coalesce(utc_date("loaded_at"), F.lit("1900-01-01").cast("date"))  # stands for no load time
+
+    def emitted(but: str = "") -> DataFrame | None:
+        paths = [log.data_path(v) for k, v in log.commits().items() if k != but]
+        return spark.read.parquet(*paths) if paths else None
+
+    def on_batch(df: DataFrame, batch_id: int):
+        key = f"batch-{batch_id:012d}"
+        rows, before = df.distinct().withColumn("load_date", load_date), emitted(key)
+        if before is not None:
+            dates = [r[0] for r in df.select(load_date).distinct().collect()]
+            rows = rows.subtract(before.filter(F.col("load_date").isin(dates)).select(*rows.columns))
+        # Files that hold few load dates each are skipped by the filter above.
+        log.write(rows.repartitionByRange("load_date", "meter_id").sortWithinPartitions("load_date"), key)
+
+    _run(readings, out_dir, on_batch, "append")
+    out = emitted()
+    return spark.createDataFrame([], readings.schema) if out is None else out.select(*cols)
 
 
 def lga_solar_report_stream(
