@@ -36,6 +36,21 @@ def in_months(lines: DataFrame, window: Window) -> DataFrame:
     )
 
 
+def lines_known_at(lines: DataFrame, at: Column) -> DataFrame:
+    """``lines`` as they stood at a time: later ones are gone, and so are references to them.
+
+    A line reversed later was not yet part of a reversal. Only the ids of later
+    lines and the lines with a reference meet in the join.
+    """
+    later = lines.filter(F.col("created_at") > at).select(F.col("line_id").alias("_later")).distinct()
+    known = lines.filter(F.col("created_at") <= at)
+    referring = known.filter(F.col("reversal_id").isNotNull())
+    referring = referring.join(later, referring["reversal_id"] == later["_later"], "left").withColumn(
+        "reversal_id", F.when(F.col("_later").isNull(), F.col("reversal_id"))
+    )
+    return known.filter(F.col("reversal_id").isNull()).unionByName(referring.drop("_later"))
+
+
 def is_usage(category: str = USAGE_CATEGORY, units: str = ENERGY_UNITS) -> Column:
     return (F.col("category_id") == category) & (F.col("units") == units)
 

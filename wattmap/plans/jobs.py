@@ -476,3 +476,38 @@ def lga_solar_export_share(spark, data_dir, from_date=None, to_date=None) -> Dat
         F.col("export_kwh").cast("double") / F.col("consumption_kwh").cast("double"),
     )
     return net.select("the_month", LGA.label, "consumption_kwh", "export_kwh", share.alias("export_share"))
+
+
+# When the financial year's reports are published, unless a run names another time.
+PUBLISHED_AT = "2023-07-31T00:00:00Z"
+
+
+def lga_consumption_restatement(
+    spark, data_dir, from_date=None, to_date=None, published_at: str = PUBLISHED_AT
+) -> DataFrame:
+    """The LGA consumption report as published beside the one of today.
+
+    Shows how far late lines, reversals and rebills have moved each cell. Give
+    ``published_at`` with its time zone.
+    """
+    t, w = _setup(spark, data_dir, from_date, to_date)
+    keys = ["the_month", LGA.label, "customer_class"]
+
+    def report(lines: DataFrame, side: str) -> DataFrame:
+        standing = _standing_data(lines, t.tariff_classes, t.meter_locations, w)
+        areas = _meter_area_map(standing, features(t.lga_boundaries, LGA), LGA.label)
+        return reports.area_consumption(billing.meter_month_kwh(lines, w), areas, LGA.label).select(
+            *keys, F.col("kwh").alias(f"{side}_kwh"), F.col("nmi_count").alias(f"{side}_count")
+        )
+
+    then = report(billing.lines_known_at(t.billing_lines, F.lit(published_at).cast("timestamp")), "published")
+    both = then.join(report(t.billing_lines, "current"), keys, "full").na.fill(0, ["published_count", "current_count"])
+    kwh = {side: F.coalesce(f"{side}_kwh", F.lit(0)).cast("decimal(38,3)") for side in ("published", "current")}
+    return both.select(
+        *keys,
+        kwh["published"].alias("published_kwh"),
+        kwh["current"].alias("current_kwh"),
+        (kwh["current"] - kwh["published"]).cast("decimal(38,3)").alias("change_kwh"),
+        "published_count",
+        "current_count",
+    )

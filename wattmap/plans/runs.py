@@ -58,10 +58,15 @@ def _report_schema(layer: Layer, kind: str, pooled: bool) -> StructType:
 def _layer_reports(kwh: DataFrame, export: DataFrame, areas: DataFrame, layer: Layer, pool: bool):
     cons = reports.area_consumption(kwh, areas, layer.label)
     sol = reports.area_solar(export, areas, layer.label)
-    if pool:
-        cons = reports.pool_small_cells(cons, layer.label, "kwh", ["customer_class"])
-        sol = reports.pool_small_cells(sol, layer.label, "solar_kwh_export", [])
-    return cons, sol
+    return pooled(cons, sol, layer) if pool else (cons, sol)
+
+
+def pooled(cons: DataFrame, sol: DataFrame, layer: Layer) -> tuple[DataFrame, DataFrame]:
+    """Both reports of one layer with their small cells pooled."""
+    return (
+        reports.pool_small_cells(cons, layer.label, "kwh", ["customer_class"]),
+        reports.pool_small_cells(sol, layer.label, "solar_kwh_export", []),
+    )
 
 
 def _write_layer(spark, out_dir, layer, window, cons, sol, pool) -> DataFrame:
@@ -91,7 +96,7 @@ def _write_layer(spark, out_dir, layer, window, cons, sol, pool) -> DataFrame:
     )
 
 
-def _shared_facts(spark: SparkSession, t: Tables, w: Window, scratch: str):
+def shared_facts(spark: SparkSession, t: Tables, w: Window, scratch: str):
     """Standing data and meter-month facts, computed once and materialised."""
     standing = materialize(
         standing_data(t.billing_lines, t.tariff_classes, t.meter_locations, w), f"{scratch}/standing"
@@ -109,7 +114,7 @@ def report_run(spark, data_dir, layer: Layer, from_date=None, to_date=None, pool
     t = Tables(spark, data_dir)
     out_dir = out_dir or job_dir(spark, f"{layer.name}_report_run", data_dir)
     with scratch_dir(spark, f"{layer.name}_report_run") as scratch:
-        standing, kwh, export = _shared_facts(spark, t, w, scratch)
+        standing, kwh, export = shared_facts(spark, t, w, scratch)
         areas = materialize(
             meter_area_map(standing, features(getattr(t, layer.table), layer), layer.label),
             f"{scratch}/meter_areas",
@@ -133,27 +138,35 @@ def all_reports_run(spark, data_dir, from_date=None, to_date=None, pool=False, o
     w = Window.of(from_date, to_date)
     t = Tables(spark, data_dir)
     out_dir = out_dir or job_dir(spark, "all_reports_run", data_dir)
-    out = None
+    return write_all_reports(spark, t, w, pool, out_dir)
+
+
+def write_all_reports(spark, t: Tables, w: Window, pool: bool, out_dir: str) -> DataFrame:
+    """All four report files from the tables of ``t``; returns their rows read back."""
+    out = []
     with scratch_dir(spark, "all_reports_run") as scratch:
-        standing, kwh, export = _shared_facts(spark, t, w, scratch)
+        standing, kwh, export = shared_facts(spark, t, w, scratch)
         for layer in (LGA, POSTCODE):
             areas = materialize(
                 meter_area_map(standing, features(getattr(t, layer.table), layer), layer.label),
                 f"{scratch}/meter_areas_{layer.name}",
             )
             cons, sol = _layer_reports(kwh, export, areas, layer, pool)
-            rows = _write_layer(spark, out_dir, layer, w, cons, sol, pool)
-            rows = rows.select(
-                F.lit(layer.name).alias("layer"),
-                "report",
-                "the_month",
-                F.col(layer.label).alias("area"),
-                "customer_class",
-                "energy_kwh",
-                "nmi_count",
-            )
-            out = rows if out is None else out.unionByName(rows)
-    return out
+            out.append(write_layer(spark, out_dir, layer, w, cons, sol, pool))
+    return out[0].unionByName(out[1])
+
+
+def write_layer(spark, out_dir, layer: Layer, w: Window, cons, sol, pool: bool) -> DataFrame:
+    """Both files of one layer; returns their rows under column names that all layers share."""
+    return _write_layer(spark, out_dir, layer, w, cons, sol, pool).select(
+        F.lit(layer.name).alias("layer"),
+        "report",
+        "the_month",
+        F.col(layer.label).alias("area"),
+        "customer_class",
+        "energy_kwh",
+        "nmi_count",
+    )
 
 
 def _month_window(w: Window, m: dt.date) -> Window:
