@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tests.builders import D, T, line, status, tables
+from tests.builders import D, T, line, reading, status, tables
 from wattmap.operators import billing, quality
 
 
@@ -82,8 +82,6 @@ def test_boundary_validation_counts(spark):
 
 
 def test_conflicting_readings_ignore_exact_repeats(spark):
-    from tests.builders import reading
-
     at = T(2022, 7, 1, 12)
     t = tables(spark, readings=[
         reading("M1", at, 5, loaded=T(2022, 7, 2)), reading("M1", at, 5, loaded=T(2022, 7, 2)),
@@ -92,3 +90,15 @@ def test_conflicting_readings_ignore_exact_repeats(spark):
     ])
     got = rows(quality.conflicting_readings(t.interval_readings), "meter_id", "versions", "deliveries", "last_loaded")
     assert got == [("M2", 2, 3, T(2022, 7, 9))]
+
+
+def test_conflicting_readings_count_a_null_as_a_value(spark):
+    at = T(2022, 7, 1, 10)
+    t = tables(spark, readings=[
+        reading("null-and-value", at, None), reading("null-and-value", at, 5), reading("null-and-value", at, 5),
+        reading("nulls", at, None), reading("nulls", at, None),
+        reading("import", at, 5, imp=1), reading("import", at, 5, imp=2), reading("import", at, 6, imp=None),
+        reading(None, at, 1), reading(None, at, 2),
+    ])
+    got = rows(quality.conflicting_readings(t.interval_readings), "meter_id", "versions", "deliveries")
+    assert got == sorted([("null-and-value", 2, 3), ("import", 3, 3), (None, 2, 2)], key=str)

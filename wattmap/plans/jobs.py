@@ -103,8 +103,14 @@ def postcode_points_within(spark, data_dir) -> DataFrame:
 
 def meter_areas(t: Tables, w: Window, layer: Layer) -> DataFrame:
     """(meter_id, customer_class, area label) for the meters billed in ``w``."""
-    standing = _standing_data(t.billing_lines, t.tariff_classes, t.meter_locations, w)
-    return _meter_area_map(standing, features(getattr(t, layer.table), layer), layer.label)
+    return _areas_from(t.billing_lines, t, w, layer)
+
+
+def _areas_from(lines: DataFrame, t: Tables, w: Window, layer: Layer) -> DataFrame:
+    standing = _standing_data(lines, t.tariff_classes, t.meter_locations, w)
+    return _meter_area_map(
+        standing, features(getattr(t, layer.table), layer), layer.label, points=locations.current_locations(t.meter_locations)
+    )
 
 
 def meter_lga_map(spark, data_dir, from_date=None, to_date=None) -> DataFrame:
@@ -494,8 +500,7 @@ def lga_consumption_restatement(
     keys = ["the_month", LGA.label, "customer_class"]
 
     def report(lines: DataFrame, side: str) -> DataFrame:
-        standing = _standing_data(lines, t.tariff_classes, t.meter_locations, w)
-        areas = _meter_area_map(standing, features(t.lga_boundaries, LGA), LGA.label)
+        areas = _areas_from(lines, t, w, LGA)
         return reports.area_consumption(billing.meter_month_kwh(lines, w), areas, LGA.label).select(
             *keys, F.col("kwh").alias(f"{side}_kwh"), F.col("nmi_count").alias(f"{side}_count")
         )

@@ -30,7 +30,7 @@ def standing_rows(tariffs: DataFrame, tariff_classes: DataFrame, current: DataFr
 
 
 def meter_area_map(
-    standing: DataFrame, features: DataFrame, label: str, band: float = DEFAULT_BAND
+    standing: DataFrame, features: DataFrame, label: str, band: float = DEFAULT_BAND, points: DataFrame | None = None
 ) -> DataFrame:
     """(meter_id, customer_class, ``label``) per standing row and containing feature.
 
@@ -39,8 +39,12 @@ def meter_area_map(
     distinct points, so no broadcast is forced: AQE broadcasts it when the
     measured shuffle output is small, and otherwise keeps the shuffle join and
     splits a skewed partition (one point holding many meters).
+
+    ``points`` may name a cheaper source that holds all points of ``standing``,
+    such as the current locations, so that ``standing`` is computed once.
     """
-    placed = points_within(standing.select("lon", "lat"), features, label, band)
+    points = standing if points is None else points
+    placed = points_within(points.select("lon", "lat"), features, label, band)
     return standing.join(
         placed, (standing["lon"] == placed["lon"]) & (standing["lat"] == placed["lat"]), "left"
     ).select("meter_id", "customer_class", F.col(label))
