@@ -1,12 +1,14 @@
 """Score texts with a byte-level language model by logistic context mixing.
 
 A text is coded bit by bit. For every bit, predictors that know the last 0 to
-5 bytes look up how often the bit was 0 and 1 in their (hashed) context. Their
+5 bytes look up how often the bit was 0 and 1 in their context. Their
 log-odds are added up with weights chosen by a gate, and a last table refines
 the sum by how such predictions turned out. The bits of a text add up to its
 probability.
 
-Counts come from all training texts. The weights are learned online, one step
+Counts come from all training texts and are exact. Those of contexts of up to
+two bytes fit in memory, whatever the corpus; those of longer ones stay in a
+table that grows with it, dealt out by the last three bytes of context. The weights are learned online, one step
 per small batch of contexts, with the coded occurrence taken out of its own
 counts, so that a context seen once does not vouch for itself. Scoring does
 not change the model: a text's score does not depend on where or when it is scored.
@@ -14,6 +16,7 @@ not change the model: a text's score does not depend on where or when it is scor
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -22,19 +25,22 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ORDERS = 6
-SLOT_BITS = 22
+#: Contexts of fewer bytes are counted in one small table.
+_DEALT_BYTES = 3
 _LEVELS = 8
 SMOOTHING = 0.1
 FREQUENT_WORDS = 1 << 19
+FREQUENT_GRAMS = 1 << 20
 _BUCKETS = 24
 _END = b"\n"
 _LOWER = b"\1" + bytes(range(1, 65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-_MEMO_BITS = 20
 _CHUNK = 1 << 21
+_PART = 1 << 15
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -96,35 +102,56 @@ def corpus_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(count, "of string, key long, n long").groupBy("of", "key").agg(F.sum("n").alias("n"))
 
 
+Table = tuple[np.ndarray, np.ndarray]
+
+
+def _last_bytes(grams: np.ndarray, order: int) -> np.ndarray:
+    """The last byte of each gram and the ``order`` bytes before it."""
+    return grams & ((1 << 8 * (order + 1)) - 1)
+
+
+def context_table(grams: np.ndarray, n: np.ndarray, order: int) -> Table:
+    """Ascending last bytes of grams that occur ``n`` times, and how many occurrences lie before each."""
+    keys = _last_bytes(grams, order)
+    at = np.argsort(keys, kind="stable")
+    return keys[at], np.r_[0, np.cumsum(n[at])]
+
+
+def bit_counts(grams: np.ndarray, tables: list[Table]) -> np.ndarray:
+    """``[bit, value, order]``: how often a bit of the last byte had the value after the same context and bits so far."""
+    counts = np.empty((8, 2, len(tables), len(grams)))
+    for order, (keys, sums) in enumerate(tables):
+        wanted = _last_bytes(grams, order)
+        node = wanted & ~0xFF
+        before = lambda key: sums[np.searchsorted(keys, key)]
+        low, high = before(node), before(node + 256)
+        for bit in range(8):
+            half = 128 >> bit
+            middle = before(node + half)
+            counts[bit, 0, order], counts[bit, 1, order] = middle - low, high - middle
+            one = wanted & half != 0
+            low, high = np.where(one, middle, low), np.where(one, high, middle)
+            node = node + half * one
+    return counts
+
+
 @dataclass
 class Mixer:
-    """Counts by hashed context, gated weights and the refining table."""
+    """Gated weights of the predictors and the refining table."""
 
-    zeros: np.ndarray = field(default_factory=lambda: np.zeros(1 << SLOT_BITS, np.float32))
-    ones: np.ndarray = field(default_factory=lambda: np.zeros(1 << SLOT_BITS, np.float32))
     weights: np.ndarray = field(default_factory=lambda: np.full((8, 2 * _LEVELS, ORDERS), 0.3))
     refined: np.ndarray = field(default_factory=lambda: np.zeros((256, _BUCKETS)))
 
     @staticmethod
-    def slots(grams: np.ndarray, order: int, node: np.ndarray) -> np.ndarray:
-        """Where the bit after ``node`` (the byte's bits so far, after a 1) is counted for a context of ``order`` bytes."""
-        known = ((grams >> 8) & ((1 << (8 * order)) - 1)).astype(np.uint64)
-        mixed = (known * np.uint64(8) + np.uint64(order)) * _MIX
-        mixed = ((mixed ^ (mixed >> np.uint64(29))) + node.astype(np.uint64)) * _MIX
-        return (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-    def inputs(self, grams: np.ndarray, node: np.ndarray, left_out: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def inputs(counts: np.ndarray, left_out: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The predictors' log-odds, and the gate: how often the longest context, or else the next, was seen."""
-        odds, gate = np.empty((ORDERS, len(grams))), np.zeros(len(grams), np.int64)
-        for order in range(ORDERS):
-            slot = self.slots(grams, order, node)
-            zeros, ones = self.zeros[slot].astype(float), self.ones[slot].astype(float)
-            if left_out is not None:
-                zeros, ones = np.maximum(zeros - (left_out == 0), 0), np.maximum(ones - (left_out == 1), 0)
-            odds[order] = np.log((ones + 0.05) / (zeros + 0.05))
-            if order >= ORDERS - 2:
-                level = np.log2(zeros + ones + 1).astype(np.int64).clip(0, _LEVELS - 1)
-                gate = np.where(level > 0, level + _LEVELS * (order < ORDERS - 1), gate)
+        zeros, ones = counts
+        if left_out is not None:
+            zeros, ones = zeros - (left_out == 0), ones - (left_out == 1)
+        odds, gate = np.log((ones + 0.05) / (zeros + 0.05)), np.zeros(counts.shape[-1], np.int64)
+        for order in range(ORDERS - 2, ORDERS):
+            level = np.log2(zeros[order] + ones[order] + 1).astype(np.int64).clip(0, _LEVELS - 1)
+            gate = np.where(level > 0, level + _LEVELS * (order < ORDERS - 1), gate)
         return odds.clip(-12, 12), gate
 
     def mixed(self, bit: int, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
@@ -134,88 +161,103 @@ class Mixer:
     def bucket(mixed: np.ndarray) -> np.ndarray:
         return ((mixed + 12) * (_BUCKETS / 24.001)).astype(np.int64)
 
-    def bits(self, grams: np.ndarray) -> np.ndarray:
-        """Bits that the last byte of each gram takes after the bytes before it."""
+    def bits(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Bits that the last byte of each gram takes after the bytes before it, given its :func:`bit_counts`."""
         total = np.zeros(len(grams))
         node = np.ones(len(grams), np.int64)
         for bit in range(8):
             coded = (grams >> (7 - bit)) & 1
-            mixed = self.mixed(bit, *self.inputs(grams, node))
+            mixed = self.mixed(bit, *self.inputs(counts[bit]))
             refined = self.refined[node, self.bucket(mixed)]
             p = (1 / (1 + np.exp(-mixed)) + 1 / (1 + np.exp(-mixed - refined))) / 2
             total -= np.log2(np.where(coded == 1, p, 1 - p))
             node = node * 2 + coded
         return total
 
-    def learn(self, grams: np.ndarray, n: np.ndarray, rounds: int = 6, batch: int = 1024) -> None:
+    def learn(
+        self, grams: np.ndarray, n: np.ndarray, inputs: list[tuple[np.ndarray, np.ndarray]], rounds: int = 6, batch: int = 1024
+    ) -> None:
         """Online steps over grams that occur ``n`` times, with a step size that shrinks by use."""
         used = np.full(self.weights.shape, 1e-3)
         for _ in range(rounds):
             for a in range(0, len(grams), batch):
                 part, share = grams[a : a + batch], n[a : a + batch] / n[a : a + batch].sum()
-                node = np.ones(len(part), np.int64)
-                for bit in range(8):
+                for bit, (odds, gate) in enumerate(inputs):
+                    odds, gate = odds[:, a : a + batch], gate[a : a + batch]
                     coded = (part >> (7 - bit)) & 1
-                    odds, gate = self.inputs(part, node, coded)
                     error = (coded - 1 / (1 + np.exp(-self.mixed(bit, odds, gate)))) * share
                     step = np.stack([np.bincount(gate, error * o, 2 * _LEVELS) for o in odds], axis=1)
                     used[bit] += step**2
                     self.weights[bit] += 0.05 * step / np.sqrt(used[bit])
-                    node = node * 2 + coded
 
 
-def _count_contexts(grams: DataFrame) -> Mixer:
-    """Zeros and ones per slot over all grams; the table's size is fixed, whatever the corpus."""
+def _by_context(grams: DataFrame) -> DataFrame:
+    """``grams`` with those that share their last bytes of context in one partition, side by side."""
+    context = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * _DEALT_BYTES) - 1))
+    return grams.withColumn("context", F.xxhash64(context)).repartition("context").sortWithinPartitions("context")
 
-    def slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((2, 1 << SLOT_BITS))
-        for batch in batches:
-            keys, n = batch["key"].to_numpy(), batch["n"].to_numpy(float)
-            node = np.ones(len(keys), np.int64)
-            for bit in range(8):
-                coded = (keys >> (7 - bit)) & 1
-                for order in range(ORDERS):
-                    np.add.at(counts, (coded, Mixer.slots(keys, order, node)), n)
-                node = node * 2 + coded
-        used = np.flatnonzero(counts.any(axis=0))
-        yield pd.DataFrame({"slot": used, "zeros": counts[0, used].astype(np.int64), "ones": counts[1, used].astype(np.int64)})
-
-    found = grams.mapInPandas(slots, "slot int, zeros long, ones long").groupBy("slot").agg(
-        F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones")
-    ).toArrow()
-    model = Mixer()
-    slot = found["slot"].to_numpy()
-    model.zeros[slot], model.ones[slot] = found["zeros"].to_numpy(), found["ones"].to_numpy()
-    return model
 
+def _parts(batches: Iterator[pd.DataFrame], short: list[Table]) -> Iterator[tuple[pd.DataFrame, list[Table]]]:
+    """Rows of :func:`_by_context` in parts that split no context, with the tables of all orders for them."""
 
-def _fit(grams: DataFrame, model: Mixer) -> Mixer:
-    """Weights learned online in every partition and averaged, and the outcomes of their predictions."""
-    shared = grams.sparkSession.sparkContext.broadcast(model)
+    def whole() -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for batch in batches:
+            if not len(batch):
+                continue
+            held.append(batch)
+            size += len(batch)
+            if size >= _PART and batch["context"].iloc[0] != batch["context"].iloc[-1]:
+                rows = pd.concat(held)
+                last = rows["context"] == rows["context"].iloc[-1]
+                yield rows[~last]
+                held, size = [rows[last]], int(last.sum())
+        if held:
+            yield pd.concat(held)
+
+    for rows in whole():
+        known = rows[rows["n"] > 0]
+        keys, n = known["key"].to_numpy(), known["n"].to_numpy()
+        yield rows, [*short, *(context_table(keys, n, order) for order in range(_DEALT_BYTES, ORDERS))]
+
+
+def _short_contexts(grams: DataFrame) -> list[Table]:
+    """Tables of the short contexts: one row for every three bytes that occur in a row, so their number is bounded."""
+    last = F.col("key").bitwiseAND(F.lit((1 << 8 * _DEALT_BYTES) - 1))
+    found = grams.groupBy(last.alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    keys, n = found["key"].to_numpy(), found["n"].to_numpy()
+    return [context_table(keys, n, order) for order in range(_DEALT_BYTES)]
+
+
+def _fit(grams: DataFrame, short: Broadcast) -> Mixer:
+    """Weights learned online in every part of the grams and averaged, and the outcomes of their predictions."""
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            local = Mixer(shared.value.zeros, shared.value.ones)
-            keys, n = batch["key"].to_numpy(), batch["n"].to_numpy(float)
-            order = np.argsort(keys * np.int64(0x5851F42D4C957F2D), kind="stable")
-            keys, n = keys[order], n[order]
-            local.learn(keys, n)
-            seen = np.zeros((3, 256, _BUCKETS))
-            node = np.ones(len(keys), np.int64)
-            for bit in range(8):
-                coded = (keys >> (7 - bit)) & 1
-                mixed = local.mixed(bit, *local.inputs(keys, node, coded))
-                where = (node, Mixer.bucket(mixed))
-                np.add.at(seen[0], where, n)
-                np.add.at(seen[1], where, n * coded)
-                np.add.at(seen[2], where, n / (1 + np.exp(-mixed)))
-                node = node * 2 + coded
-            weights = local.weights.ravel() * n.sum()
-            yield pd.DataFrame({
-                "at": np.arange(len(weights) + seen.size + 1), "value": np.r_[n.sum(), weights, seen.ravel()]
-            })
-
-    sums = grams.mapInPandas(learn, "at int, value double").groupBy("at").agg(F.sum("value").alias("value")).toPandas()
+        for rows, tables in _parts(batches, short.value):
+            all_keys, all_n = rows["key"].to_numpy(), rows["n"].to_numpy(float)
+            order = np.argsort(all_keys * np.int64(0x5851F42D4C957F2D), kind="stable")
+            for at in np.array_split(order, 1 + len(order) // (2 * _PART)):
+                keys, n, local = all_keys[at], all_n[at], Mixer()
+                coded = [(keys >> (7 - bit)) & 1 for bit in range(8)]
+                inputs = [local.inputs(c, x) for c, x in zip(bit_counts(keys, tables), coded)]
+                local.learn(keys, n, inputs)
+                seen = np.zeros((3, 256, _BUCKETS))
+                node = np.ones(len(keys), np.int64)
+                for bit in range(8):
+                    mixed = local.mixed(bit, *inputs[bit])
+                    where = (node, Mixer.bucket(mixed))
+                    np.add.at(seen[0], where, n)
+                    np.add.at(seen[1], where, n * coded[bit])
+                    np.add.at(seen[2], where, n / (1 + np.exp(-mixed)))
+                    node = node * 2 + coded[bit]
+                weights = local.weights.ravel() * n.sum()
+                yield pd.DataFrame({
+                    "at": np.arange(len(weights) + seen.size + 1), "value": np.r_[n.sum(), weights, seen.ravel()]
+                })
+
+    found = _by_context(grams).mapInPandas(learn, "at int, value double")
+    sums = found.groupBy("at").agg(F.sum("value").alias("value")).toPandas()
+    model = Mixer()
     if len(sums):
         value = sums.sort_values("at")["value"].to_numpy()
         size = model.weights.size
@@ -223,30 +265,52 @@ def _fit(grams: DataFrame, model: Mixer) -> Mixer:
         seen, ones, expected = value[size + 1 :].reshape(3, 256, _BUCKETS)
         odds = lambda x: np.log((x + 1) / (seen - x + 1))
         model.refined = np.where(seen > 0, odds(ones) - odds(expected), 0).clip(-4, 4)
-    shared.unpersist()
     return model
 
 
-class _Scorer:
-    """Costs of grams under one model, remembered by a direct look-up."""
+def _costs(grams: DataFrame, short: Broadcast, model: Mixer) -> DataFrame:
+    """``(key, cost)``: bits of the ``wanted`` rows of ``grams(key, n, wanted)``, under the counts of all of them."""
+
+    def costs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, tables in _parts(batches, short.value):
+            wanted = rows["key"].to_numpy()[rows["wanted"].to_numpy(bool)]
+            for keys in np.array_split(wanted, 1 + len(wanted) // (2 * _PART)):
+                yield pd.DataFrame({"key": keys, "cost": model.bits(keys, bit_counts(keys, tables))})
+
+    return _by_context(grams).mapInPandas(costs, "key long, cost double")
 
-    def __init__(self, model: Mixer):
-        self.model = model
-        self.keys = np.full(1 << _MEMO_BITS, -1)
-        self.costs = np.zeros(1 << _MEMO_BITS)
+
+def _is_frequent(grams: DataFrame) -> Column:
+    """Whether a gram is among the most frequent ones, of which there are at most ``FREQUENT_GRAMS``."""
+    level = F.floor(8 * F.log2("n"))
+    total, least = 0, None
+    for row in sorted(grams.groupBy(level.alias("level")).count().collect(), reverse=True):
+        total += row["count"]
+        if total > FREQUENT_GRAMS:
+            break
+        least = row["level"]
+    return F.lit(False) if least is None else level >= least
+
+
+class _Costs:
+    """Costs of frequent grams, NaN for others; most are found by a direct look-up."""
+
+    def __init__(self, keys: np.ndarray, costs: np.ndarray):
+        at = np.argsort(keys)
+        self.keys, self.costs = np.r_[-1, keys[at]], np.r_[np.nan, costs[at]]
+        self.places = np.zeros(2 * FREQUENT_GRAMS, np.int32)
+        self.places[self._slots(self.keys)] = np.arange(len(self.keys))
+
+    def _slots(self, grams: np.ndarray) -> np.ndarray:
+        return ((grams.astype(np.uint64) * _MIX) >> np.uint64(65 - len(self.places).bit_length())).astype(np.int64)
 
     def __call__(self, grams: np.ndarray) -> np.ndarray:
-        slot = ((grams.astype(np.uint64) * _MIX) >> np.uint64(64 - _MEMO_BITS)).astype(np.int64)
-        costs = self.costs[slot]
-        new = np.flatnonzero(self.keys[slot] != grams)
-        if len(new):
-            distinct, at = np.unique(grams[new], return_inverse=True)
-            found = np.concatenate([
-                np.where(part & 0xFF, self.model.bits(part), 0) for part in np.array_split(distinct, 1 + len(distinct) // 65_536)
-            ])
-            costs[new] = found[at]
-            held = slot[new]
-            self.keys[held], self.costs[held] = grams[new], found[at]
+        at = self.places[self._slots(grams)]
+        other = np.flatnonzero(self.keys[at] != grams)
+        at[other] = np.searchsorted(self.keys, grams[other]).clip(max=len(self.keys) - 1)
+        costs = self.costs[at]
+        costs[other[self.keys[at[other]] != grams[other]]] = np.nan
+        costs[grams & 0xFF == 0] = 0
         return costs
 
 
@@ -267,13 +331,14 @@ class _Known(dict):
 class _Learned:
     """What scoring needs. A worker process keeps it, and what it remembers, from task to task."""
 
-    mixer: Mixer
+    grams: np.ndarray
+    costs: np.ndarray
     keys: np.ndarray
     n: np.ndarray
 
     @cached_property
-    def bits(self) -> _Scorer:
-        return _Scorer(self.mixer)
+    def bits(self) -> _Costs:
+        return _Costs(self.grams, self.costs)
 
     @cached_property
     def known(self) -> _Known:
@@ -296,22 +361,29 @@ def score(docs: DataFrame, training: DataFrame, text_column: str = "text") -> Da
     # At most FREQUENT_WORDS words can be this frequent, so their table is bounded.
     frequent = words.where(F.col("n") > total // FREQUENT_WORDS)
     frequent = frequent.toArrow()
-    model = _fit(grams, _count_contexts(grams))
-    shared = docs.sparkSession.sparkContext.broadcast(_Learned(model, frequent["key"].to_numpy(), frequent["n"].to_numpy()))
+    context = docs.sparkSession.sparkContext
+    short = context.broadcast(_short_contexts(grams))
+    model = _fit(grams, short)
+    costs = _costs(grams.withColumn("wanted", _is_frequent(grams)), short, model).toArrow()
+    shared = context.broadcast(_Learned(*(x.to_numpy() for x in (costs["key"], costs["cost"], frequent["key"], frequent["n"]))))
 
-    @F.pandas_udf("n_tokens long, n_found long, logs double, score double, rare array<long>")
+    @F.pandas_udf("n_tokens long, n_found long, logs double, bits double, rare array<long>, rare_grams array<long>")
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bits, known = shared.value.bits, shared.value.known
         for batch in batches:
             rows = []
             for chunk in _in_chunks(batch):
                 coded, at = _grams(chunk)
-                for text, cost in zip(chunk, np.add.reduceat(bits(coded), at)):
+                costs = bits(coded)
+                others = np.flatnonzero(np.isnan(costs))
+                costs[others] = 0
+                other_grams = np.split(coded[others], np.searchsorted(others, at[1:]))
+                for text, cost, grams in zip(chunk, np.add.reduceat(costs, at), other_grams):
                     logs = np.array([known[w] for w in text])
                     rare = np.flatnonzero(np.isnan(logs))
                     keys = np.array([_word_key(text[i]) for i in rare], np.int64)
-                    rows.append((len(text), len(text) - len(rare), np.nansum(logs), -cost * np.log10(2), keys))
-            yield pd.DataFrame(rows, columns=["n_tokens", "n_found", "logs", "score", "rare"])
+                    rows.append((len(text), len(text) - len(rare), np.nansum(logs), cost, keys, grams))
+            yield pd.DataFrame(rows, columns=["n_tokens", "n_found", "logs", "bits", "rare", "rare_grams"])
 
     found = docs.select(
         F.struct(F.lit(0).alias("_"), *(c for c in docs.columns if c not in new and c != text_column)).alias("doc"),
@@ -322,12 +394,19 @@ def score(docs: DataFrame, training: DataFrame, text_column: str = "text") -> Da
         .agg(F.count("*").alias("n_rest"), F.sum(F.log10(F.col("n") + SMOOTHING)).alias("logs_rest"))
         .checkpoint()
     )
+    others = found.select("row", F.explode("m.rare_grams").alias("key"))
+    wanted = others.select("key", F.lit(0).cast("long").alias("n"), F.lit(True).alias("wanted")).distinct()
+    other_bits = (
+        others.join(_costs(wanted.unionByName(grams.withColumn("wanted", F.lit(False))), short, model), "key")
+        .groupBy("row").agg(F.sum("cost").alias("bits_rest")).checkpoint()
+    )
+    bits = F.col("m.bits") + F.coalesce("bits_rest", F.lit(0.0))
     n_rest, unseen = F.coalesce("n_rest", F.lit(0)), F.log10(F.lit(SMOOTHING))
     n_tokens = F.col("m.n_tokens")
     logs = F.col("m.logs") + F.coalesce("logs_rest", F.lit(0.0)) + unseen * (n_tokens - F.col("m.n_found") - n_rest)
-    return found.join(rest, "row", "left").select(
+    return found.join(rest, "row", "left").join(other_bits, "row", "left").select(
         "doc.*", n_tokens.alias("n_tokens"), (F.col("m.n_found") + n_rest).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (logs - n_tokens * F.log10(F.lit(total + SMOOTHING * (distinct + 1)))).alias("base_score"),
-        F.col("m.score").alias("score"),
+        (-bits * math.log10(2)).alias("score"),
     ).drop("_")
