@@ -8,7 +8,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from tests.conftest import data_dir
-from tests.llm.conftest import ODD_TEXTS
+from tests.llm.conftest import ODD_TEXTS, PROSE
 from wattmap.llm import packing
 
 DIR = os.environ["TOKENIZER_DIR"]
@@ -59,6 +59,13 @@ def test_odd_texts(documents):
     assert whole == dict(enumerate(tokenized(texts)))
 
 
+def test_documents_begin_at_zero_after_every_cut(documents):
+    words, rng = PROSE.split(), np.random.default_rng(2)
+    texts = [" ".join(rng.choice(words, n)) for n in rng.integers(1, 40, 3000)]
+    whole, _ = checked(packing.pack(documents(texts).coalesce(1), DIR, length=16), 16)
+    assert whole == dict(enumerate(tokenized(texts)))
+
+
 def test_repeated_rows_and_no_rows(documents):
     pieces = packing.pack(documents([(7, "one two", "en", "s", 7)] * 3).coalesce(1), DIR).collect()
     assert sum(r["length"] for r in pieces) == 3 * pieces[0]["doc_tokens"]

@@ -170,6 +170,8 @@ def pack(
                 taken = int(cuts[-1] - (ends[left - 1] if left else 0))
                 done = taken + (0 if left else done)
                 held[left] = held[left][taken:]
+            else:
+                done = 0
             names, held, sizes = names[left:], held[left:], sizes[left:]
             return found
 
