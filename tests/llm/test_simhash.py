@@ -70,5 +70,17 @@ def test_one_of_each_group_stays(odd_documents, scratch, spark):
     assert kept.where(f"lower(text) = '{PROSE}'").count() == 1
 
 
+def test_the_same_rows_stay_however_the_table_is_split(documents, scratch, spark):
+    texts = [f"{PROSE} {i} {PROSE[i:]} {i * i}" for i in range(12)]
+    documents([*texts, *texts]).repartition(12).write.parquet(f"{scratch}/docs")
+    kept = simhash.keep_one_of_each(spark.read.parquet(f"{scratch}/docs"), max_distance=0)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+        assert sorted(r["doc_id"] for r in kept.collect()) == [*range(12)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_empty_table(documents):
     assert simhash.near_duplicates(documents([])).count() == 0

@@ -130,12 +130,12 @@ def keep_one_of_each(
 ) -> DataFrame:
     """The rows of ``docs`` with one row left of each near-duplicate group: that of the smallest id.
 
-    All columns stay as they are. ``docs`` is read twice and must be a stored
-    table: rows are told apart by their place in it, so repeated rows and ids
-    leave one row too.
+    All columns stay as they are. Rows are stored once with a number of their
+    own, which tells them apart however ``docs`` is split when it is read, so
+    repeated rows and ids leave one row too.
     """
     row = "_row_of_table"
-    placed = docs.withColumn(row, F.monotonically_increasing_id())
+    placed = docs.withColumn(row, F.monotonically_increasing_id()).checkpoint()
     found = placed.select(
         row, F.col(id_column).alias("id"), fingerprints(F.col(text_column), shingle_words).alias("fp")
     ).checkpoint()
