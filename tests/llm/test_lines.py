@@ -47,5 +47,15 @@ def test_bad_lines_go_and_gutted_documents_fail(documents):
     assert found[0]["clean_text"] == f"{PROSE}.\n{PROSE[::-1]}."
 
 
+def test_boilerplate_phrases_in_running_text_stay(documents):
+    article = f"{PROSE}, and those who read more about it {PROSE[::-1]}."
+    short = "She wrote a blog in the evening and spread more joy."
+    banner = "Click here to read more about our terms of use."
+    filled = " ".join(["All rights reserved. Privacy policy. Terms of use."] * 4)
+    found = lines.clean(documents([article, f"{article}\n{short}\n{banner}\n{filled}"])).orderBy("doc_id").collect()
+    assert [r["clean_text"] for r in found] == [article, f"{article}\n{short}"]
+    assert found[0]["kept"]
+
+
 def test_empty_table(documents):
     assert lines.clean(documents([])).count() == 0

@@ -13,12 +13,14 @@ MAX_REPEATED_PERCENT = 30
 MAX_LOST = 0.5
 # A line with fewer words needs a sentence's end to count as text.
 SHORT_LINE_WORDS = 8
-# Phrases of site furniture; a line that holds one is no text of its own.
+# Phrases of site furniture; a short line that holds one, or a line half filled by them, is no text of its own.
 BOILERPLATE = (
     "all rights reserved", "accept cookies", "cookie policy", "privacy policy", "terms of use", "terms of service",
     "click here", "read more", "sign up", "log in", "subscribe to", "enable javascript", "skip to content",
     "licensed under", "powered by",
 )
+BOILERPLATE_LINE_WORDS = 20
+_FURNITURE = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{N}}])"
 _END = r"""[.!?…。！？:;]["'”’»)\]]*\s*$"""
 
 
@@ -58,8 +60,10 @@ def keeps_line(line: Column) -> Column:
     furniture = F.lit(False)
     for phrase in BOILERPLATE:
         furniture |= F.contains(low, F.lit(phrase))
-    long = F.size(words(line)) >= SHORT_LINE_WORDS
-    return ~menu & ~furniture & (long | F.rlike(line, F.lit(_END)))
+    n_words = F.size(words(line))
+    filled = 2 * F.length(F.regexp_replace(low, _FURNITURE, "")) <= F.length(low)
+    furniture &= F.rlike(low, F.lit(_FURNITURE)) & ((n_words < BOILERPLATE_LINE_WORDS) | filled)
+    return ~menu & ~furniture & ((n_words >= SHORT_LINE_WORDS) | F.rlike(line, F.lit(_END)))
 
 
 def clean(docs: DataFrame, text_column: str = "text") -> DataFrame:
