@@ -64,6 +64,16 @@ def test_random_strings_are_told_from_names(documents):
     assert caught >= 36 and false <= 8
 
 
+def test_long_random_strings_are_not_lost(documents):
+    draw = random.Random(6)
+    letters = string.ascii_letters + string.digits + "+/"
+    keys = ["".join(draw.choices(letters, k=n)) for n in (400, 800, 1600, 3200) for _ in range(15)]
+    names = [f"customerAccountSettings{i}ViewControllerFactory" for i in range(1000)]
+    found = found_in(documents([f"{PROSE} {x} {PROSE}" for x in keys + names]))
+    for a in range(0, len(keys), 15):
+        assert sum(("random", k) in found[i] for i, k in enumerate(keys[a : a + 15], a)) >= 13
+
+
 def test_odd_texts(odd_documents):
     found = found_in(odd_documents.where("doc_id is not null"))
     assert {i: [s for s in spans if s[0] != "random"] for i, spans in found.items()} == {

@@ -3,8 +3,8 @@
 A string in a known encoding is tested for randomness: chi-squared for a
 uniform alphabet, the number of runs, and serial correlation. Words, numbers
 and names fail at least one test. Failures are declared with a false-discovery
-bound in which longer strings, on which the tests are sharper, weigh more;
-what is left cannot be told from random data and is reported.
+bound that also bounds how often a random string of any length is lost; what is
+left cannot be told from random data and is reported.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ ENCODINGS = (
 )
 _CANDIDATE = r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{20,}"
 _BINS = 20
-_SPAN = "array<struct<start: long, end: long, rank: int, kind: string, surprise: double, length: int>>"
+_SPAN = "array<struct<start: long, end: long, rank: int, kind: string, surprise: double>>"
 
 
 def _places(text: Column, pattern: str, group: int, name: str, rank: int) -> Column:
@@ -90,9 +90,9 @@ def surprise(string: Column) -> Column:
         counts = F.transform(F.array_distinct(codes), lambda c: F.size(F.filter(codes, lambda x: x == c)).cast("double"))
         chi, free = size / n * total(F.transform(counts, lambda c: c * c)) - n, size - 1
         uniform = (F.cbrt(chi / free) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free))
-        high = F.transform(codes, lambda c: (2 * c >= size).cast("double"))
-        ones = total(high)
-        runs = 1 + total(F.transform(high, lambda x, i: F.when((i > 0) & (F.get(high, i - 1) != x), 1.0).otherwise(0.0)))
+        high = lambda c: 2 * c >= size
+        ones = total(F.transform(codes, lambda c: high(c).cast("double")))
+        runs = 1 + total(F.transform(codes, lambda c, i: F.when((i > 0) & (high(F.get(codes, i - 1)) != high(c)), 1.0).otherwise(0.0)))
         mean = 1 + 2 * ones * (n - ones) / n
         spread = F.sqrt(F.greatest((mean - 1) * (mean - 2) / (n - 1), F.lit(1e-9)))
         middle, variance = (size - 1) / 2, (size * size - 1) / 12
@@ -129,43 +129,39 @@ def findings(text: Column) -> Column:
             lambda x: ~F.exists(base, lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])),
         )
         scored = F.transform(others, lambda x: F.struct(
-            x["start"], x["end"], x["rank"], x["kind"], surprise(x["whole"]).alias("surprise"), x["part"]
+            x["start"], x["end"], x["rank"], x["kind"], surprise(x["whole"]).alias("surprise")
         ))
         plain = F.transform(base, lambda x: F.struct(
-            x["start"], x["end"], x["rank"], x["kind"], F.lit(None).cast("double").alias("surprise"), x["part"]
+            x["start"], x["end"], x["rank"], x["kind"], F.lit(None).cast("double").alias("surprise")
         ))
         return F.array_sort(F.concat(plain.cast(_SPAN), F.filter(scored.cast(_SPAN), lambda x: x["surprise"].isNotNull())))
 
     return let(F.concat(*known), with_random)
 
 
-def _weighted(span: Column, mean_length: float | Column) -> Column:
-    return span["surprise"] + F.log10(span["length"] / mean_length)
-
-
-def rejection_limit(found: DataFrame, false_discoveries: float = 0.05) -> tuple[float, float]:
-    """``(limit, mean length)``: strings whose weighted surprise reaches the limit are not random.
+def rejection_limit(found: DataFrame, false_discoveries: float = 0.05) -> float:
+    """Strings whose surprise reaches this limit are not random.
 
     ``found(spans)`` holds :func:`findings` of all texts. Benjamini-Hochberg
-    over all tested strings, with weights in proportion to their length and a
-    mean of one, on a histogram of a few hundred bins. With nothing to test, or
-    nothing rejected, the limit is infinite.
+    over all tested strings, on a histogram of a few hundred bins. All lengths
+    have one limit, so a random string is lost with a probability of at most
+    ``false_discoveries``, however long it is. With nothing to test, or nothing
+    rejected, the limit is infinite.
     """
     tested = found.select(F.explode("spans").alias("s")).where("s.surprise is not null")
-    mean = tested.agg(F.avg("s.length")).first()[0] or 1.0
-    bins = tested.groupBy(F.floor(_weighted(F.col("s"), mean) * _BINS).alias("bin")).count().collect()
+    bins = tested.groupBy(F.floor(F.col("s.surprise") * _BINS).alias("bin")).count().collect()
     total, above, limit = sum(r["count"] for r in bins), 0, math.inf
     for row in sorted(bins, reverse=True):
         above += row["count"]
         if 10 ** (-row["bin"] / _BINS) <= false_discoveries * above / total:
             limit = row["bin"] / _BINS
-    return limit, mean
+    return limit
 
 
-def accepted(spans: Column, limit: tuple[float, float]) -> Column:
+def accepted(spans: Column, limit: float) -> Column:
     """The spans to report: known formats, and strings that were not rejected as random data."""
     return F.filter(
-        spans, lambda s: s["surprise"].isNull() | (F.floor(_weighted(s, F.lit(limit[1])) * _BINS) < F.lit(limit[0] * _BINS))
+        spans, lambda s: s["surprise"].isNull() | (F.floor(s["surprise"] * _BINS) < F.lit(limit * _BINS))
     )
 
 
