@@ -74,6 +74,16 @@ def test_long_random_strings_are_not_lost(documents):
         assert sum(("random", k) in found[i] for i, k in enumerate(keys[a : a + 15], a)) >= 13
 
 
+def test_url_safe_keys_are_found_whole(documents):
+    draw = random.Random(7)
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits + "-_", k=n)) + "7a" for n in (33, 62) for _ in range(20)]
+    names = [f"customer-account-settings-{i}-view_controller_factory" for i in range(300)]
+    found = found_in(documents([f"{PROSE} {x} {PROSE}" for x in keys + names]))
+    caught = sum(found[i] == [("random", k)] for i, k in enumerate(keys))
+    false = sum(bool(found[i]) for i in range(len(keys), len(found)))
+    assert caught >= 36 and false <= 8
+
+
 def test_odd_texts(odd_documents):
     found = found_in(odd_documents.where("doc_id is not null"))
     assert {i: [s for s in spans if s[0] != "random"] for i, spans in found.items()} == {

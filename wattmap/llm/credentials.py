@@ -33,8 +33,13 @@ ENCODINGS = (
     ("0123456789abcdefghijklmnopqrstuvwxyz", 24),
     ("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", 20),
     ("+/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", 20),
+    ("-0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz", 20),
+)
+#: Strings to test: in plain base64 or a part of it, and in the URL-safe form with its own two characters.
+_CANDIDATES = (
+    r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{20,}",
+    r"(?<![A-Za-z0-9_-])(?=[A-Za-z0-9]*[_-])[A-Za-z0-9_-]{20,}",
 )
-_CANDIDATE = r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{20,}"
 _BINS = 20
 _SPAN = "array<struct<start: long, end: long, rank: int, kind: string, surprise: double>>"
 
@@ -125,7 +130,7 @@ def findings(text: Column) -> Column:
 
     def with_random(base: Column) -> Column:
         others = F.filter(
-            _places(text, _CANDIDATE, 0, RANDOM, len(FORMATS)),
+            F.concat(*(_places(text, pattern, 0, RANDOM, len(FORMATS)) for pattern in _CANDIDATES)),
             lambda x: ~F.exists(base, lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])),
         )
         scored = F.transform(others, lambda x: F.struct(
@@ -159,10 +164,14 @@ def rejection_limit(found: DataFrame, false_discoveries: float = 0.05) -> float:
 
 
 def accepted(spans: Column, limit: float) -> Column:
-    """The spans to report: known formats, and strings that were not rejected as random data."""
-    return F.filter(
+    """The spans to report: known formats, and strings that were not rejected as random data and are no part of another."""
+    kept = F.filter(
         spans, lambda s: s["surprise"].isNull() | (F.floor(s["surprise"] * _BINS) < F.lit(limit * _BINS))
     )
+    inside = lambda s, o: (o["start"] <= s["start"]) & (s["end"] <= o["end"]) & (s["end"] - s["start"] < o["end"] - o["start"])
+    return let(kept, lambda k: F.filter(
+        k, lambda s: s["surprise"].isNull() | ~F.exists(k, lambda o: o["surprise"].isNotNull() & inside(s, o))
+    ))
 
 
 def written(spans: Column) -> Column:
