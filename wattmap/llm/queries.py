@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmap.llm import credentials, embeddings, language, lines, lm, mixing, packing, simhash, toxicity, urls
+from wattmap.llm import (
+    chats, collocations, credentials, embeddings, interactions, language, lines, lm, mixing, packing, simhash, toxicity, urls,
+)
 from wattmap.sources.tables import table_path
 
 
@@ -105,3 +107,56 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.col("p.toxic") >= 0.5).alias("toxic"), F.col("p.toxic").alias("toxic_score"),
         F.col("p.poor").alias("poor_score"),
     )
+
+
+#: Text filters whose interaction is audited, in the order of their letters.
+FILTERS = "ABCDE"
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove per source, in every order in which they could run.
+
+    A: fewer than 50 words. B: under 65 percent of the words are distinct. C: over
+    5 percent of the characters are capitals (A-Z). D: a character of ``#$%&*|``.
+    E: a document with a smaller id has the same text. ``labels`` tells which
+    removed documents are good or toxic; a document labelled twice counts if one
+    label says so.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    counted = _table(spark, data_dir, "documents").select(
+        "doc_id", F.col("source").alias("part"), F.sha2(text, 256).alias("same_text"), F.size(words).alias("n_words"),
+        F.size(F.array_distinct(words)).alias("n_distinct"), F.length(text).alias("n_chars"),
+        F.length(F.regexp_replace(text, "[^A-Z]+", "")).alias("n_capitals"), F.rlike(text, F.lit("[#$%&*|]")).alias("D"),
+    )
+    labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    checked = counted.join(labels, "doc_id", "left").select(
+        "doc_id", "part", "same_text", "D", "good", "toxic", (F.col("n_words") < 50).alias("A"),
+        (100 * F.col("n_distinct") < 65 * F.col("n_words")).alias("B"),
+        (100 * F.col("n_capitals").cast("long") > 5 * F.col("n_chars").cast("long")).alias("C"),
+    ).checkpoint()
+    return interactions.audit(interactions.mark_repeats(checked, "same_text", "doc_id", "E"), FILTERS, ["good", "toxic"])
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language that occur at least 100 times."""
+    return collocations.collocations(_table(spark, data_dir, "documents"), least=100, longest=5, top=2000)
+
+
+def chat_digests(records: DataFrame, id_column: str = "conv_id") -> DataFrame:
+    """Formats chat records and reads them back: digests of all turns and of what is to be learned.
+
+    One row per record; everything but the id is null where the layout is unknown.
+    """
+    read = chats.format_records(records).select(
+        id_column, "layout", "formatted", chats.read_turns(F.col("formatted")).alias("turns"),
+        F.array_join(chats.read_loss(F.col("formatted"), F.col("loss")), "").alias("learned"),
+    )
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        id_column, F.when(F.col("turns").isNotNull(), F.size("turns")).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"), F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"), "layout",
+    )
