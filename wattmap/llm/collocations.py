@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -39,20 +40,28 @@ _COUNTED = "lang string, phrase string, n_words int, code long, n long"
 
 
 class Proposals:
-    """A set of phrase codes as a bitmap of ``2 ** _BITS`` bits; it may hold others, but misses none."""
+    """A set of phrase codes as a bitmap of ``2 ** _BITS`` bits; it may hold others, but misses none.
+
+    Only its parts with bits travel to the tasks.
+    """
 
     def __init__(self, phrases: DataFrame | None = None):
-        self.bits = np.zeros(1 << (_BITS - 6), np.uint64)
+        self.at, self.bits = np.zeros(0, np.int64), np.zeros(0, np.uint64)
         if phrases is not None:
             place = F.shiftrightunsigned("code", 64 - _BITS)
-            found = phrases.groupBy(F.shiftright(place, 6).alias("at")).agg(
-                F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(code, {64 - _BITS}) & 63 as int))")).alias("bits")
-            ).toArrow()
-            self.bits[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+            bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(code, {64 - _BITS}) & 63 as int))")
+            found = phrases.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+            self.at, self.bits = found["at"].to_numpy(), found["bits"].to_numpy().view(np.uint64)
+
+    @cached_property
+    def _map(self) -> np.ndarray:
+        whole = np.zeros(1 << (_BITS - 6), np.uint64)
+        whole[self.at] = self.bits
+        return whole
 
     def holds(self, codes: np.ndarray) -> np.ndarray:
         place = codes >> np.uint64(64 - _BITS)
-        return (self.bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+        return (self._map[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
 def _chunks(texts: Iterator[tuple[str, str | None]]) -> Iterator[tuple[str, list[bytes]]]:
