@@ -3,22 +3,25 @@
 Toivonen's method: phrases that are frequent in a sample are proposed. A pass
 over all texts then counts every phrase whose two parts, without its last and
 without its first word, are proposed. Those are the proposals and their negative
-border: the phrases just outside. If one on the border turns out to be frequent,
-its extensions were missed; another pass takes all frequent phrases so far as
-proposals and counts what was not counted before, until nothing new is frequent.
+border: the phrases just outside. A frequent phrase that was not counted has a
+part on the border that is frequent, too. So if any of the border is, an
+expansion counts all phrases around it, and nothing frequent is left out.
 
-Tasks test proposals in a bitmap of fixed size. Where two phrases share a bit,
-some more phrases are counted, never fewer, so the counts stay exact while the
+Both passes test phrases in bitmaps of fixed size, by a code of 64 bits. Where
+two phrases share a code or a bit, some more phrases are counted, never fewer.
+The final counts are of the phrases as written, so they are exact while the
 memory of a task does not grow with the corpus.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -33,10 +36,9 @@ _BORDER = b"\xff"  # never part of UTF-8 text
 _CODED = bytes(range(256)).translate(bytes.maketrans(
     bytes(range(65, 91)) + b".,;:!?\n\v\f\r\t", bytes(range(97, 123)) + _BORDER * 10 + b" "
 ))
-_CHUNK = 1 << 23
+_CHUNK = 1 << 22
 _BITS = 27
 _MIX, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-_COUNTED = "lang string, phrase string, n_words int, code long, n long"
 
 
 class Proposals:
@@ -84,90 +86,130 @@ def _chunks(texts: Iterator[tuple[str, str | None]]) -> Iterator[tuple[str, list
     yield from held.items()
 
 
-def _phrases(lang: str, texts: list[bytes], longest: int, proposed: Proposals, before: Proposals | None) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases whose parts are ``proposed``, without those counted with the proposals ``before``.
+def _numbered(texts: list[bytes]) -> tuple[np.ndarray, pa.StringArray]:
+    """The number of every word in order, with a 0 between pieces, and the words by number; word 0 is empty."""
+    data = np.frombuffer(_BORDER.join(texts), np.uint8)
+    apart = (data == ord(" ")) | (data == ord(_BORDER))
+    edges = np.flatnonzero(apart)
+    sizes = np.diff(np.r_[-1, edges, len(data)]) - 1
+    piece = np.r_[0, np.cumsum(data[edges] == ord(_BORDER))][sizes > 0]
+    ends = np.cumsum(np.r_[0, sizes[sizes > 0]]).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(piece), pa.py_buffer(ends), pa.py_buffer(data[~apart])).dictionary_encode()
+    place = np.arange(len(piece)) + np.cumsum(np.diff(piece, prepend=0) > 0)
+    numbers = np.zeros(place[-1] + 1 if len(place) else 0, np.int64)
+    numbers[place] = words.indices.to_numpy() + 1
+    return numbers, pa.concat_arrays([pa.array([""]), words.dictionary])
 
-    In a first pass (``before`` is None) the phrase without words counts all words.
-    """
-    numbers: defaultdict[bytes, int] = defaultdict()
-    numbers.default_factory = numbers.__len__
-    numbers[_BORDER]  # 0
-    data = _BORDER.join(texts).replace(_BORDER, b" " + _BORDER + b" ")
-    words = np.fromiter(map(numbers.__getitem__, data.split()), np.int64)
-    seed = xxhash.xxh64_intdigest(lang)
-    word_codes = np.array([xxhash.xxh64_intdigest(w, seed) for w in numbers], np.uint64)
-    word_names = pa.array([b"", *list(numbers)[1:]], pa.binary()).cast(pa.string())
-
-    def rows(names: pa.Array, n_words: int, codes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([
-            pa.repeat(lang, len(n)), names, pa.repeat(pa.scalar(n_words, pa.int32()), len(n)),
-            pa.array(codes.view(np.int64)), pa.array(n.astype(np.int64)),
-        ], names=["lang", "phrase", "n_words", "code", "n"])
-
-    # Of every phrase of the current length: its code and text, and whether it was counted before.
-    # ``at`` holds the number of the phrase that begins at each place; 0 stands for none.
-    at, codes, names = words, word_codes, word_names
-    counted = np.full(len(numbers), before is not None)
-    if before is None:
-        n = np.bincount(words, minlength=len(numbers))
-        yield rows(pa.array([""]), 0, np.zeros(1, np.uint64), n[1:].sum(keepdims=True))
-        yield rows(names[1:], 1, codes[1:], n[1:])
-    for n_words in range(2, longest + 1):
-        open_ = proposed.holds(codes)
-        open_[0] = False
-        was_open = counted & before.holds(codes) if before is not None else counted
-        sides = open_[at]
-        begin = np.flatnonzero(sides[:-1] & sides[1:])
-        if not len(begin):
-            return
-        last = words[begin + n_words - 1]
-        _, first, number, n = np.unique(at[begin] * len(numbers) + last, return_index=True, return_inverse=True, return_counts=True)
-        head, tail, last = at[begin[first]], at[begin[first] + 1], last[first]
-        codes = np.r_[np.uint64(0), (codes[head] ^ (codes[head] >> np.uint64(29))) * _MIX + word_codes[last] * _STEP]
-        counted = np.r_[False, was_open[head] & was_open[tail]]
-        text = pc.binary_join_element_wise(names.take(pa.array(head)), word_names.take(pa.array(last)), " ")
-        names = pa.concat_arrays([pa.array([""]), text])
-        at = np.zeros(len(at) - 1, np.int64)
-        at[begin] = number + 1
-        new = np.flatnonzero(~counted[1:])
-        yield rows(text.take(pa.array(new)), n_words, codes[1:][new], n[new])
 
+def _mixed(codes: np.ndarray) -> np.ndarray:
+    return (codes ^ (codes >> np.uint64(29))) * _MIX
 
-def _count(texts: DataFrame, longest: int, proposed: Proposals, before: Proposals | None) -> DataFrame:
-    """One pass over ``texts(lang, text)``."""
-    context = texts.sparkSession.sparkContext
-    sets = context.broadcast((proposed, before))
 
-    def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((r["lang"], r["text"]) for batch in batches for r in batch.to_pylist())
-        for lang, chunk in _chunks(rows):
-            yield from _phrases(lang, chunk, longest, *sets.value)
+def _word_codes(lang: str, words: pa.StringArray) -> np.ndarray:
+    """A code for each word of a language, the same in every task."""
+    found = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
+    return _mixed(found ^ np.uint64(xxhash.xxh64_intdigest(lang)))
 
-    return texts.mapInArrow(tasks, _COUNTED).groupBy("lang", "phrase").agg(
-        F.max("n_words").alias("n_words"), F.max("code").alias("code"), F.sum("n").alias("n")
-    )
 
+@dataclass
+class _Phrases:
+    """The counted phrases of one length in a chunk. Number 0 stands for none."""
 
-def _closed(texts: DataFrame, least: int, longest: int, proposed: DataFrame | None) -> DataFrame:
-    """All phrases that occur ``least`` times, exactly counted, starting from what is ``proposed``.
+    n_words: int
+    at: np.ndarray  # the phrase that begins at each place
+    codes: np.ndarray
+    n: np.ndarray
+    names: Callable[[np.ndarray], pa.StringArray]  # how phrases are written
 
-    Every pass but the last finds frequent phrases outside the proposals and
-    the next one takes them in, so there are at most ``longest`` passes and one.
-    """
-    frequent = None
-    known, before = Proposals(proposed), None
+
+def _counted(lang: str, words: np.ndarray, vocabulary: pa.StringArray, longest: int, proposed: Proposals) -> Iterator[_Phrases]:
+    """All words, then the longer phrases whose parts are ``proposed``."""
+    word_codes = _word_codes(lang, vocabulary)
+    found = _Phrases(1, words, word_codes, np.bincount(words, minlength=len(vocabulary)), lambda some: vocabulary.take(pa.array(some)))
     while True:
-        found = _count(texts, longest, known, before).where((F.col("n") >= least) | (F.col("n_words") == 0)).checkpoint()
-        frequent = found if frequent is None else frequent.unionByName(found)
-        # The longest phrases have no extensions that could have been missed.
-        open_ = found.where(F.col("n_words").between(1, longest - 1)).select("code")
-        held = open_ if proposed is None else open_.join(proposed.select("code"), "code", "left_anti")
-        if held.isEmpty():
-            return frequent
-        before = known
-        proposed = frequent.select("code") if proposed is None else proposed.select("code").union(frequent.select("code"))
-        proposed = proposed.distinct()
-        known = Proposals(proposed)
+        found.n[0] = 0
+        yield found
+        held = proposed.holds(found.codes)
+        held[0] = False
+        sides = held[found.at]
+        begin = np.flatnonzero(sides[:-1] & sides[1:])
+        if found.n_words == longest:
+            return
+        last = words[begin + found.n_words]
+        _, first, number, n = np.unique(
+            found.at[begin] * len(vocabulary) + last, return_index=True, return_inverse=True, return_counts=True
+        )
+        head, last = np.r_[0, found.at[begin[first]]], np.r_[0, last[first]]
+        at = np.zeros(max(len(found.at) - 1, 0), np.int64)
+        at[begin] = number + 1
+
+        def names(some: np.ndarray, shorter: _Phrases = found, head: np.ndarray = head, last: np.ndarray = last) -> pa.StringArray:
+            return pc.binary_join_element_wise(shorter.names(head[some]), vocabulary.take(pa.array(last[some])), " ")
+
+        found = _Phrases(found.n_words + 1, at, _mixed(found.codes[head] * _STEP + word_codes[last]), np.r_[0, n], names)
+
+
+def _over_chunks(texts: DataFrame, schema: str, rows_of: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
+    """``rows_of(lang, words, vocabulary)`` for all chunks of ``texts(lang, text)``."""
+
+    def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for lang, chunk in _chunks(rows):
+            words, vocabulary = _numbered(chunk)
+            if len(words):
+                yield from rows_of(lang, words, vocabulary)
+
+    return texts.mapInArrow(tasks, schema)
+
+
+def _frequent_codes(texts: DataFrame, least: int, shortest: int, longest: int, proposed: Proposals) -> DataFrame:
+    """Codes of the phrases that are counted with ``proposed`` and occur ``least`` times."""
+    sets = texts.sparkSession.sparkContext.broadcast(proposed)
+
+    def codes(lang: str, words: np.ndarray, vocabulary: pa.StringArray) -> Iterator[pa.RecordBatch]:
+        for found in _counted(lang, words, vocabulary, longest, sets.value):
+            if found.n_words >= shortest:
+                some = np.flatnonzero(found.n)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.codes[some].view(np.int64)), pa.array(found.n[some].astype(np.int64))], names=["code", "n"]
+                )
+
+    counts = _over_chunks(texts, "code long, n long", codes).groupBy("code").agg(F.sum("n").alias("n"))
+    return counts.where(F.col("n") >= least).select("code").checkpoint()
+
+
+def _written_counts(texts: DataFrame, longest: int, proposed: Proposals, wanted: Proposals, missed: Proposals) -> DataFrame:
+    """Counts of the ``wanted`` phrases, and of uncounted ones of wanted words around a ``missed`` phrase."""
+    sets = texts.sparkSession.sparkContext.broadcast((proposed, wanted, missed))
+
+    def counts(lang: str, words: np.ndarray, vocabulary: pa.StringArray) -> Iterator[pa.RecordBatch]:
+        proposed, wanted, missed = sets.value
+
+        def rows(names: pa.StringArray, n_words: int, n: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([
+                pa.repeat(lang, len(n)), names, pa.repeat(pa.scalar(n_words, pa.int32()), len(n)), pa.array(n.astype(np.int64))
+            ], names=["lang", "phrase", "n_words", "n"])
+
+        yield rows(pa.array([""]), 0, np.array([np.count_nonzero(words)]))
+        around = possible = None
+        for found in _counted(lang, words, vocabulary, longest, proposed):
+            is_wanted = wanted.holds(found.codes) & (found.n > 0)
+            some = np.flatnonzero(is_wanted)
+            yield rows(found.names(some), found.n_words, found.n[some])
+            here = (missed.holds(found.codes) & is_wanted)[found.at]
+            if around is None:
+                around, possible = here, is_wanted[words]
+                frequent = possible
+                continue
+            around = here | around[:-1] | around[1:]
+            possible = possible[:-1] & frequent[found.n_words - 1 :]
+            begin = np.flatnonzero(around & possible & (found.at == 0))
+            if len(begin):
+                new, n = np.unique(words[begin[:, None] + np.arange(found.n_words)], axis=0, return_counts=True)
+                yield rows(pc.binary_join_element_wise(*(vocabulary.take(pa.array(w)) for w in new.T), " "), found.n_words, n)
+
+    found = _over_chunks(texts, "lang string, phrase string, n_words int, n long", counts)
+    return found.groupBy("lang", "phrase").agg(F.max("n_words").alias("n_words"), F.sum("n").alias("n"))
 
 
 def frequent_phrases(
@@ -180,14 +222,20 @@ def frequent_phrases(
     spaces and tabs; a phrase lies within one piece and is written with single
     spaces. The row with ``n_words`` 0 counts all words of the language. A null
     language is ``und``, a null text is empty. Repeated rows count as often as
-    they occur. The result does not depend on the sample, only the number of
-    passes does.
+    they occur. The sample decides how many phrases are counted, not the result.
     """
     texts = docs.select(F.coalesce(F.col(lang_column), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_column).alias("text"))
     sample = texts.sample(sample_share, seed=1).checkpoint()
-    # Half the share, so that few phrases are missed by chance.
-    proposed = _closed(sample, max(2, int(least * sample_share / 2)), longest, None)
-    return _closed(texts, least, longest, proposed).drop("code")
+    # Half the share, so that few phrases are missed by chance. In the sample, each pass adds one word.
+    in_sample = _frequent_codes(sample, max(2, int(least * sample_share / 2)), 1, 1, Proposals())
+    for n_words in range(2, longest + 1):
+        longer = _frequent_codes(sample, max(2, int(least * sample_share / 2)), n_words, n_words, Proposals(in_sample))
+        in_sample = in_sample.union(longer)
+    proposed = Proposals(in_sample)
+    frequent = _frequent_codes(texts, least, 1, longest, proposed)
+    missed = Proposals(frequent.join(in_sample, "code", "left_anti"))
+    counts = _written_counts(texts, longest, proposed, Proposals(frequent), missed)
+    return counts.where((F.col("n") >= least) | (F.col("n_words") == 0))
 
 
 def collocations(
