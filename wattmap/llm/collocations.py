@@ -36,7 +36,8 @@ _BORDER = b"\xff"  # never part of UTF-8 text
 _CODED = bytes(range(256)).translate(bytes.maketrans(
     bytes(range(65, 91)) + b".,;:!?\n\v\f\r\t", bytes(range(97, 123)) + _BORDER * 10 + b" "
 ))
-_CHUNK = 1 << 22
+_CHUNK = 1 << 21
+_HELD_ROWS = 1 << 20
 _BITS = 27
 _MIX, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -149,17 +150,42 @@ def _counted(lang: str, words: np.ndarray, vocabulary: pa.StringArray, longest:
         found = _Phrases(found.n_words + 1, at, _mixed(found.codes[head] * _STEP + word_codes[last]), np.r_[0, n], names)
 
 
+def _merged(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same counts in fewer rows: those of many chunks, added up while they are few enough to hold."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in counts:
+        held.append(batch)
+        size += len(batch)
+        if size >= _HELD_ROWS:
+            whole = _sums(held)
+            size = len(whole)
+            if size > _HELD_ROWS // 2:
+                yield from whole.to_batches()
+                held, size = [], 0
+            else:
+                held = whole.to_batches()
+    if held:
+        yield from _sums(held).to_batches()
+
+
+def _sums(counts: list[pa.RecordBatch]) -> pa.Table:
+    keys = [name for name in counts[0].schema.names if name != "n"]
+    return pa.Table.from_batches(counts).group_by(keys, use_threads=False).aggregate([("n", "sum")]).rename_columns([*keys, "n"])
+
+
 def _over_chunks(texts: DataFrame, schema: str, rows_of: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
-    """``rows_of(lang, words, vocabulary)`` for all chunks of ``texts(lang, text)``."""
+    """Summed counts ``rows_of(lang, words, vocabulary)`` of all chunks of ``texts(lang, text)``."""
 
-    def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256))
+        rows = (row for part in parts for row in zip(*(column.to_pylist() for column in part.columns)))
         for lang, chunk in _chunks(rows):
             words, vocabulary = _numbered(chunk)
             if len(words):
                 yield from rows_of(lang, words, vocabulary)
 
-    return texts.mapInArrow(tasks, schema)
+    return texts.mapInArrow(lambda batches: _merged(counts(batches)), schema)
 
 
 def _frequent_codes(texts: DataFrame, least: int, shortest: int, longest: int, proposed: Proposals) -> DataFrame:
