@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from tests.conftest import bag, data_dir
-from wattmap.plans import checks, jobs, runs
+from wattmap.plans import checks, jobs, publication, repairs, runs
 from wattmap.plans import reference_sql as R
 from wattmap.sources import ingest, monthly
 
@@ -15,6 +15,7 @@ TABLES = [
     "interval_readings",
     "meter_status",
     "meter_locations",
+    "meter_intervals",
     "tariff_classes",
     "lga_boundaries",
     "postcode_boundaries",
@@ -32,6 +33,10 @@ OTHER_JOBS = {
     "LGA_REPORT_ROWS": runs.lga_report_run,
     "POSTCODE_REPORT_ROWS": runs.postcode_report_run,
     "ALL_REPORT_ROWS": runs.all_reports_run,
+    "LGA_USAGE_CUTOFF": publication.lga_usage_cutoff,
+    "OVERLAP_DISCLOSURE_CHECK": publication.overlap_disclosure_check,
+    "COMPLETED_READINGS": repairs.completed_readings_run,
+    "CLEANED_REPORT_ROWS": repairs.cleaned_reports_run,
 }
 # Stream results; compared in test_streaming.py.
 STREAMS = {"EXPORT_BY_METER_MONTH_ALL_METERS", "LATE_READINGS_BY_MONTH", "DISTINCT_READINGS"}

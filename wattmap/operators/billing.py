@@ -276,3 +276,35 @@ def monthly_slices(lines: DataFrame, window: Window, month_col: str | None = Non
             s = lines.filter(F.col("end_date").between(F.lit(m), F.last_day(F.lit(m))))
         slices.append(s.withColumn("the_month", F.lit(m).cast("date")))
     return reduce(lambda a, b: a.unionByName(b), slices)
+
+
+def usage_across_periods(lines: DataFrame, window: Window) -> DataFrame:
+    """Per meter: volume of lines ending in the period, their part used before it, and what later lines hold of it.
+
+    Columns: meter_id, reported_kwh, carried_in_kwh, carried_out_kwh. The period
+    ends with ``to_date``'s month. A line's volume is spread evenly over its days;
+    without a usable start it falls on its last day. Parts are rounded per line
+    to three decimals. Feed-in and reversed lines don't count, and a meter whose
+    lines neither end in the period nor have days in it is left out.
+    """
+    first, last = F.lit(window.from_date), F.lit(window.month_end)
+    start = F.when(F.col("start_date") <= F.col("end_date"), F.col("start_date")).otherwise(F.col("end_date"))
+    volume = F.coalesce("volume", F.lit(0).cast("decimal(18,3)"))
+    days = F.datediff(F.col("end_date"), F.col("_start")) + 1
+
+    def part(n_days: Column) -> Column:
+        return F.round(volume * n_days / days, 3).cast("decimal(18,3)")
+
+    ends_inside = F.col("end_date") <= last
+    before = F.greatest(F.datediff(first, F.col("_start")), F.lit(0))
+    inside = F.datediff(last, F.greatest("_start", first)) + 1
+    kwh = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,3)")
+    return (
+        billable_lines(lines).where(not_feed_in()).where(F.col("end_date") >= first)
+        .withColumn("_start", start).where(ends_inside | (F.col("_start") <= last))
+        .groupBy("meter_id").agg(
+            kwh(F.when(ends_inside, volume)).alias("reported_kwh"),
+            kwh(F.when(ends_inside, part(before))).alias("carried_in_kwh"),
+            kwh(F.when(~ends_inside, part(inside))).alias("carried_out_kwh"),
+        )
+    )

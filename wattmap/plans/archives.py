@@ -10,8 +10,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +20,8 @@ from wattmap.plans.runs import pooled, shared_facts, write_all_reports, write_la
 from wattmap.plans.standing import meter_area_map
 from wattmap.session import job_dir, materialize, scratch_dir
 from wattmap.sinks.commits import CommitLog
+from wattmap.sinks.csv_report import EXACT_CSV
 from wattmap.sources import extract, ingest
-from wattmap.sources.arrivals import fingerprint
 from wattmap.sources.tables import Tables, read_table
 
 ENERGY = "decimal(38,3)"
@@ -35,21 +33,16 @@ _STATEMENT = (
 class LandedTables(Tables):
     """The input tables as the ingest jobs land them; lines and readings of one period only.
 
-    A table is landed again when its raw files have changed. The period's range
-    on the partition column lets scans skip all other months and days.
+    The rows of new raw files are landed first. The period's range on the
+    partition column lets scans skip all other months and days.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, window: Window):
         super().__init__(spark, data_dir)
         self.window = window
 
-    def _landed(self, name: str, job: Callable[..., DataFrame]) -> DataFrame:
-        out = job_dir(self.spark, f"landed_{name}", self.data_dir, fingerprint(read_table(self.spark, self.data_dir, name)))
-        log = CommitLog(self.spark, out)
-        return log.read("table") if log.is_committed("table") else job(self.spark, self.data_dir, out)
-
     def _read(self, name: str) -> DataFrame:
-        return self._landed(name, getattr(ingest, f"ingest_{name}"))
+        return getattr(ingest, f"ingest_{name}")(self.spark, self.data_dir)
 
     @property
     def billing_lines(self) -> DataFrame:
@@ -62,8 +55,7 @@ class LandedTables(Tables):
         return self._read("interval_readings").where(days).drop("read_date")
 
     def _layer(self, layer: Layer) -> DataFrame:
-        landed = self._landed(layer.table, getattr(ingest, f"load_{layer.table}"))
-        return landed.withColumnRenamed("area", layer.label)
+        return getattr(ingest, f"load_{layer.table}")(self.spark, self.data_dir).withColumnRenamed("area", layer.label)
 
     @property
     def lga_boundaries(self) -> DataFrame:
@@ -144,7 +136,6 @@ def council_statements_run(spark, data_dir, from_date=None, to_date=None, out_di
     w = Window.of(from_date, to_date)
     t = Tables(spark, data_dir)
     log = CommitLog(spark, out_dir or job_dir(spark, "council_statements_run", data_dir, w))
-    csv = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     with scratch_dir(spark, "council_statements_run") as scratch:
         standing, kwh, export = shared_facts(spark, t, w, scratch)
         areas = materialize(meter_area_map(standing, features(t.lga_boundaries, LGA), LGA.label), f"{scratch}/areas")
@@ -154,9 +145,9 @@ def council_statements_run(spark, data_dir, from_date=None, to_date=None, out_di
         version = log.new_version()
         council_statements(kwh, export, areas).withColumn("council", folder).repartition("council").sortWithinPartitions(
             "council", "report", "customer_class"
-        ).write.partitionBy("council").options(**csv).csv(log.data_path(version))
+        ).write.partitionBy("council").options(**EXACT_CSV).csv(log.data_path(version))
     log.commit("statements", version)
-    rows = spark.read.schema(f"{_STATEMENT}, council string").options(**csv, multiLine=True).csv(log.data_path(version))
+    rows = spark.read.schema(f"{_STATEMENT}, council string").options(**EXACT_CSV).csv(log.data_path(version))
     return rows.drop("council")
 
 

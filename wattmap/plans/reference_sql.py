@@ -554,3 +554,115 @@ LGA_SOLAR_EXPORT_SHARE = f"""WITH net AS ({LGA_NET_ENERGY})
 SELECT the_month, lga_name, consumption_kwh, export_kwh,
        CASE WHEN consumption_kwh <> 0 THEN CAST(export_kwh AS DOUBLE) / CAST(consumption_kwh AS DOUBLE) END AS export_share
 FROM net"""
+
+# Each line as one row per day; parts are whole thousandths, halves away from zero.
+LGA_USAGE_CUTOFF = f"""WITH {_LATEST}, {_LGA},
+l AS (SELECT line_id, meter_id, end_date, CAST(coalesce(volume, 0) * 1000 AS HUGEINT) AS v,
+             CASE WHEN start_date <= end_date THEN start_date ELSE end_date END AS begin_date
+      FROM billing_lines WHERE {_BILLABLE} AND {_NOT_FEED_IN}),
+d AS (SELECT *, unnest(generate_series(begin_date, end_date, INTERVAL 1 DAY)) AS day FROM l),
+n AS (SELECT line_id, meter_id, end_date, v, count(*) AS n, count(*) FILTER (day < DATE '2022-07-01') AS n_before,
+             count(*) FILTER (day BETWEEN DATE '2022-07-01' AND DATE '2023-06-30') AS n_in
+      FROM d GROUP BY ALL),
+p AS (SELECT *, end_date BETWEEN DATE '2022-07-01' AND DATE '2023-06-30' AS ends_in,
+             sign(v) * ((2 * abs(v) * n_before + n) // (2 * n)) AS before, sign(v) * ((2 * abs(v) * n_in + n) // (2 * n)) AS inside
+      FROM n)
+SELECT m.area AS lga_name, m.customer_class,
+       CAST(coalesce(sum(v) FILTER (ends_in), 0) / 1000.0 AS DECIMAL(38,3)) AS reported_kwh,
+       CAST(coalesce(sum(before) FILTER (ends_in), 0) / 1000.0 AS DECIMAL(38,3)) AS carried_in_kwh,
+       CAST(coalesce(sum(inside) FILTER (NOT ends_in), 0) / 1000.0 AS DECIMAL(38,3)) AS carried_out_kwh,
+       CAST((coalesce(sum(v) FILTER (ends_in), 0) - coalesce(sum(before) FILTER (ends_in), 0)
+             + coalesce(sum(inside) FILTER (NOT ends_in), 0)) / 1000.0 AS DECIMAL(38,3)) AS used_kwh
+FROM p JOIN lga_map m ON m.meter_id = p.meter_id
+WHERE (ends_in OR n_in > 0) AND m.area IS NOT NULL AND m.customer_class IS NOT NULL
+GROUP BY m.area, m.customer_class"""
+
+OVERLAP_DISCLOSURE_CHECK = f"""WITH {_LATEST}, {_LGA}, {_POA}, {_KWH}, {_EXPORT},
+maps AS (SELECT 'lga' AS layer, * FROM lga_map UNION ALL SELECT 'postcode', * FROM poa_map),
+counted AS (
+  SELECT layer, 'consumption' AS report, the_month, area, customer_class, k.meter_id, kwh
+  FROM meter_month_kwh k JOIN maps m ON k.meter_id = m.meter_id WHERE area IS NOT NULL AND customer_class IS NOT NULL
+  UNION ALL
+  SELECT layer, 'solar', the_month, area, NULL, e.meter_id, solar_kwh_export
+  FROM meter_month_export e JOIN maps m ON e.meter_id = m.meter_id WHERE area IS NOT NULL),
+published AS (
+  SELECT layer, report, the_month, area, customer_class, list(DISTINCT meter_id) AS meters
+  FROM counted GROUP BY ALL HAVING count(*) >= 10 AND area <> 'Other'),
+inner_rows AS (
+  SELECT o.*, i.meters AS inner_meters
+  FROM published o JOIN published i ON o.layer <> i.layer AND o.report = i.report AND o.the_month = i.the_month
+    AND o.customer_class IS NOT DISTINCT FROM i.customer_class AND list_has_all(o.meters, i.meters)),
+rests AS (
+  SELECT layer, report, the_month, area, customer_class, count(*) AS inner_areas,
+         list_filter(any_value(meters), lambda m: NOT list_contains(flatten(list(inner_meters)), m)) AS rest
+  FROM inner_rows GROUP BY ALL)
+SELECT r.layer, r.report, r.the_month, r.area, r.customer_class, CAST(inner_areas AS BIGINT) AS inner_areas,
+       CAST(len(rest) AS BIGINT) AS rest_meters,
+       CAST(coalesce((SELECT sum(x.kwh) FROM (SELECT DISTINCT report, the_month, meter_id, kwh FROM counted) x
+                      WHERE x.report = r.report AND x.the_month = r.the_month AND list_contains(r.rest, x.meter_id)), 0)
+            AS DECIMAL(38,3)) AS rest_kwh
+FROM rests r WHERE len(rest) BETWEEN 1 AND 9"""
+
+# Every expected interval looks at all valid readings of its time of day.
+COMPLETED_READINGS = f"""WITH c AS ({NEWEST_READING_VERSIONS}),
+r AS (SELECT *, CAST(read_at - INTERVAL 1 MICROSECOND AS DATE) AS day,
+             coalesce(export_wh >= 0 AND import_wh >= 0, FALSE) AS valid FROM c),
+lengths AS (
+  SELECT meter_id, max(interval_minutes) AS minutes FROM meter_intervals GROUP BY meter_id
+  HAVING count(DISTINCT interval_minutes) = 1 AND max(interval_minutes) > 0 AND 1440 % greatest(max(interval_minutes), 1) = 0),
+days AS (SELECT DISTINCT meter_id, element, day, minutes FROM r JOIN lengths USING (meter_id)),
+expected AS (
+  SELECT meter_id, element, day, CAST(day AS TIMESTAMP) + to_minutes(minutes * i) AS read_at
+  FROM (SELECT *, unnest(generate_series(1, 1440 // minutes)) AS i FROM days)),
+gaps AS (SELECT * FROM expected e WHERE NOT EXISTS (
+  SELECT 1 FROM r WHERE r.valid AND r.meter_id = e.meter_id AND r.element = e.element AND r.read_at = e.read_at)),
+near AS (
+  SELECT g.meter_id, g.element, g.read_at, v.export_wh, v.import_wh, v.read_at AS source_read_at,
+         row_number() OVER (PARTITION BY g.meter_id, g.element, g.read_at ORDER BY abs(v.day - g.day) NULLS LAST, v.day) AS i
+  FROM gaps g LEFT JOIN r v ON v.valid AND v.meter_id = g.meter_id AND v.element = g.element
+    AND v.read_at - CAST(v.day AS TIMESTAMP) = g.read_at - CAST(g.day AS TIMESTAMP))
+SELECT meter_id, element, read_at, export_wh, import_wh, FALSE AS estimated, CAST(NULL AS TIMESTAMP) AS source_read_at
+FROM r WHERE valid
+UNION ALL SELECT meter_id, element, read_at, export_wh, import_wh, TRUE, source_read_at FROM near WHERE i = 1"""
+
+_SAME = "upper(trim({c}, ' ')) AS {c}"
+_same = lambda *columns: ", ".join(_SAME.format(c=c) for c in columns)
+
+# The repaired tables take the place of the given ones in the shared statements.
+CLEANED_REPORT_ROWS = f"""WITH today AS ({ALL_REPORT_ROWS}),
+lines AS (SELECT * REPLACE ({_same('meter_id', 'units', 'category_id', 'time_block', 'tariff_block')}) FROM main.billing_lines),
+billing_lines AS (
+  SELECT any_value(invoice_id) AS invoice_id, meter_id, end_date, volume, units, category_id, time_block, tariff_block, reversal_id
+  FROM lines GROUP BY lines.invoice_id, meter_id, start_date, end_date, volume, units, category_id, time_block, tariff_block,
+                      reversal_id, created_at),
+interval_readings AS (
+  SELECT meter_id, read_at, export_wh FROM (
+    SELECT *, row_number() OVER (PARTITION BY meter_id, element, read_at
+      ORDER BY loaded_at DESC, export_wh DESC NULLS LAST, import_wh DESC NULLS LAST, quality DESC NULLS LAST) AS i
+    FROM (SELECT * REPLACE ({_same('meter_id', 'element', 'quality')}) FROM main.interval_readings)) WHERE i = 1),
+tariff_classes AS (SELECT upper(trim(tariff, ' ')) AS tariff, min(trim(customer_class, ' ')) AS customer_class FROM main.tariff_classes GROUP BY 1),
+meter_status AS (
+  SELECT * REPLACE ({_same('meter_id', 'supply_connected')}, replace(upper(trim(solar_installed, ' ')), 'YES', 'Yes') AS solar_installed)
+  FROM main.meter_status),
+meter_locations AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY effective_from DESC, lat DESC, lon DESC) AS i
+    FROM (SELECT * REPLACE ({_same('meter_id', 'current_flag')}) FROM main.meter_locations)
+    WHERE expires_on = DATE '9999-12-31' AND current_flag = 'Y' AND {_FINITE}) WHERE i = 1),
+{_LATEST}, {_LGA}, {_POA}, {_KWH}, {_EXPORT},
+placed AS (
+  SELECT 'lga' AS layer, lon, lat, arg_min(area, feature_id) AS area FROM lga_in GROUP BY lon, lat
+  UNION ALL SELECT 'postcode', lon, lat, arg_min(area, feature_id) FROM poa_in GROUP BY lon, lat),
+meters AS (SELECT layer, meter_id, customer_class, area FROM standing_data JOIN placed USING (lon, lat)),
+corrected AS (
+  SELECT layer, 'consumption' AS report, the_month, area, customer_class, coalesce(sum(kwh), 0) AS kwh, count(DISTINCT meter_id) AS n
+  FROM meter_month_kwh JOIN meters USING (meter_id) WHERE customer_class IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT layer, 'solar', the_month, area, NULL, sum(solar_kwh_export), count(DISTINCT meter_id)
+  FROM meter_month_export JOIN meters USING (meter_id) GROUP BY layer, the_month, area)
+SELECT coalesce(t.layer, c.layer) AS layer, coalesce(t.report, c.report) AS report, coalesce(t.the_month, c.the_month) AS the_month,
+       coalesce(t.area, c.area) AS area, coalesce(t.customer_class, c.customer_class) AS customer_class,
+       CAST(coalesce(energy_kwh, 0) AS DECIMAL(38,3)) AS reported_kwh, CAST(coalesce(kwh, 0) AS DECIMAL(38,3)) AS corrected_kwh,
+       CAST(coalesce(nmi_count, 0) AS BIGINT) AS reported_count, CAST(coalesce(n, 0) AS BIGINT) AS corrected_count
+FROM today t FULL JOIN corrected c ON t.layer = c.layer AND t.report = c.report AND t.the_month = c.the_month AND t.area = c.area
+  AND t.customer_class IS NOT DISTINCT FROM c.customer_class"""

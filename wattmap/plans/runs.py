@@ -16,6 +16,8 @@ unless ``out_dir`` is given.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +38,9 @@ from wattmap.periods import Window
 from wattmap.plans import reports
 from wattmap.plans.layers import LGA, POSTCODE, Layer, features
 from wattmap.plans.standing import meter_area_map, standing_data
-from wattmap.session import job_dir, materialize, scratch_dir
+from wattmap.session import in_ranges, job_dir, materialize, scratch_dir
 from wattmap.sinks.commits import CommitLog
-from wattmap.sinks.csv_report import write_named_csv
+from wattmap.sinks.csv_report import EXACT_CSV, write_named_csv
 from wattmap.sources.arrivals import arrivals, fingerprint
 from wattmap.sources.tables import Tables
 
@@ -75,9 +77,14 @@ def _write_layer(spark, out_dir, layer, window, cons, sol, pool) -> DataFrame:
     order_s = ["the_month", layer.label]
     c_path = write_named_csv(cons, out_dir, f"{layer.name}_consumption_kwh_{f}_{t}.csv", order_c)
     s_path = write_named_csv(sol, out_dir, f"{layer.name}_solar_kwh_{f}_{t}.csv", order_s)
-    c = spark.read.schema(_report_schema(layer, "consumption", pool)).option("header", True).csv(c_path)
-    s = spark.read.schema(_report_schema(layer, "solar", pool)).option("header", True).csv(s_path)
-    return c.select(
+    c = spark.read.schema(_report_schema(layer, "consumption", pool)).options(**EXACT_CSV).csv(c_path)
+    s = spark.read.schema(_report_schema(layer, "solar", pool)).options(**EXACT_CSV).csv(s_path)
+    return _both_reports(c, s, layer)
+
+
+def _both_reports(cons: DataFrame, sol: DataFrame, layer: Layer) -> DataFrame:
+    """Consumption and solar rows of one layer in one table."""
+    return cons.select(
         F.lit("consumption").alias("report"),
         "the_month",
         layer.label,
@@ -85,7 +92,7 @@ def _write_layer(spark, out_dir, layer, window, cons, sol, pool) -> DataFrame:
         F.col("kwh").alias("energy_kwh"),
         "nmi_count",
     ).unionByName(
-        s.select(
+        sol.select(
             F.lit("solar").alias("report"),
             "the_month",
             layer.label,
@@ -141,14 +148,17 @@ def all_reports_run(spark, data_dir, from_date=None, to_date=None, pool=False, o
     return write_all_reports(spark, t, w, pool, out_dir)
 
 
-def write_all_reports(spark, t: Tables, w: Window, pool: bool, out_dir: str) -> DataFrame:
-    """All four report files from the tables of ``t``; returns their rows read back."""
+def write_all_reports(spark, t: Tables, w: Window, pool: bool, out_dir: str, one_area: bool = False) -> DataFrame:
+    """All four report files from the tables of ``t``; returns their rows read back.
+
+    With ``one_area``, a point counts in one feature of each layer only.
+    """
     out = []
     with scratch_dir(spark, "all_reports_run") as scratch:
         standing, kwh, export = shared_facts(spark, t, w, scratch)
         for layer in (LGA, POSTCODE):
             areas = materialize(
-                meter_area_map(standing, features(getattr(t, layer.table), layer), layer.label),
+                meter_area_map(standing, features(getattr(t, layer.table), layer), layer.label, one_area=one_area),
                 f"{scratch}/meter_areas_{layer.name}",
             )
             cons, sol = _layer_reports(kwh, export, areas, layer, pool)
@@ -158,17 +168,27 @@ def write_all_reports(spark, t: Tables, w: Window, pool: bool, out_dir: str) ->
 
 def write_layer(spark, out_dir, layer: Layer, w: Window, cons, sol, pool: bool) -> DataFrame:
     """Both files of one layer; returns their rows under column names that all layers share."""
-    return _write_layer(spark, out_dir, layer, w, cons, sol, pool).select(
-        F.lit(layer.name).alias("layer"),
-        "report",
-        "the_month",
-        F.col(layer.label).alias("area"),
-        "customer_class",
-        "energy_kwh",
-        "nmi_count",
+    return _named_alike(_write_layer(spark, out_dir, layer, w, cons, sol, pool), layer)
+
+
+def _named_alike(rows: DataFrame, layer: Layer) -> DataFrame:
+    return rows.select(
+        F.lit(layer.name).alias("layer"), "report", "the_month", F.col(layer.label).alias("area"), "customer_class",
+        "energy_kwh", "nmi_count",
     )
 
 
+def area_figures(spark, t: Tables, w: Window, scratch: str, layers: Iterable[Layer]) -> DataFrame:
+    """The rows of all reports without writing files; facts are kept in ``scratch``."""
+    standing, kwh, export = shared_facts(spark, t, w, scratch)
+    rows = []
+    for layer in layers:
+        areas = meter_area_map(standing, features(getattr(t, layer.table), layer), layer.label)
+        cons, sol = _layer_reports(kwh, export, materialize(areas, f"{scratch}/{layer.name}"), layer, False)
+        rows.append(_named_alike(_both_reports(cons, sol, layer), layer))
+    return reduce(DataFrame.unionByName, rows)
+
+
 def _month_window(w: Window, m: dt.date) -> Window:
     """The part of ``w`` that falls in month ``m`` (billing facts start at ``from_date``)."""
     start = max(w.from_date, m)
@@ -203,16 +223,7 @@ def monthly_backfill_reports(spark, data_dir, from_date=None, to_date=None, pool
         kwh = billing.meter_month_kwh(t.billing_lines, mw).filter(F.col("the_month") == F.lit(m))
         export = solar.meter_month_export(t.interval_readings, t.meter_status, mw)
         cons, sol = _layer_reports(kwh, export, areas, LGA, pool)
-        rows = cons.select(
-            F.lit("consumption").alias("report"), "the_month", LGA.label, "customer_class",
-            F.col("kwh").alias("energy_kwh"), "nmi_count",
-        ).unionByName(
-            sol.select(
-                F.lit("solar").alias("report"), "the_month", LGA.label,
-                F.lit(None).cast("string").alias("customer_class"),
-                F.col("solar_kwh_export").alias("energy_kwh"), "nmi_count",
-            )
-        )
+        rows = _both_reports(cons, sol, LGA)
         log.write(rows, key, partition_by=["report"])
     commits = log.commits()
     parts = [
@@ -261,7 +272,7 @@ def incremental_meter_month_kwh(spark, data_dir, from_date=None, to_date=None, o
     return out.select("the_month", "meter_id", "kwh")
 
 
-def _newest_version(rows: DataFrame) -> DataFrame:
+def newest_versions(rows: DataFrame) -> DataFrame:
     """One row per (meter_id, element, read_at): greatest loaded_at, then values.
 
     An aggregate, so it combines rows within each task before the shuffle.
@@ -296,7 +307,8 @@ def readings_upsert(spark, data_dir, out_dir=None) -> DataFrame:
         else:
             stored = _newest_partitions(log, "day", "read_date", schema, days)
             rows = stored.drop("read_date").unionByName(rows)
-        version = log.store(_newest_version(rows).withColumn("read_date", day).repartition("read_date", "meter_id", "element"), ["read_date"])
+        merged = newest_versions(rows).withColumn("read_date", day)
+        version = log.store(in_ranges(merged, "read_date", "meter_id", "element", "read_at"), ["read_date"])
         log.commit_all({"files": new.files} | dict.fromkeys([f"day-{d.isoformat()}" for d in days], version))
     return _newest_partitions(log, "day", "read_date", schema).select(*schemas.INTERVAL_READINGS.fieldNames())
 

@@ -30,7 +30,8 @@ def standing_rows(tariffs: DataFrame, tariff_classes: DataFrame, current: DataFr
 
 
 def meter_area_map(
-    standing: DataFrame, features: DataFrame, label: str, band: float = DEFAULT_BAND, points: DataFrame | None = None
+    standing: DataFrame, features: DataFrame, label: str, band: float = DEFAULT_BAND, points: DataFrame | None = None,
+    one_area: bool = False,
 ) -> DataFrame:
     """(meter_id, customer_class, ``label``) per standing row and containing feature.
 
@@ -41,10 +42,13 @@ def meter_area_map(
     splits a skewed partition (one point holding many meters).
 
     ``points`` may name a cheaper source that holds all points of ``standing``,
-    such as the current locations, so that ``standing`` is computed once.
+    such as the current locations, so that ``standing`` is computed once. With
+    ``one_area``, a point in several features lies in that of the least id only.
     """
     points = standing if points is None else points
     placed = points_within(points.select("lon", "lat"), features, label, band)
+    if one_area:
+        placed = placed.groupBy("lon", "lat").agg(F.min_by(label, "feature_id").alias(label))
     return standing.join(
         placed, (standing["lon"] == placed["lon"]) & (standing["lat"] == placed["lat"]), "left"
     ).select("meter_id", "customer_class", F.col(label))

@@ -71,6 +71,8 @@ METER_LOCATIONS = StructType(
     ]
 )
 
+METER_INTERVALS = StructType([StructField("meter_id", StringType()), StructField("interval_minutes", LongType())])
+
 TARIFF_CLASSES = StructType(
     [StructField("tariff", StringType()), StructField("customer_class", StringType())]
 )
@@ -111,6 +113,7 @@ TABLES = {
     "interval_readings": INTERVAL_READINGS,
     "meter_status": METER_STATUS,
     "meter_locations": METER_LOCATIONS,
+    "meter_intervals": METER_INTERVALS,
     "tariff_classes": TARIFF_CLASSES,
     "lga_boundaries": LGA_BOUNDARIES,
     "postcode_boundaries": POSTCODE_BOUNDARIES,

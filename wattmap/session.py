@@ -72,6 +72,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+def in_ranges(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` dealt out in ranges of the columns, for writing a table partitioned by the first one.
+
+    A partition gets few files and a large one several tasks. The number of
+    ranges is given, because Spark would otherwise merge small ones into one
+    task, which then writes the files of all partitions one after the other.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *columns)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to Parquet at ``path`` (a folder of this run) and read it back.
 

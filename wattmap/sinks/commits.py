@@ -22,6 +22,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_JOIN = ","  # between the versions that one key consists of
+
 
 class CommitLog:
     def __init__(self, spark: SparkSession, root: str):
@@ -82,11 +84,19 @@ class CommitLog:
         return version
 
     def read(self, key: str, schema=None) -> DataFrame | None:
-        """The newest committed version of ``key``, or None if there is none."""
-        version = self.commits().get(key)
-        if version is None:
+        """The newest committed contents of ``key``, or None if there are none."""
+        versions = self.versions(key)
+        if not versions:
             return None
         r = self.spark.read
         if schema is not None:
             r = r.schema(schema)
-        return r.parquet(self.data_path(version))
+        return r.parquet(*map(self.data_path, versions))
+
+    def versions(self, key: str) -> list[str]:
+        """The versions that make up the contents of ``key``; several if rows were added to it."""
+        return self.commits().get(key, "").split(_JOIN) if self.is_committed(key) else []
+
+    def extended(self, key: str, version: str) -> str:
+        """What to commit for ``key`` so that the rows of ``version`` are added to its contents."""
+        return _JOIN.join([*self.versions(key), version])

@@ -6,6 +6,11 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+#: For writing and reading: texts come back as they were, with quotes, line breaks and outer spaces.
+EXACT_CSV = {
+    "header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
 
 def write_named_csv(df: DataFrame, out_dir: str, file_name: str, order_by: list[str]) -> str:
     """Write ``df`` sorted by ``order_by`` to ``<out_dir>/<file_name>``; returns the path.
@@ -28,7 +33,7 @@ def write_named_csv(df: DataFrame, out_dir: str, file_name: str, order_by: list[
         df.select(*cols)
         .repartition(1)
         .sortWithinPartitions(*order_by)
-        .write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .write.options(**EXACT_CSV)
         .csv(staging)
     )
     staging_path = Path(staging)

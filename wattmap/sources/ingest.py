@@ -2,9 +2,10 @@
 
 Each job splits its input into valid rows and a quarantine that keeps the row
 unchanged with a ``reason``. Both land as committed versions below ``out_dir``
-(see ``wattmap.sinks.commits``): a rerun over the same input commits a new,
-identical version that replaces the old one, so rows are never doubled.
-The output of each job is the landed table read back.
+(see ``wattmap.sinks.commits``). A rerun lands the rows of new files only; if a
+file has changed or is gone, everything is landed again and replaces the old
+contents, so rows are never doubled. The output of each job is the landed table
+read back.
 """
 
 from __future__ import annotations
@@ -16,10 +17,14 @@ from wattmap import schemas
 from wattmap.functions import month_start
 from wattmap.operators.quality import malformed_features
 from wattmap.plans.layers import LGA, POSTCODE, Layer, features
-from wattmap.session import job_dir
+from wattmap.session import in_ranges, job_dir
 from wattmap.sinks.commits import CommitLog
+from wattmap.sources.arrivals import arrivals
 from wattmap.sources.tables import read_table
 
+# Additions after which a table is written anew, so that its files don't get ever more and smaller.
+MAX_ADDITIONS = 32
+
 
 def _reason(checks: list[tuple[Column, str]]) -> Column:
     """First failed check's label, or null when the row is valid."""
@@ -38,18 +43,22 @@ def land(
     schema=None,
     spread_by: list[str] | None = None,
 ) -> DataFrame:
-    """Split ``df`` by ``checks``, commit table and quarantine, return the table.
+    """Split the rows of ``df``'s new files by ``checks``, add them to table and quarantine, return the table.
 
     ``spread_by`` deals the valid rows out in ranges of these columns, so that
     a partition gets few files and a large one several tasks.
     """
-    tagged = df.withColumn("_reason", _reason(checks))
-    valid = tagged.filter(F.col("_reason").isNull()).drop("_reason")
-    bad = tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     log = CommitLog(spark, out_dir)
-    if spread_by:
-        valid = valid.repartitionByRange(*spread_by)
-    log.commit_all({"quarantine": log.store(bad), "table": log.store(valid, partition_by)})
+    new = arrivals(log, df)
+    if new.files:
+        anew = new.restart or len(log.versions("table")) >= MAX_ADDITIONS
+        tagged = (df if anew else new.rows).withColumn("_reason", _reason(checks))
+        valid = tagged.filter(F.col("_reason").isNull()).drop("_reason")
+        bad = tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+        if spread_by:
+            valid = in_ranges(valid, *spread_by)
+        parts = {"quarantine": log.store(bad), "table": log.store(valid, partition_by)}
+        log.commit_all({"files": new.files} | (parts if anew else {k: log.extended(k, v) for k, v in parts.items()}))
     return log.read("table", schema)
 
 

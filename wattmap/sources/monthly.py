@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmap import schemas
-from wattmap.functions import month_start
 from wattmap.operators.billing import monthly_slices
 from wattmap.periods import Window
 from wattmap.session import job_dir
 from wattmap.sinks.commits import CommitLog
-from wattmap.sources.tables import read_table
+from wattmap.sources.ingest import ingest_billing_lines
 
 SCAN_COLUMNS = [
     "the_month", "line_id", "meter_id", "end_date", "volume", "units",
@@ -19,25 +17,17 @@ SCAN_COLUMNS = [
 ]
 
 
-def month_partitioned_lines(spark, data_dir, out_dir=None) -> DataFrame:
-    """Every billing line with an end date, landed once as a table partitioned by ``the_month``."""
-    log = CommitLog(spark, out_dir or job_dir(spark, "month_partitioned_lines", data_dir))
-    table = log.read("table")
-    if table is None:
-        lines = read_table(spark, data_dir, "billing_lines").filter(F.col("end_date").isNotNull())
-        log.write(lines.withColumn("the_month", month_start("end_date")), "table", ["the_month"])
-        table = log.read("table")
-    return table.select(*schemas.BILLING_LINES.fieldNames(), "the_month")
-
-
 def monthly_scan_billing(spark, data_dir, from_date=None, to_date=None, out_dir=None) -> DataFrame:
     """Billing lines of the reporting months, read one month slice at a time.
 
-    Lines are landed as they are in a month-partitioned table, and each slice
-    reads one ``the_month`` partition (partition pruning), so no Spark
-    partition mixes two months and the union of the slices is one scan of the
-    whole range.
+    Reads the month-partitioned table of ``ingest_billing_lines``, to which the
+    lines of new files are added first. Each slice reads one ``the_month``
+    partition (partition pruning), so no Spark partition mixes two months. The
+    few lines that ingest keeps out of the table are read from its quarantine.
     """
     w = Window.of(from_date, to_date)
-    table = month_partitioned_lines(spark, data_dir, out_dir)
-    return monthly_slices(table, w, month_col="the_month").select(*[F.col(c) for c in SCAN_COLUMNS])
+    out_dir = out_dir or job_dir(spark, "ingest_billing_lines", data_dir)
+    table = ingest_billing_lines(spark, data_dir, out_dir)
+    apart = CommitLog(spark, out_dir).read("quarantine", table.schema)
+    apart = apart.where(F.col("the_month").between(F.lit(w.first_month), F.lit(w.last_month)))
+    return monthly_slices(table, w, month_col="the_month").unionByName(apart).select(*SCAN_COLUMNS)
