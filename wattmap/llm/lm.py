@@ -24,10 +24,13 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ORDERS = 6
 #: Contexts of fewer bytes are counted in one small table.
@@ -40,6 +43,7 @@ _BUCKETS = 24
 _END = b"\n"
 _LOWER = b"\1" + bytes(range(1, 65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _CHUNK = 1 << 21
+_SCORED = 1 << 19
 _PART = 1 << 15
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -314,22 +318,9 @@ class _Costs:
         return costs
 
 
-class _Known(dict):
-    """log10 of the smoothed count of frequent words, NaN for others; remembers words up to a limit."""
-
-    def __init__(self, keys: np.ndarray, n: np.ndarray):
-        self._logs = dict(zip(keys.tolist(), np.log10(n + SMOOTHING).tolist()))
-
-    def __missing__(self, word: bytes) -> float:
-        if len(self) >= FREQUENT_WORDS:
-            self.clear()
-        self[word] = value = self._logs.get(_word_key(word), np.nan)
-        return value
-
-
 @dataclass
 class _Learned:
-    """What scoring needs. A worker process keeps it, and what it remembers, from task to task."""
+    """What scoring needs. A worker process keeps it from task to task."""
 
     grams: np.ndarray
     costs: np.ndarray
@@ -341,8 +332,51 @@ class _Learned:
         return _Costs(self.grams, self.costs)
 
     @cached_property
-    def known(self) -> _Known:
-        return _Known(self.keys, self.n)
+    def _words(self) -> tuple[np.ndarray, np.ndarray]:
+        at = np.argsort(self.keys)
+        return np.r_[self.keys[at], np.iinfo(np.int64).max], np.r_[np.log10(self.n[at] + SMOOTHING), np.nan]
+
+    def logs(self, keys: np.ndarray) -> np.ndarray:
+        """log10 of the smoothed count of frequent words, NaN for others."""
+        known, logs = self._words
+        at = np.searchsorted(known[:-1], keys)
+        return np.where(known[at] == keys, logs[at], np.nan)
+
+
+def _small_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of some hundred kilobytes of text, or one text."""
+    for batch in batches:
+        size = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        part = np.cumsum(size + 1) // _SCORED
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
+def _lists(values: np.ndarray, rows: np.ndarray, n_rows: int) -> pa.ListArray:
+    """Values as one list per row, given the ascending row of each."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32)), pa.array(values))
+
+
+def _measured(batch: pa.RecordBatch, learned: _Learned) -> list[pa.Array]:
+    """Tokens, those that are frequent, their logs, bits, other words and other grams of each ``text``."""
+    texts = [tokens(t) for t in batch["text"].to_pylist()]
+    sizes = np.array([len(t) for t in texts])
+    row = np.repeat(np.arange(len(texts)), sizes)
+    words = pa.array([w for t in texts for w in t], pa.binary()).dictionary_encode()
+    keys = np.array([_word_key(w) for w in words.dictionary.to_pylist()], np.int64)
+    which = words.indices.to_numpy()
+    logs = learned.logs(keys)[which]
+    rare = np.isnan(logs)
+    coded, at = _grams(texts)
+    costs = learned.bits(coded)
+    others = np.flatnonzero(np.isnan(costs))
+    costs[others] = 0
+    return [
+        pa.array(sizes), pa.array(sizes - np.bincount(row[rare], minlength=len(texts))),
+        pa.array(np.bincount(row[~rare], logs[~rare], minlength=len(texts)).astype(float)), pa.array(np.add.reduceat(costs, at)),
+        _lists(keys[which[rare]], row[rare], len(texts)),
+        _lists(coded[others], np.searchsorted(at, others, side="right") - 1, len(texts)),
+    ]
 
 
 def score(docs: DataFrame, training: DataFrame, text_column: str = "text") -> DataFrame:
@@ -367,28 +401,18 @@ def score(docs: DataFrame, training: DataFrame, text_column: str = "text") -> Da
     costs = _costs(grams.withColumn("wanted", _is_frequent(grams)), short, model).toArrow()
     shared = context.broadcast(_Learned(*(x.to_numpy() for x in (costs["key"], costs["cost"], frequent["key"], frequent["n"]))))
 
-    @F.pandas_udf("n_tokens long, n_found long, logs double, bits double, rare array<long>, rare_grams array<long>")
-    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        bits, known = shared.value.bits, shared.value.known
-        for batch in batches:
-            rows = []
-            for chunk in _in_chunks(batch):
-                coded, at = _grams(chunk)
-                costs = bits(coded)
-                others = np.flatnonzero(np.isnan(costs))
-                costs[others] = 0
-                other_grams = np.split(coded[others], np.searchsorted(others, at[1:]))
-                for text, cost, grams in zip(chunk, np.add.reduceat(costs, at), other_grams):
-                    logs = np.array([known[w] for w in text])
-                    rare = np.flatnonzero(np.isnan(logs))
-                    keys = np.array([_word_key(text[i]) for i in rare], np.int64)
-                    rows.append((len(text), len(text) - len(rare), np.nansum(logs), cost, keys, grams))
-            yield pd.DataFrame(rows, columns=["n_tokens", "n_found", "logs", "bits", "rare", "rare_grams"])
-
-    found = docs.select(
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _small_parts(batches):
+            yield pa.RecordBatch.from_arrays([part["doc"], part["row"], *_measured(part, shared.value)], names=names)
+
+    rows = docs.select(
         F.struct(F.lit(0).alias("_"), *(c for c in docs.columns if c not in new and c != text_column)).alias("doc"),
-        F.monotonically_increasing_id().alias("row"), measure(F.col(text_column)).alias("m"),
-    ).checkpoint()
+        F.monotonically_increasing_id().alias("row"), F.col(text_column).alias("text"),
+    )
+    measures = "n_tokens long, n_found long, logs double, bits double, rare array<long>, rare_grams array<long>"
+    names = ["doc", "row", *StructType.fromDDL(measures).names]
+    schema = StructType([rows.schema["doc"], rows.schema["row"], *StructType.fromDDL(measures)])
+    found = rows.mapInArrow(measure, schema).select("doc", "row", F.struct(*names[2:]).alias("m")).checkpoint()
     rest = (
         found.select("row", F.explode("m.rare").alias("key")).join(words, "key").groupBy("row")
         .agg(F.count("*").alias("n_rest"), F.sum(F.log10(F.col("n") + SMOOTHING)).alias("logs_rest"))
