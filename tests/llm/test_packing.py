@@ -39,9 +39,9 @@ def checked(pieces, length=2048):
     return whole, 1 - used / max(full, 1)
 
 
-def tokenized(texts):
+def tokenized(texts, special_tokens=True):
     t = Tokenizer.from_file(os.path.join(DIR, "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
+    t.encode_special_tokens = not special_tokens
     return [[*x.ids, 1] for x in t.encode_batch([x or "" for x in texts], add_special_tokens=False)]
 
 
@@ -55,8 +55,11 @@ def test_round_trip_with_little_padding(spark):
 
 def test_odd_texts(documents):
     texts = [*ODD_TEXTS, "a  b \r\n\n c\x85d", "  lead", "trail  ", "it's\tI'LL we're", "́a‍b"]
-    whole, _ = checked(packing.pack(documents(texts, clashing=True).coalesce(1), DIR, length=64), 64)
-    assert whole == dict(enumerate(tokenized(texts)))
+    texts += ["a <|endoftext|> b", "<|endoftext|><|endoftext|>  ", "x\n<|endoftext|"]
+    for special in (True, False):
+        pieces = packing.pack(documents(texts, clashing=True).coalesce(1), DIR, length=64, special_tokens=special)
+        assert checked(pieces, 64)[0] == dict(enumerate(tokenized(texts, special)))
+    assert 50256 in tokenized(texts)[-3] and 50256 not in tokenized(texts, False)[-3]
 
 
 def test_documents_begin_at_zero_after_every_cut(documents):

@@ -28,6 +28,8 @@ SENTENCE_PENALTY = 4
 CLAUSE_PENALTY = 8
 SPLIT_PENALTY = 64
 RANKS = "byte_bpe_50k.tiktoken"
+#: The vocabulary's one special token; its id follows the ranks.
+SPECIAL = "<|endoftext|>"
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SENTENCE_ENDS, _CLAUSE_ENDS = (b".", b"!", b"?", b"\n"), (b",", b";", b":", b"|", b")")
@@ -44,10 +46,11 @@ class Encoder(dict):
     _words = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
     _limit = 400_000
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_tokens: bool = True):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("bytes", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._special = np.array([max(ranks.values()) + 1], "<u4").tobytes() if special_tokens else None
         self.penalties = np.full(max(ranks.values()) + 2, -1)
         for ends, penalty in ((_CLAUSE_ENDS, CLAUSE_PENALTY), (_SENTENCE_ENDS, SENTENCE_PENALTY)):
             self.penalties[[i for token, i in ranks.items() if token.endswith(ends)]] = penalty
@@ -58,15 +61,21 @@ class Encoder(dict):
         self[word] = ids = np.array(self._encoding.encode_ordinary(word), "<u4").tobytes()
         return ids
 
+    def _ids(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, self._words.findall(text)))
+
     def encode(self, text: str | None) -> np.ndarray:
-        """Ids of a whole text and the end-of-document id; the text's own look-alikes of special tokens are text."""
-        ids = b"".join(map(self.__getitem__, self._words.findall(text or "")))
+        """Ids of a whole text and the end-of-document id."""
+        if self._special is None:
+            ids = self._ids(text or "")
+        else:
+            ids = self._special.join(map(self._ids, (text or "").split(SPECIAL)))
         return np.append(np.frombuffer(ids, "<u4"), np.uint32(END_OF_DOCUMENT))
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
-    return Encoder(path)
+def encoder(path: str, special_tokens: bool = True) -> Encoder:
+    return Encoder(path, special_tokens)
 
 
 def _candidates(ids: np.ndarray, ends: np.ndarray, by_token: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,6 +140,7 @@ def _close(ids: np.ndarray, ends: np.ndarray, by_token: np.ndarray, length: int,
 
 def pack(
     docs: DataFrame, tokenizer_dir: str, length: int = 2048, id_column: str = "doc_id", text_column: str = "text",
+    special_tokens: bool = True,
 ) -> DataFrame:
     """Pieces of documents, by sequence: every id of every document is in exactly one piece.
 
@@ -140,11 +150,14 @@ def pack(
     are empty and have the end-of-document id alone; repeated rows are packed
     as often as they occur. Each task packs its own rows in their order and
     holds some tens of sequences and one document at a time.
+
+    As the tokenizer does by default, ``SPECIAL`` in a text becomes the special
+    token; without ``special_tokens`` it is read as ordinary text.
     """
     path = os.path.join(tokenizer_dir, RANKS)
 
     def tasks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(path)
+        encode = encoder(path, special_tokens)
         sequence = TaskContext.get().partitionId() << 36
         names, held, sizes, done = [], [], [], 0
 
