@@ -4,9 +4,11 @@ All keys and passwords here are made up for the tests.
 """
 
 import hashlib
+import math
 import random
 import re
 import string
+import time
 
 from pyspark.sql import functions as F
 
@@ -98,3 +100,35 @@ def test_redaction_keeps_everything_else(documents):
     assert [r["text"] for r in rows] == ["\U0001f600 [secret]; then [secret].", PROSE, None, "[secret]"]
     assert credentials.redact(docs).columns == docs.columns
     assert credentials.redact(documents([])).count() == 0
+
+
+def plain_surprise(text):
+    """The three randomness tests of one string, computed by definition."""
+    letters = next(a for a, _ in credentials.ENCODINGS if set(text) <= set(a))
+    codes, size, n = [letters.index(c) for c in text], len(letters), len(text)
+    tail = lambda z: math.erfc(abs(z) / math.sqrt(2))
+    chi = sum((codes.count(c) - n / size) ** 2 / (n / size) for c in range(size))
+    spread = 2 / (9 * (size - 1))
+    uniform = ((chi / (size - 1)) ** (1 / 3) - (1 - spread)) / math.sqrt(spread)
+    high = [2 * c >= size for c in codes]
+    runs = 1 + sum(a != b for a, b in zip(high, high[1:]))
+    mean = 1 + 2 * sum(high) * (n - sum(high)) / n
+    runs = (runs - mean) / math.sqrt((mean - 1) * (mean - 2) / (n - 1))
+    middle = (size - 1) / 2
+    serial = sum((a - middle) * (b - middle) for a, b in zip(codes, codes[1:])) / ((size**2 - 1) / 12) / math.sqrt(n - 1)
+    return -math.log10(3 * max(min(tail(max(uniform, 0)), tail(runs), tail(serial)), 1e-300))
+
+
+def test_randomness_tests_equal_their_definition(spark):
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(a, k=n)) + "a7" for a in (string.ascii_letters + string.digits, "0123456789abcdef", "ab12") for n in (30, 200, 3000)]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", credentials.surprise(F.col("t")).alias("s")).collect()
+    for row in found:
+        assert abs(row["s"] - min(plain_surprise(row["t"]), 30)) < 0.01 * max(1, row["s"])
+
+
+def test_a_million_characters_are_tested_quickly(documents):
+    key = "".join(random.Random(6).choices(string.ascii_letters + string.digits, k=1_000_000))
+    begun = time.monotonic()
+    spans = documents([f"data {key} end"]).select(credentials.findings(F.col("text")).alias("s")).first()["s"]
+    assert [(s["start"], s["end"]) for s in spans] == [(5, 1_000_005)] and time.monotonic() - begun < 60

@@ -108,9 +108,7 @@ def surprise(string: Column) -> Column:
         )
 
     def coded(letters: Column) -> Column:
-        codes = F.transform(
-            F.sequence(F.lit(1), F.length(string)), lambda i: (F.position(F.substr(string, i, F.lit(1)), letters) - 1).cast("double")
-        )
+        codes = F.transform(F.split(string, ""), lambda c: (F.position(c, letters) - 1).cast("double"))
         return let(F.struct(codes.alias("codes"), F.length(letters).cast("double").alias("size")), battery)
 
     mixed = F.rlike(string, F.lit("[0-9]")) & F.rlike(string, F.lit("[A-Za-z]"))
