@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,14 +64,16 @@ class Chain:
     words: dict[str, int]
     weights: list[np.ndarray]
 
-    def features(self, texts: pd.Series) -> np.ndarray:
-        x = np.zeros((len(texts), len(self.words)))
-        for i, text in enumerate(texts):
-            x[i, [self.words[w] for w in self.words.keys() & marks(text)]] = 1
+    def features(self, found: Iterable[Iterable[str]]) -> np.ndarray:
+        """Which of the chain's words are among the :func:`marks` of each document."""
+        rows = [[self.words[w] for w in self.words.keys() & words] for words in found]
+        x = np.zeros((len(rows), len(self.words)))
+        for i, row in enumerate(rows):
+            x[i, row] = 1
         return x
 
-    def fit(self, texts: pd.Series, labels: pd.DataFrame, fold: np.ndarray) -> Chain:
-        x = self.features(texts)
+    def fit(self, found: Iterable[Iterable[str]], labels: pd.DataFrame, fold: np.ndarray) -> Chain:
+        x = self.features(found)
         for category in self.categories:
             y = labels[category].to_numpy(float)
             self.weights.append(_logistic(x, y))
@@ -81,7 +84,7 @@ class Chain:
         return self
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
-        x, found = self.features(texts), {}
+        x, found = self.features(map(marks, texts)), {}
         for category, w in zip(self.categories, self.weights):
             odds = _log_odds(x, w)
             found[category] = 1 / (1 + np.exp(-odds))
@@ -107,7 +110,7 @@ def train(
     words = F.pandas_udf(lambda texts: texts.map(lambda t: sorted(marks(t))), "array<string>")
     # The picked rows are few by the bound above, so the documents need not be shuffled.
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(picked), "id")
-    rows = rows.select("id", "text", words("text").alias("words"), *categories).checkpoint()
+    rows = rows.select("id", words("text").alias("words"), *categories).checkpoint()
     n, *positive = rows.agg(F.count("*"), *(F.coalesce(F.sum(c), F.lit(0)) for c in categories)).first()
     seen = (
         rows.select(F.explode("words").alias("word"), *categories).groupBy("word")
@@ -118,11 +121,13 @@ def train(
         apart = F.pow(F.col(category) - F.col("n") * ones / max(n, 1), 2) / (F.col("n") * (n - F.col("n") + 1.0))
         telling |= {r["word"] for r in seen.orderBy(apart.desc(), "word").limit(WORDS_PER_CATEGORY).collect()}
     chain = Chain(categories, {w: i for i, w in enumerate(sorted(telling))}, [])
-    sample = rows.select("text", *categories, F.pmod(F.xxhash64("id", F.lit(1)), FOLDS).alias("fold")).toArrow().to_pandas()
+    # The driver learns which telling words a document has, not its text.
+    known = F.array_intersect("words", F.array(*map(F.lit, sorted(telling))).cast("array<string>"))
+    sample = rows.select(known.alias("words"), *categories, F.pmod(F.xxhash64("id", F.lit(1)), FOLDS).alias("fold")).toArrow().to_pandas()
     if not len(sample):
         chain.weights = [np.r_[np.zeros(len(chain.words) + i), -8.0] for i in range(len(categories))]
         return chain
-    return chain.fit(sample["text"], sample, sample["fold"].to_numpy())
+    return chain.fit(sample["words"], sample, sample["fold"].to_numpy())
 
 
 def probabilities(text: Column, chain: Chain) -> Column:
