@@ -37,7 +37,7 @@ _CODED = bytes(range(256)).translate(bytes.maketrans(
     bytes(range(65, 91)) + b".,;:!?\n\v\f\r\t", bytes(range(97, 123)) + _BORDER * 10 + b" "
 ))
 _CHUNK = 1 << 21
-_HELD_ROWS = 1 << 20
+_HELD_ROWS = 1 << 19
 _BITS = 27
 _MIX, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 

@@ -141,10 +141,31 @@ def classify(text: Column, profiles: dict[str, np.ndarray]) -> Column:
     return nearest.asNondeterministic()(text)  # so that a filter on the result does not compute it again
 
 
-def rejected(lang_pred: Column, score: Column) -> Column:
-    """Whether a text has no letters, or is as far from every language as random letters would be.
+def chance_scores(profiles: dict[str, np.ndarray], lengths: tuple[int, ...] = (64, 256, 1024, 4096, 16384), draws: int = 64) -> dict[int, float]:
+    """The highest scores that texts of random letters reach, by their length in characters.
 
-    Random vectors have a cosine of 0 with a standard deviation of one over
-    the root of the dimensions; two of these is the limit.
+    Random letters share common trigrams with every language, and the shorter a
+    text is, the more its score varies.
     """
-    return (lang_pred == UNDETERMINED) | (score < 2 / DIMENSIONS**0.5)
+    random = np.random.default_rng(DIMENSIONS)
+    letters = np.array([*"abcdefghijklmnopqrstuvwxyz"])
+    found = {}
+    for length in lengths:
+        texts = ["".join(np.where(random.random(length) < 1 / 6, " ", random.choice(letters, length))) for _ in range(draws)]
+        vectors = bundle(texts)
+        norm = np.linalg.norm(vectors, axis=1, keepdims=True)
+        found[length] = float(max((((vectors / norm) @ v).max() for v in profiles.values()), default=0.0))
+    return found
+
+
+def rejected(found: Column, text: Column, chance: dict[int, float]) -> Column:
+    """Whether a text has no letters, or is no nearer to any language than random letters can be.
+
+    ``found`` is the result of :func:`classify`, ``chance`` that of
+    :func:`chance_scores`. Texts shorter than its shortest length stay if they
+    have a letter: so few trigrams don't tell a word from random letters.
+    """
+    limit = F.lit(0.0)
+    for length, score in sorted(chance.items()):
+        limit = F.when(F.length(text) >= length, F.lit(score)).otherwise(limit)
+    return (found["lang_pred"] == UNDETERMINED) | (found["score"] < limit)
