@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmap.llm import credentials, language, mixing, packing, simhash
-from wattmap.session import materialize, run_dir
+from wattmap.session import materialize, run_dir, scratch_dir
 from wattmap.sources.tables import table_path
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters or unlike any language; ``lang`` becomes the language found."""
+    """Drop documents without letters or no nearer to a language than random ones; ``lang`` becomes the language found."""
     profiles = language.prototypes(docs)
     found = docs.withColumn("lang", language.classify(F.col("text"), profiles))
-    kept = found.where(~language.rejected(F.col("lang.lang_pred"), F.col("lang.score")))
+    kept = found.where(~language.rejected(F.col("lang"), F.col("text"), language.chance_scores(profiles)))
     return kept.withColumn("lang", F.col("lang.lang_pred"))
 
 
@@ -54,9 +54,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages on the folder's ``documents``; intermediates go to the cluster's shared folder."""
+    """All stages on the folder's ``documents``; what lies between them goes to the shared folder and is removed."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    out = run_dir(spark, "corpus")
-    for number, (name, stage) in enumerate(STAGES):
-        docs = materialize(stage(spark, docs, data_dir), f"{out}/{number}-{name}")
-    return docs
+    *earlier, (_, last) = STAGES
+    with scratch_dir(spark, "corpus") as between:
+        for number, (name, stage) in enumerate(earlier):
+            docs = materialize(stage(spark, docs, data_dir), f"{between}/{number}-{name}")
+        return materialize(last(spark, docs, data_dir), run_dir(spark, "corpus"))
