@@ -1,7 +1,9 @@
 """SimHash near-duplicates against a plain computation of every pair."""
 
 import re
+from itertools import combinations
 
+import pytest
 import xxhash
 
 from tests.conftest import data_dir
@@ -41,16 +43,31 @@ def test_equals_every_pair_compared(spark):
     assert found == {(i, f"{prints[i]:016x}", lowest[i]) for i in prints}
 
 
-def test_links_at_two_bits_and_not_at_three(spark):
+@pytest.mark.parametrize("rings", [1, 2, 3])
+def test_links_at_two_bits_and_not_at_three(spark, rings):
     base = 0x0123456789ABCDEF
     near = [base ^ (1 << a) ^ (1 << b) for a, b in ((0, 63), (12, 13), (25, 26), (38, 51), (5, 40))]
     far = [base ^ 0b111 << 60, base ^ (1 << 1 | 1 << 30 | 1 << 59)]
     values = sorted(x - (1 << 64) if x >> 63 else x for x in [base, *near, *far])
-    found = simhash.linked_fingerprints(spark.createDataFrame([(v,) for v in values], "fp long"), 2).collect()
+    found = simhash.linked_fingerprints(spark.createDataFrame([(v,) for v in values], "fp long"), 2, rings).distinct().collect()
     wanted = {(a, b) for a in values for b in values if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= 2}
     assert {tuple(r) for r in found} == wanted and len(found) == len(wanted)
 
 
+def test_every_difference_within_the_distance_has_a_chain():
+    for distance, rings in ((0, 1), (1, 2), (2, 1), (2, 2)):
+        chains = simhash._chains(range(64), distance, rings)
+        for places in combinations(range(64), distance):
+            differ = sum(1 << p for p in places)
+            assert any(not differ & key and all((differ & b).bit_count() <= n for b, n in steps) for key, steps in chains)
+
+
+def test_candidates_by_chance_stay_few_as_tables_grow():
+    for n in (10**5, 10**7, 10**9, 10**11):
+        chains = simhash._chains(range(64), 2, simhash.rings_for(n))
+        assert sum(n / 2 ** key.bit_count() for key, _ in chains) < 4
+
+
 def test_odd_texts(odd_documents):
     found = simhash.near_duplicates(odd_documents).collect()
     assert len(found) == odd_documents.count()

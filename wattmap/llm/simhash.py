@@ -6,11 +6,15 @@ segment starts a chain in which the first ``l`` segments together differ in at
 most ``l * max_distance / segments`` bits, for every ``l``. The budgets of the
 first steps round down to zero, so those segments are equal: they are the join
 key. The later steps are checked before the full distance.
+
+A key of one ring has about 26 bits. In a large table many fingerprints share
+those by chance, so the bits outside the key form a ring of their own, whose
+equal segments make the key longer.
 """
 
 from __future__ import annotations
 
-from itertools import pairwise
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -21,6 +25,8 @@ from pyspark.sql import functions as F
 from wattmap.llm.graph import connected_components
 
 BITS = 64
+SPARE_BITS = 3  # of a key, beyond those that number the fingerprints
+MAX_RINGS = 3
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -61,32 +67,58 @@ def _signed(x: int) -> int:
     return x - (1 << BITS) if x >= 1 << (BITS - 1) else x
 
 
-def _chain_masks(max_distance: int) -> list[list[int]]:
-    """``[l - 1][i]``: the bits of the ``l`` segments that start at segment ``i`` of the ring."""
-    m = 2 * max_distance + 1
-    segments = [(1 << b) - (1 << a) for a, b in pairwise(BITS * i // m for i in range(m + 1))]
-    return [[_signed(sum(segments[(i + j) % m] for j in range(n))) for i in range(m)] for n in range(1, m + 1)]
+def _bits(positions: Sequence[int]) -> int:
+    return sum(1 << p for p in positions)
+
 
+def _chains(positions: Sequence[int], max_distance: int, rings: int) -> list[tuple[int, list[tuple[int, int]]]]:
+    """Every place where a chain can start, as the bits that must be equal and the later steps ``(bits, budget)``.
 
-def linked_fingerprints(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
-    """Pairs ``(src, dst)`` of the distinct fingerprints ``(fp)`` that differ in at most ``max_distance`` bits."""
-    masks = _chain_masks(max_distance)
-    m = len(masks)
-    budgets = [n * max_distance // m for n in range(1, m + 1)]
-    exact = sum(b == 0 for b in budgets)
-    start = F.explode(F.sequence(F.lit(0), F.lit(m - 1)))
+    Fingerprints within ``max_distance`` at these positions meet all the conditions of at least one.
+    """
+    m = 2 * max_distance + 1
+    segments = [positions[len(positions) * i // m : len(positions) * (i + 1) // m] for i in range(m)]
+    found = []
+    for i in range(m):
+        turned = segments[i:] + segments[:i]
+        steps = [(_bits(sum(map(list, turned[:n]), [])), n * max_distance // m) for n in range(1, m + 1)]
+        key = [bits for bits, budget in steps if budget == 0][-1]
+        later = [step for step in steps if step[1]]
+        rest = [p for p in positions if not key >> p & 1]
+        inner = _chains(rest, max_distance, rings - 1) if rings > 1 else [(0, [])]
+        found += [(key | more, later + checks) for more, checks in inner]
+    return found
+
+
+def rings_for(n_fingerprints: int, max_distance: int = 2) -> int:
+    """How many rings make keys so long that few of the fingerprints share one by chance."""
+    rings = 1
+    while rings < MAX_RINGS and min(key.bit_count() for key, _ in _chains(range(BITS), max_distance, rings)) < (
+        SPARE_BITS + n_fingerprints.bit_length()
+    ):
+        rings += 1
+    return rings
+
+
+def linked_fingerprints(distinct: DataFrame, max_distance: int = 2, rings: int = 1) -> DataFrame:
+    """Pairs ``(src, dst)`` of the distinct fingerprints ``(fp)`` that differ in at most ``max_distance`` bits.
+
+    ``rings`` changes how many candidates are compared, not the pairs; some return more than once.
+    """
+    chains = _chains(range(BITS), max_distance, rings)
+    starts = F.explode(F.sequence(F.lit(0), F.lit(len(chains) - 1)))
 
-    def chain(i: Column, n: int) -> Column:
-        return F.get(F.array(*map(F.lit, masks[n - 1])), i)
+    def of_start(i: Column, values: Sequence[int]) -> Column:
+        return F.get(F.array(*(F.lit(_signed(v)) for v in values)), i)
 
-    keyed = distinct.select("fp", start.alias("i")).select(
-        "fp", "i", F.col("fp").bitwiseAND(chain(F.col("i"), exact)).alias("key")
+    keyed = distinct.select("fp", starts.alias("i")).select(
+        "fp", "i", F.col("fp").bitwiseAND(of_start(F.col("i"), [key for key, _ in chains])).alias("key")
     )
     a, b = keyed.alias("a"), keyed.alias("b")
     differ = F.col("a.fp").bitwiseXOR(F.col("b.fp"))
     near = F.col("a.fp") < F.col("b.fp")
-    for n in range(exact + 1, m + 1):
-        near &= F.bit_count(differ.bitwiseAND(chain(F.col("a.i"), n))) <= budgets[n - 1]
+    for steps in zip(*(checks for _, checks in chains)):
+        near &= F.bit_count(differ.bitwiseAND(of_start(F.col("a.i"), [bits for bits, _ in steps]))) <= steps[0][1]
     same = (F.col("a.i") == F.col("b.i")) & (F.col("a.key") == F.col("b.key"))
     return a.join(b, same & near).select(F.col("a.fp").alias("src"), F.col("b.fp").alias("dst"))
 
@@ -97,7 +129,8 @@ def fingerprint_groups(found: DataFrame, max_distance: int = 2) -> DataFrame:
     Copies share a fingerprint, so they cost one row here however many they are.
     """
     distinct = found.select("fp").distinct().checkpoint()
-    grouped = connected_components(linked_fingerprints(distinct, max_distance))
+    rings = rings_for(distinct.count(), max_distance)
+    grouped = connected_components(linked_fingerprints(distinct, max_distance, rings))
     return distinct.join(grouped, distinct.fp == grouped.node, "left").select(
         "fp", F.coalesce("component", "fp").alias("component")
     )
