@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tests.conftest import data_dir
 from wattmap.llm import embeddings, queries
@@ -35,9 +36,12 @@ def test_equals_every_pair_compared(spark):
     assert Counter(map(tuple, queries.embedding_near_duplicates(spark, sf).collect())) == wanted
 
 
-def test_many_cells_and_blocks_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("pivots, large", [(1024, 10**6), (3, 40), (1, 30)])
+def test_many_cells_and_blocks_lose_no_link(spark, monkeypatch, pivots, large):
     monkeypatch.setattr(embeddings, "ROWS_PER_PIVOT", 20)
     monkeypatch.setattr(embeddings, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(embeddings, "MAX_PIVOTS", pivots)
+    monkeypatch.setattr(embeddings, "LARGE_CELL_ROWS", large)
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(12, 8))
     vectors = centres[rng.integers(0, 12, 400)] + rng.normal(size=(400, 8)) * 0.12

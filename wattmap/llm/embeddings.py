@@ -4,8 +4,9 @@ Unit vectors with a cosine of ``c`` lie ``sqrt(2 - 2c)`` apart. Pivots taken
 from the data split the space into cells of nearest pivots. By the triangle
 inequality a vector can only have a partner across a cell's border if it lies
 within that distance of the border, so it is copied to just those cells, and
-every cell is joined on its own. Large cells are cut into blocks, so no task
-holds more than two blocks.
+every cell is joined on its own. Large cells are cut again by pivots of their
+own, so cells stay about as large however many vectors there are. What no pivots
+can part is joined in blocks, so no task holds more than two blocks.
 """
 
 from __future__ import annotations
@@ -22,6 +23,13 @@ from wattmap.llm.graph import connected_components
 BLOCK_ROWS = 2048
 ROWS_PER_PIVOT = 4096
 MAX_PIVOTS = 1024
+PIVOTS_APART = 3  # times the distance of linked vectors
+PLACED_ROWS = 1024  # compared with all pivots at once
+# Cells with more rows are cut again, a few times at most: a group too dense to be cut is joined in blocks.
+LARGE_CELL_ROWS = 8 * ROWS_PER_PIVOT
+MAX_CUTS = 2
+_CELL_NUMBERS = 1 << 20
+_PLACED = "node long, part string, vector array<double>, n long, cell long, own boolean, guest int"
 
 
 def _usable(vector: Column) -> Column:
@@ -35,30 +43,83 @@ def _units(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _pivots(classes: DataFrame) -> dict[int, np.ndarray]:
+def _spread(units: np.ndarray, radius: float) -> np.ndarray:
+    """The vectors without those close to an earlier one: borders within a dense group would copy most of its rows."""
+    kept = units[:1]
+    for unit in units[1:]:
+        if np.linalg.norm(kept - unit, axis=1).min() > PIVOTS_APART * radius:
+            kept = np.vstack([kept, unit])
+    return kept
+
+
+def _pivots(classes: DataFrame, radius: float) -> dict[int, np.ndarray]:
     """At most MAX_PIVOTS unit vectors of the data, by their length."""
     k = min(MAX_PIVOTS, 1 + classes.count() // ROWS_PER_PIVOT)
     picked = classes.select("vector").orderBy(F.xxhash64("node")).limit(k).toArrow().to_pandas()
-    return {n: _units(same) for n, same in picked["vector"].groupby(picked["vector"].map(len))}
+    return {n: _spread(_units(same), radius) for n, same in picked["vector"].groupby(picked["vector"].map(len))}
+
+
+def _placed(rows: pd.DataFrame, pivots: np.ndarray, radius: float) -> Iterator[pd.DataFrame]:
+    """The rows with each ``cell`` they take part in: that of the nearest pivot, and later ones with a border in reach."""
+    between = np.stack([np.linalg.norm(pivots - pivot, axis=1) for pivot in pivots])
+    cells = np.arange(len(pivots))
+    for at in range(0, len(rows), PLACED_ROWS):
+        some = rows.iloc[at : at + PLACED_ROWS]
+        near = _units(some["vector"]) @ pivots.T
+        home = near.argmax(axis=1)
+        apart = between[home]
+        to_border = (near.max(axis=1, keepdims=True) - near) / np.where(apart, apart, 1)
+        row, cell = np.nonzero((cells == home[:, None]) | ((cells > home[:, None]) & (to_border <= radius + 1e-9)))
+        yield some.iloc[row].assign(cell=cell, own=cell == home[row])
 
 
 def _cells(classes: DataFrame, radius: float) -> DataFrame:
-    """A row per class and cell it takes part in; ``own`` marks its nearest pivot's cell."""
-    pivots = _pivots(classes)
+    """A row per class and cell it takes part in; ``own`` marks its nearest pivot's cell.
+
+    ``guest`` has a bit for each larger cell, cut up since, that the row only visited.
+    """
+    pivots = _pivots(classes, radius)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for length, rows in batch.groupby(batch["vector"].map(len)):
-                own_of = pivots.get(length, np.zeros((1, length)))
-                near = _units(rows["vector"]) @ own_of.T
-                home = near.argmax(axis=1)
-                apart = np.linalg.norm(own_of[home][:, None] - own_of[None], axis=2)
-                to_border = (near.max(axis=1, keepdims=True) - near) / np.where(apart, apart, 1)
-                cells = np.arange(len(own_of))
-                row, cell = np.nonzero((cells == home[:, None]) | ((cells > home[:, None]) & (to_border <= radius + 1e-9)))
-                yield rows.iloc[row].assign(cell=cell, own=cell == home[row])
+                for placed in _placed(rows, pivots.get(length, np.zeros((1, length))), radius):
+                    yield placed.assign(guest=0)
 
-    return classes.mapInPandas(place, "node long, part string, vector array<double>, n long, cell int, own boolean")
+    placed = classes.mapInPandas(place, _PLACED).checkpoint()
+    for _ in range(MAX_CUTS):
+        large = (
+            placed.groupBy("part", "cell").agg(F.count("*").alias("rows")).where(F.col("rows") > LARGE_CELL_ROWS).checkpoint()
+        )
+        if large.isEmpty():
+            break
+        cut = _cut(placed.join(large, ["part", "cell"]), radius)
+        placed = placed.join(large, ["part", "cell"], "left_anti").unionByName(cut).checkpoint()
+    return placed
+
+
+def _cut(placed: DataFrame, radius: float) -> DataFrame:
+    """Large cells, each cut into smaller ones by pivots from its own ``rows``; the rows are dealt out to many tasks."""
+    deals = F.ceil(F.col("rows") / LARGE_CELL_ROWS).cast("int")
+    drawn = F.pmod(F.xxhash64("node", F.lit("pivot")), F.col("rows"))
+    wanted = F.least(F.lit(MAX_PIVOTS), F.ceil(F.col("rows") / ROWS_PER_PIVOT))
+    pivots = placed.where(drawn < wanted).select(
+        "part", "cell", "node", "vector", F.explode(F.sequence(F.lit(0), deals - 1)).alias("deal")
+    ).toDF("part", "cell", "node", "vector", "deal")
+    dealt = placed.withColumn("deal", F.pmod(F.xxhash64("node"), deals).cast("int")).drop("rows")
+
+    def place(rows: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty:
+            return rows.drop(columns="deal")
+        cell, guest = rows["cell"].iat[0], rows["guest"] * 2 + ~rows["own"]
+        if pivots.empty:  # drawn by chance, so none may be
+            return rows.assign(guest=guest, own=True, cell=(cell + 1) * _CELL_NUMBERS).drop(columns="deal")
+        units = _spread(_units(pivots.sort_values("node")["vector"]), radius)
+        found = pd.concat(_placed(rows.assign(guest=guest).drop(columns="deal"), units, radius))
+        return found.assign(cell=(cell + 1) * _CELL_NUMBERS + found["cell"])
+
+    by = ["part", "cell", "deal"]
+    return dealt.groupBy(*by).cogroup(pivots.groupBy(*by)).applyInPandas(place, _PLACED)
 
 
 def _blocks(placed: DataFrame) -> DataFrame:
@@ -85,8 +146,8 @@ def _blocks(placed: DataFrame) -> DataFrame:
     )
     copies = F.when(F.col("own"), F.concat(as_home, as_any)).otherwise(as_any)
     return placed.join(sizes, ["part", "cell"]).select(
-        "part", "cell", "node", "vector", "n", "own", F.explode(copies).alias("at")
-    ).select("part", "cell", "node", "vector", "n", "own", "at.*")
+        "part", "cell", "node", "vector", "n", "own", "guest", F.explode(copies).alias("at")
+    ).select("part", "cell", "node", "vector", "n", "own", "guest", "at.*")
 
 
 def _matches(min_cosine: float):
@@ -98,7 +159,9 @@ def _matches(min_cosine: float):
         if len(home) and len(other):
             u, v = np.nonzero(_units(home["vector"]) @ _units(other["vector"]).T >= min_cosine)
             a, b = home["node"].to_numpy()[u], other["node"].to_numpy()[v]
-            u, v, a, b = (x[a != b] for x in (u, v, a, b))
+            # Two guests of one larger cell meet in another.
+            counted = (a != b) & (home["guest"].to_numpy()[u] & other["guest"].to_numpy()[v] == 0)
+            u, v, a, b = (x[counted] for x in (u, v, a, b))
             visits = ~other["own"].to_numpy()[v]
             nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
             i, j = at[: len(a)], at[len(a) :]
@@ -143,7 +206,7 @@ def near_vectors(
         .withColumn("node", F.monotonically_increasing_id()).checkpoint()
     )
     radius = (2 - 2 * min_cosine) ** 0.5
-    pairs = _blocks(_cells(classes.select("node", "part", "vector", "n"), radius).checkpoint())
+    pairs = _blocks(_cells(classes.select("node", "part", "vector", "n"), radius))
     found = pairs.groupBy("part", "cell", "h", "a").applyInPandas(
         _matches(min_cosine), "node long, links long, root long"
     ).checkpoint()
