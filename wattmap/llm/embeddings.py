@@ -5,8 +5,9 @@ from the data split the space into cells of nearest pivots. By the triangle
 inequality a vector can only have a partner across a cell's border if it lies
 within that distance of the border, so it is copied to just those cells, and
 every cell is joined on its own. Large cells are cut again by pivots of their
-own, so cells stay about as large however many vectors there are. What no pivots
-can part is joined in blocks, so no task holds more than two blocks.
+own. What no pivots can part is joined in blocks, so no task holds more than
+two blocks. Vectors that point everywhere lie near many borders: their copies
+grow with the number of cells, more slowly than the comparisons fall.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ ROWS_PER_PIVOT = 4096
 MAX_PIVOTS = 1024
 PIVOTS_APART = 3  # times the distance of linked vectors
 PLACED_ROWS = 1024  # compared with all pivots at once
-# Cells with more rows are cut again, a few times at most: a group too dense to be cut is joined in blocks.
-LARGE_CELL_ROWS = 8 * ROWS_PER_PIVOT
+# Cells with more rows of their own are cut again, as comparing blocks then costs more than copying rows to
+# new cells; this happens a few times at most, so a group too dense to be cut is joined in blocks.
+LARGE_CELL_ROWS = 64 * BLOCK_ROWS
 MAX_CUTS = 2
 _CELL_NUMBERS = 1 << 20
 _PLACED = "node long, part string, vector array<double>, n long, cell long, own boolean, guest int"
@@ -89,7 +91,9 @@ def _cells(classes: DataFrame, radius: float) -> DataFrame:
     placed = classes.mapInPandas(place, _PLACED).checkpoint()
     for _ in range(MAX_CUTS):
         large = (
-            placed.groupBy("part", "cell").agg(F.count("*").alias("rows")).where(F.col("rows") > LARGE_CELL_ROWS).checkpoint()
+            placed.groupBy("part", "cell")
+            .agg(F.sum(F.col("own").cast("int")).alias("homes"), F.count("*").alias("rows"))
+            .where(F.col("homes") > LARGE_CELL_ROWS).checkpoint()
         )
         if large.isEmpty():
             break
@@ -102,11 +106,11 @@ def _cut(placed: DataFrame, radius: float) -> DataFrame:
     """Large cells, each cut into smaller ones by pivots from its own ``rows``; the rows are dealt out to many tasks."""
     deals = F.ceil(F.col("rows") / LARGE_CELL_ROWS).cast("int")
     drawn = F.pmod(F.xxhash64("node", F.lit("pivot")), F.col("rows"))
-    wanted = F.least(F.lit(MAX_PIVOTS), F.ceil(F.col("rows") / ROWS_PER_PIVOT))
+    wanted = F.least(F.lit(MAX_PIVOTS), F.ceil(F.col("homes") / ROWS_PER_PIVOT))
     pivots = placed.where(drawn < wanted).select(
         "part", "cell", "node", "vector", F.explode(F.sequence(F.lit(0), deals - 1)).alias("deal")
     ).toDF("part", "cell", "node", "vector", "deal")
-    dealt = placed.withColumn("deal", F.pmod(F.xxhash64("node"), deals).cast("int")).drop("rows")
+    dealt = placed.withColumn("deal", F.pmod(F.xxhash64("node"), deals).cast("int")).drop("homes", "rows")
 
     def place(rows: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
         if rows.empty:
