@@ -57,5 +57,22 @@ def test_boilerplate_phrases_in_running_text_stay(documents):
     assert found[0]["kept"]
 
 
+def test_boilerplate_of_other_languages_goes(documents):
+    prose = [
+        "Au printemps, les habitants du village ont repeint ensemble la vieille école près de la rivière.",
+        "Im Frühjahr haben die Leute im Dorf gemeinsam die alte Schule am Fluss neu gestrichen und gefeiert.",
+        "En primavera, los vecinos del pueblo pintaron juntos la vieja escuela que está cerca del río.",
+        "Wer weiterlesender Schüler ist, liest abends.",
+    ]
+    banners = [
+        "Tous droits réservés. Mentions légales et politique de confidentialité.",
+        "Alle Rechte vorbehalten. Es gilt unsere Datenschutzerklärung.",
+        "Todos los derechos reservados. Lea también nuestro aviso legal.",
+    ]
+    lines_of = [x for pair in zip(prose, [*banners, ""]) for x in pair if x]
+    found = lines.clean(documents(["\n".join(lines_of)])).first()
+    assert found["clean_text"] == "\n".join(prose) and found["kept"]
+
+
 def test_empty_table(documents):
     assert lines.clean(documents([])).count() == 0

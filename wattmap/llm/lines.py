@@ -15,9 +15,19 @@ MAX_LOST = 0.5
 SHORT_LINE_WORDS = 8
 # Phrases of site furniture; a short line that holds one, or a line half filled by them, is no text of its own.
 BOILERPLATE = (
+    # English
     "all rights reserved", "accept cookies", "cookie policy", "privacy policy", "terms of use", "terms of service",
     "click here", "read more", "sign up", "log in", "subscribe to", "enable javascript", "skip to content",
     "licensed under", "powered by",
+    # French
+    "tous droits réservés", "accepter les cookies", "politique de confidentialité", "conditions d'utilisation",
+    "mentions légales", "cliquez ici", "lire la suite", "se connecter", "aller au contenu",
+    # German
+    "alle rechte vorbehalten", "cookies akzeptieren", "datenschutzerklärung", "nutzungsbedingungen", "hier klicken",
+    "klicken sie hier", "weiterlesen", "jetzt anmelden", "zum inhalt springen",
+    # Spanish
+    "todos los derechos reservados", "aceptar cookies", "política de privacidad", "condiciones de uso", "aviso legal",
+    "haga clic aquí", "leer más", "iniciar sesión", "saltar al contenido",
 )
 BOILERPLATE_LINE_WORDS = 20
 _FURNITURE = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{N}}])"
