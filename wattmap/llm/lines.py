@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,17 +66,29 @@ def repeated_words(found: Column) -> Column:
     return F.coalesce(covered, F.lit(0).cast("long"))
 
 
-def keeps_line(line: Column) -> Column:
-    """Whether a line reads as text: no menu, no boilerplate, and long or ended like a sentence."""
+def holds_furniture(text: Column) -> Column:
+    """Whether one of the boilerplate phrases stands anywhere in a text."""
+    low = F.lower(text)
+    return reduce(or_, (F.contains(low, F.lit(phrase)) for phrase in BOILERPLATE))
+
+
+def reads_as_text(line: Column) -> Column:
+    """Whether a line is no menu, and long or ended like a sentence."""
     menu = F.length(F.regexp_replace(line, r"[^|»›•·>]", "")) >= 3
+    return ~menu & ((F.size(words(line)) >= SHORT_LINE_WORDS) | F.rlike(line, F.lit(_END)))
+
+
+def is_furniture(line: Column) -> Column:
+    """Whether a line is short and holds a boilerplate phrase, or is half filled by them."""
     low = F.lower(line)
-    furniture = F.lit(False)
-    for phrase in BOILERPLATE:
-        furniture |= F.contains(low, F.lit(phrase))
-    n_words = F.size(words(line))
     filled = 2 * F.length(F.regexp_replace(low, _FURNITURE, "")) <= F.length(low)
-    furniture &= F.rlike(low, F.lit(_FURNITURE)) & ((n_words < BOILERPLATE_LINE_WORDS) | filled)
-    return ~menu & ~furniture & ((n_words >= SHORT_LINE_WORDS) | F.rlike(line, F.lit(_END)))
+    return F.rlike(low, F.lit(_FURNITURE)) & ((F.size(words(line)) < BOILERPLATE_LINE_WORDS) | filled)
+
+
+def clean_lines(text: Column) -> Column:
+    """The lines of a text that pass the rules. Phrases are looked for in the whole text first, as most have none."""
+    passing = F.filter(F.split(text, "\n"), reads_as_text)
+    return F.when(holds_furniture(text), F.filter(passing, lambda x: ~is_furniture(x))).otherwise(passing)
 
 
 def clean(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -99,7 +114,7 @@ def clean(docs: DataFrame, text_column: str = "text") -> DataFrame:
             solid(text).alias("word_chars"),
             (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
             let(worded, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long")).alias("n_dup_lines"),
-            F.array_join(F.filter(F.split(text, "\n"), keeps_line), "\n").alias("clean_text"),
+            F.array_join(clean_lines(text), "\n").alias("clean_text"),
         )
         .select("doc", "w.*", "word_chars", "n_symbols", "n_dup_lines", "clean_text")
     )
