@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.conftest import data_dir
@@ -80,3 +82,13 @@ def test_odd_rows_and_empty_table(odd_documents, documents):
     found = {tuple(r) for r in collocations.collocations(odd_documents, least=3, top=5).collect()}
     assert found == plain_collocations(plain_counts(rows), 3, 5)
     assert collocations.collocations(documents([])).collect() == []
+
+
+def test_counts_of_many_codes_travel_in_few_rows():
+    codes = np.random.default_rng(1).integers(-(2**63), 2**63, 100_000)
+    counts = lambda n: pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], names=["code", "n"])
+    rows = [b for n in (np.arange(100_000), np.ones(100_000, np.int64)) for b in collocations._packed(iter([counts(n)]))]
+    assert sum(map(len, rows)) <= 2 * 4096
+    in_order = pa.Table.from_batches(rows).sort_by("range").to_batches(max_chunksize=7)
+    found = pa.Table.from_batches(collocations._unpacked(iter(in_order), 100))["code"].to_numpy()
+    assert set(found >> 16) == set(codes[99:] >> 16)

@@ -19,6 +19,8 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -39,6 +41,7 @@ _CODED = bytes(range(256)).translate(bytes.maketrans(
 _CHUNK = 1 << 21
 _HELD_ROWS = 1 << 19
 _BITS = 27
+_RANGE_BITS, _CODE_BYTES = 12, 6
 _MIX, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -171,11 +174,45 @@ def _merged(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sums(counts: list[pa.RecordBatch]) -> pa.Table:
     keys = [name for name in counts[0].schema.names if name != "n"]
-    return pa.Table.from_batches(counts).group_by(keys, use_threads=False).aggregate([("n", "sum")]).rename_columns([*keys, "n"])
+    return pa.Table.from_batches(counts).group_by(keys, use_threads=False).aggregate([("n", "sum")]).rename_columns([*keys, "n"]).combine_chunks()
 
 
-def _over_chunks(texts: DataFrame, schema: str, rows_of: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
-    """Summed counts ``rows_of(lang, words, vocabulary)`` of all chunks of ``texts(lang, text)``."""
+def _packed(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of codes with one row for each range of codes, so that Spark need not hold a row per phrase.
+
+    Only the first ``_CODE_BYTES`` bytes of a code are kept.
+    """
+    for batch in counts:
+        codes, n = batch.column("code").to_numpy().view(np.uint64), batch.column("n").to_numpy()
+        order = np.argsort(codes)
+        codes, n = codes[order], n[order]
+        ranges = (codes >> np.uint64(64 - _RANGE_BITS)).astype(np.int32)
+        begin = np.flatnonzero(np.diff(ranges, prepend=-1))
+        edges = np.r_[begin, len(codes)].astype(np.int32)
+        cut = codes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, -_CODE_BYTES:]
+        joined = lambda data, size: pa.Array.from_buffers(
+            pa.binary(), len(begin), [None, pa.py_buffer(edges * np.int32(size)), pa.py_buffer(data.tobytes())]
+        )
+        yield pa.RecordBatch.from_arrays([pa.array(ranges[begin]), joined(cut, _CODE_BYTES), joined(n, 8)], names=["range", "codes", "n"])
+
+
+def _unpacked(counts: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Codes that occur ``least`` times, from packed counts that are sorted by range."""
+    rows = (row for batch in counts for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for _, same_range in groupby(rows, itemgetter(0)):
+        _, cut, n = (b"".join(parts) if isinstance(parts[0], bytes) else parts for parts in zip(*same_range))
+        codes = np.zeros((len(cut) // _CODE_BYTES, 8), np.uint8)
+        codes[:, -_CODE_BYTES:] = np.frombuffer(cut, np.uint8).reshape(-1, _CODE_BYTES)
+        found, place = np.unique(codes.view("<i8").ravel(), return_inverse=True)
+        found = found[np.bincount(place, np.frombuffer(n, np.int64)) >= least]
+        if len(found):
+            yield pa.RecordBatch.from_arrays([pa.array(found)], names=["code"])
+
+
+def _over_chunks(
+    texts: DataFrame, schema: str, rows_of: Callable[..., Iterator[pa.RecordBatch]], written: Callable[..., Iterator[pa.RecordBatch]] = iter
+) -> DataFrame:
+    """Summed counts ``rows_of(lang, words, vocabulary)`` of all chunks of ``texts(lang, text)``, as ``written``."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256))
@@ -185,7 +222,7 @@ def _over_chunks(texts: DataFrame, schema: str, rows_of: Callable[..., Iterator[
             if len(words):
                 yield from rows_of(lang, words, vocabulary)
 
-    return texts.mapInArrow(lambda batches: _merged(counts(batches)), schema)
+    return texts.mapInArrow(lambda batches: written(_merged(counts(batches))), schema)
 
 
 def _frequent_codes(texts: DataFrame, least: int, shortest: int, longest: int, proposed: Proposals) -> DataFrame:
@@ -200,8 +237,9 @@ def _frequent_codes(texts: DataFrame, least: int, shortest: int, longest: int, p
                     [pa.array(found.codes[some].view(np.int64)), pa.array(found.n[some].astype(np.int64))], names=["code", "n"]
                 )
 
-    counts = _over_chunks(texts, "code long, n long", codes).groupBy("code").agg(F.sum("n").alias("n"))
-    return counts.where(F.col("n") >= least).select("code").checkpoint()
+    counts = _over_chunks(texts, "range int, codes binary, n binary", codes, _packed)
+    in_order = counts.repartition("range").sortWithinPartitions("range")
+    return in_order.mapInArrow(lambda batches: _unpacked(batches, least), "code long").checkpoint()
 
 
 def _written_counts(texts: DataFrame, longest: int, proposed: Proposals, wanted: Proposals, missed: Proposals) -> DataFrame:
