@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tests.builders import D, T, line, reading, status, tables
+from wattmap import schemas
 from wattmap.operators import billing, quality
 
 
@@ -102,3 +103,10 @@ def test_conflicting_readings_count_a_null_as_a_value(spark):
     ])
     got = rows(quality.conflicting_readings(t.interval_readings), "meter_id", "versions", "deliveries")
     assert got == sorted([("null-and-value", 2, 3), ("import", 3, 3), (None, 2, 2)], key=str)
+
+
+def test_conflicting_readings_hold_only_a_count_for_each_interval(spark):
+    readings = spark.createDataFrame([], schemas.INTERVAL_READINGS)
+    plan = quality.conflicting_readings(readings.union(readings))._jdf.queryExecution().analyzed().toString()
+    over_all = [line for line in plan.splitlines() if "Aggregate [" in line][-1]
+    assert "count(" in over_all and "min(" not in over_all

@@ -125,30 +125,24 @@ def malformed_features(features: DataFrame) -> DataFrame:
     return features.filter(F.col("rings").isNotNull() & bad).select("feature_id")
 
 
-def _differs(value: str) -> Column:
-    """Whether a group holds two or more values, null being one."""
-    nulls_and_values = F.count(value).between(1, F.count(F.lit(1)) - 1)
-    return F.coalesce(F.min(value) != F.max(value), F.lit(False)) | nulls_and_values
-
-
 def conflicting_readings(readings: DataFrame) -> DataFrame:
     """Meter intervals delivered with more than one distinct (export, import) pair.
 
-    Almost every interval has one pair, which its least and greatest values
-    tell; distinct pairs are counted only for the others.
+    Almost every interval is delivered once. The first pass over all of them only
+    counts deliveries, so that tasks hold little for each; values are compared
+    for the others.
     """
     keys = ["meter_id", "element", "read_at"]
-    found = readings.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.min("loaded_at").alias("first_loaded"),
-        F.max("loaded_at").alias("last_loaded"),
-        (_differs("export_wh") | _differs("import_wh")).alias("_differs"),
-    ).filter("_differs")
-    facts = ["deliveries", "first_loaded", "last_loaded"]
-    found = found.select(*(F.col(k).alias(f"_{k}") for k in keys), *facts)
+    repeated = readings.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    repeated = repeated.select(*(F.col(k).alias(f"_{k}") for k in keys))
     return (
-        readings.join(found, [readings[k].eqNullSafe(found[f"_{k}"]) for k in keys])
-        .groupBy(*keys, *facts)
-        .agg(F.countDistinct(F.struct("export_wh", "import_wh")).alias("versions"))
-        .select(*keys, "versions", *facts)
+        readings.join(repeated, [readings[k].eqNullSafe(repeated[f"_{k}"]) for k in keys], "left_semi")
+        .groupBy(*keys, "export_wh", "import_wh")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("versions"), F.sum("n").alias("deliveries"),
+            F.min("first").alias("first_loaded"), F.max("last").alias("last_loaded"),
+        )
+        .filter("versions > 1")
     )
