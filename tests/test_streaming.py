@@ -80,3 +80,10 @@ def test_lga_solar_stream_equals_report(spark, scratch):
         jobs.meter_areas(t, w, LGA), LGA.label, w, state,
     )
     assert bag(got.collect()) == bag(jobs.lga_solar_report(spark, ODD).collect())
+
+
+def test_unseen_rows_take_one_shuffle(spark):
+    table = lambda *rows: spark.createDataFrame(rows, "a string, b bigint")
+    found = streaming.unseen_rows(table(("x", 1), ("x", 1), ("x", None), (None, 2), (None, 3)), table(("x", None), (None, 2), ("y", 5)))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted(found.collect(), key=str) == sorted([("x", 1), (None, 3)], key=str)

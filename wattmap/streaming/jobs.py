@@ -136,6 +136,14 @@ def late_readings_stream(spark: SparkSession, readings: DataFrame, out_dir: str)
     )
 
 
+def unseen_rows(rows: DataFrame, before: DataFrame | None) -> DataFrame:
+    """The distinct rows that are not among those ``before``, null equal to null, found in one shuffle."""
+    marked = rows.withColumn("_seen", F.lit(False))
+    if before is not None:
+        marked = marked.unionByName(before.withColumn("_seen", F.lit(True)))
+    return marked.groupBy(*rows.columns).agg(F.max("_seen").alias("_seen")).where(~F.col("_seen")).select(*rows.columns)
+
+
 def distinct_readings_stream(spark: SparkSession, readings: DataFrame, out_dir: str) -> DataFrame:
     """Emit each reading once: exact repeats (all seven columns equal) are dropped.
 
@@ -153,10 +161,11 @@ def distinct_readings_stream(spark: SparkSession, readings: DataFrame, out_dir:
 
     def on_batch(df: DataFrame, batch_id: int):
         key = f"batch-{batch_id:012d}"
-        rows, before = df.distinct().withColumn("load_date", load_date), emitted(key)
+        rows, before = df.withColumn("load_date", load_date), emitted(key)
         if before is not None:
             dates = [r[0] for r in df.select(load_date).distinct().collect()]
-            rows = rows.subtract(before.filter(F.col("load_date").isin(dates)).select(*rows.columns))
+            before = before.filter(F.col("load_date").isin(dates))
+        rows = unseen_rows(rows, before)
         # Files that hold few load dates each are skipped by the filter above.
         log.write(rows.repartitionByRange("load_date", "meter_id").sortWithinPartitions("load_date"), key)
 
