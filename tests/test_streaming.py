@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import bag, data_dir
 from wattmap import schemas
+from wattmap.functions import wall_time_epoch_micros
 from wattmap.operators import solar
 from wattmap.periods import Window
 from wattmap.plans import jobs
@@ -87,3 +88,10 @@ def test_unseen_rows_take_one_shuffle(spark):
     found = streaming.unseen_rows(table(("x", 1), ("x", 1), ("x", None), (None, 2), (None, 3)), table(("x", None), (None, 2), ("y", 5)))
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
     assert sorted(found.collect(), key=str) == sorted([("x", 1), (None, 3)], key=str)
+
+
+def test_wall_time_micros_are_computed_without_text(spark):
+    times = spark.sql("SELECT explode(array(timestamp_ntz'1970-01-02 00:00:01.000007', timestamp_ntz'1969-12-31 23:59:59.999999')) AS t")
+    found = times.select(wall_time_epoch_micros("t").alias("n"))
+    assert [r["n"] for r in found.collect()] == [86_401_000_007, -1]
+    assert "date_format" not in found._jdf.queryExecution().analyzed().toString()

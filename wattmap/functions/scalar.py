@@ -53,6 +53,6 @@ def wall_time_epoch_micros(ts_ntz: Column | str) -> Column:
     c = _col(ts_ntz)
     day = F.unix_date(F.to_date(c)).cast("bigint")
     seconds_of_day = F.hour(c) * 3600 + F.minute(c) * 60
-    # second() drops the fraction; add it back from the formatted microseconds.
-    micros_of_second = F.date_format(c, "ssSSSSSS").cast("bigint")
+    # second() drops the fraction.
+    micros_of_second = (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
     return day * 86_400_000_000 + seconds_of_day.cast("bigint") * 1_000_000 + micros_of_second
